@@ -74,3 +74,13 @@ def append_rows(df: DataFrame, table: str) -> DataFrame:
     df.select(*[df[c].cast(f.dataType) for c, f in zip(target.columns, target.schema.fields)]) \
         .write.insertInto(_quote(table), overwrite=False)
     return spark.table(_quote(table))
+
+
+def example_table_append(rows: DataFrame, table: str = "demo.example", location: str | None = None) -> DataFrame:
+    """Append (id, name, created_at) rows to the typed example table and read it back.
+
+    The namespace and table are created only if absent; existing rows are never
+    replaced. The read-back carries the declared types.
+    """
+    create_example_table(rows.sparkSession, table, location)
+    return append_rows(rows.select("id", "name", "created_at"), table)
