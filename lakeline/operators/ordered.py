@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeline.session import ensure_checkpoint_dir
+
 CHUNK = "_chunk"
 
 
@@ -25,9 +27,15 @@ def range_chunked(df: DataFrame, keys: list[str], order: list[str], num_chunks:
     """Add a ``_chunk`` id: rows range-partitioned by (keys, order).
 
     Within a key, every row of chunk ``i`` precedes every row of chunk ``i + 1``.
+    The range bounds come from a sample, so two evaluations of the same input
+    could cut chunks differently; the chunked rows are therefore written once
+    with a reliable checkpoint (to the session's checkpoint folder), and every
+    later use reads the same assignment, also after an executor is lost.
     """
-    return (df.repartitionByRange(_chunks(df, num_chunks), *[F.col(c) for c in keys + order])
-            .withColumn(CHUNK, F.spark_partition_id()))
+    ensure_checkpoint_dir(df.sparkSession)
+    chunked = (df.repartitionByRange(_chunks(df, num_chunks), *[F.col(c) for c in keys + order])
+               .withColumn(CHUNK, F.spark_partition_id()))
+    return chunked.checkpoint(eager=True)
 
 
 def longest_runs(df: DataFrame, keys: list[str], order: list[str], flag: Column,
@@ -54,7 +62,7 @@ def longest_runs(df: DataFrame, keys: list[str], order: list[str], flag: Column,
         F.count(F.lit(1)).alias("n"),
         F.max("_breaks").alias("breaks"),
         F.min(F.struct(*[F.col(c) for c in order])).alias("start"))
-    seg = per_chunk.join(per_run, part, "left").select(
+    seg = join_null_safe(per_chunk, per_run, part, "left").select(
         *keys, "start", "n",
         F.coalesce("longest", F.lit(0)).alias("longest"),
         F.coalesce("prefix", F.lit(0)).alias("prefix"),
@@ -91,11 +99,84 @@ def kth_smallest(df: DataFrame, keys: list[str], value: str, k: DataFrame, k_col
     chunked = range_chunked(rows, keys, [value], num_chunks)
     counts = chunked.groupBy(*keys, CHUNK).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-               .join(k.select(*keys, F.col(k_col).alias("_k")), keys, "inner")
-               .filter((F.col("_k") > F.col("_offset")) & (F.col("_k") <= F.col("_offset") + F.col("_n"))))
-    target = chunked.join(offsets.select(*keys, CHUNK, "_offset", "_k"), keys + [CHUNK], "inner")
+    offsets = join_null_safe(counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))),
+                             k.select(*keys, F.col(k_col).alias("_k")), keys) \
+        .filter((F.col("_k") > F.col("_offset")) & (F.col("_k") <= F.col("_offset") + F.col("_n")))
+    target = join_null_safe(chunked, offsets.select(*keys, CHUNK, "_offset", "_k"), keys + [CHUNK])
     rank = Window.partitionBy(*keys, CHUNK).orderBy(value)
     return (target.withColumn("_rank", F.col("_offset") + F.row_number().over(rank))
             .filter(F.col("_rank") == F.col("_k"))
             .select(*keys, value))
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` treating NULL as equal to NULL; the keys appear once."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        term = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
+def _order_struct(order: list[str]) -> Column:
+    return F.struct(*[F.col(c) for c in order])
+
+
+def running_count(df: DataFrame, keys: list[str], order: list[str], flag: Column, out: str,
+                  inclusive: bool = True, num_chunks: int | None = None) -> DataFrame:
+    """Add ``out``: per key, the number of rows up to this one (in ``order``)
+    where ``flag`` is true; ``inclusive=False`` leaves the row itself out.
+
+    Exact across chunks: each chunk counts locally and adds the totals of the
+    key's earlier chunks.
+    """
+    chunked = range_chunked(df.withColumn("_f", F.coalesce(flag, F.lit(False)).cast("long")), keys, order,
+                            num_chunks)
+    w = Window.partitionBy(*keys, CHUNK).orderBy(*[F.col(c) for c in order]) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = chunked.withColumn("_local", F.sum("_f").over(w))
+    totals = local.groupBy(*keys, CHUNK).agg(F.sum("_f").alias("_tot"))
+    earlier = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_off", F.coalesce(F.sum("_tot").over(earlier), F.lit(0))).drop("_tot")
+    joined = join_null_safe(local, offsets, keys + [CHUNK])
+    value = F.col("_off") + F.col("_local") - (F.lit(0) if inclusive else F.col("_f"))
+    return joined.withColumn(out, value).drop("_f", "_local", "_off", CHUNK)
+
+
+def previous_value(df: DataFrame, keys: list[str], order: list[str], value: str, out: str,
+                   num_chunks: int | None = None) -> DataFrame:
+    """Add ``out``: the ``value`` of the previous row of the same key in ``order``
+    (NULL for the first row of a key). Exact across chunks."""
+    chunked = range_chunked(df, keys, order, num_chunks)
+    w = Window.partitionBy(*keys, CHUNK).orderBy(*[F.col(c) for c in order])
+    local = (chunked.withColumn("_prev", F.lag(value).over(w))
+             .withColumn("_first", F.row_number().over(w) == 1))
+    last = local.groupBy(*keys, CHUNK).agg(F.max_by(F.col(value), _order_struct(order)).alias("_last"))
+    before = Window.partitionBy(*keys).orderBy(CHUNK)
+    carry = last.withColumn("_carry", F.lag("_last").over(before)).drop("_last")
+    joined = join_null_safe(local, carry, keys + [CHUNK])
+    return (joined.withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev")))
+            .drop("_prev", "_first", "_carry", CHUNK))
+
+
+def next_match(df: DataFrame, keys: list[str], order: list[str], is_target: Column, payload: Column,
+               out: str, num_chunks: int | None = None) -> DataFrame:
+    """Add ``out``: ``payload`` of the first later row of the same key (in
+    ``order``) where ``is_target`` is true, or NULL. Exact across chunks."""
+    chunked = range_chunked(df.withColumn("_t", F.coalesce(is_target, F.lit(False)))
+                            .withColumn("_p", F.when(F.col("_t"), payload)), keys, order, num_chunks)
+    reverse = Window.partitionBy(*keys, CHUNK).orderBy(*[F.col(c).desc() for c in order]) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    local = chunked.withColumn("_next", F.last("_p", ignorenulls=True).over(reverse))
+    first = (local.filter("_t").groupBy(*keys, CHUNK)
+             .agg(F.min_by(F.col("_p"), _order_struct(order)).alias("_first_t")))
+    chunks = local.select(*keys, CHUNK).distinct()
+    later = Window.partitionBy(*keys).orderBy(F.col(CHUNK).desc()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    carry = (join_null_safe(chunks, first, keys + [CHUNK], "left")
+             .withColumn("_carry", F.last("_first_t", ignorenulls=True).over(later))
+             .drop("_first_t"))
+    joined = join_null_safe(local, carry, keys + [CHUNK])
+    return (joined.withColumn(out, F.coalesce(F.col("_next"), F.col("_carry")))
+            .drop("_t", "_p", "_next", "_carry", CHUNK))
