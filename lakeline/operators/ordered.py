@@ -131,17 +131,17 @@ def running_count(df: DataFrame, keys: list[str], order: list[str], flag: Column
     Exact across chunks: each chunk counts locally and adds the totals of the
     key's earlier chunks.
     """
-    chunked = range_chunked(df.withColumn("_f", F.coalesce(flag, F.lit(False)).cast("long")), keys, order,
+    chunked = range_chunked(df.withColumn("__f", F.coalesce(flag, F.lit(False)).cast("long")), keys, order,
                             num_chunks)
     w = Window.partitionBy(*keys, CHUNK).orderBy(*[F.col(c) for c in order]) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = chunked.withColumn("_local", F.sum("_f").over(w))
-    totals = local.groupBy(*keys, CHUNK).agg(F.sum("_f").alias("_tot"))
+    local = chunked.withColumn("__local", F.sum("__f").over(w))
+    totals = local.groupBy(*keys, CHUNK).agg(F.sum("__f").alias("__tot"))
     earlier = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_off", F.coalesce(F.sum("_tot").over(earlier), F.lit(0))).drop("_tot")
+    offsets = totals.withColumn("__off", F.coalesce(F.sum("__tot").over(earlier), F.lit(0))).drop("__tot")
     joined = join_null_safe(local, offsets, keys + [CHUNK])
-    value = F.col("_off") + F.col("_local") - (F.lit(0) if inclusive else F.col("_f"))
-    return joined.withColumn(out, value).drop("_f", "_local", "_off", CHUNK)
+    value = F.col("__off") + F.col("__local") - (F.lit(0) if inclusive else F.col("__f"))
+    return joined.withColumn(out, value).drop("__f", "__local", "__off", CHUNK)
 
 
 def previous_value(df: DataFrame, keys: list[str], order: list[str], value: str, out: str,
@@ -150,33 +150,33 @@ def previous_value(df: DataFrame, keys: list[str], order: list[str], value: str,
     (NULL for the first row of a key). Exact across chunks."""
     chunked = range_chunked(df, keys, order, num_chunks)
     w = Window.partitionBy(*keys, CHUNK).orderBy(*[F.col(c) for c in order])
-    local = (chunked.withColumn("_prev", F.lag(value).over(w))
-             .withColumn("_first", F.row_number().over(w) == 1))
-    last = local.groupBy(*keys, CHUNK).agg(F.max_by(F.col(value), _order_struct(order)).alias("_last"))
+    local = (chunked.withColumn("__prev", F.lag(value).over(w))
+             .withColumn("__first", F.row_number().over(w) == 1))
+    last = local.groupBy(*keys, CHUNK).agg(F.max_by(F.col(value), _order_struct(order)).alias("__last"))
     before = Window.partitionBy(*keys).orderBy(CHUNK)
-    carry = last.withColumn("_carry", F.lag("_last").over(before)).drop("_last")
+    carry = last.withColumn("__carry", F.lag("__last").over(before)).drop("__last")
     joined = join_null_safe(local, carry, keys + [CHUNK])
-    return (joined.withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev")))
-            .drop("_prev", "_first", "_carry", CHUNK))
+    return (joined.withColumn(out, F.when(F.col("__first"), F.col("__carry")).otherwise(F.col("__prev")))
+            .drop("__prev", "__first", "__carry", CHUNK))
 
 
 def next_match(df: DataFrame, keys: list[str], order: list[str], is_target: Column, payload: Column,
                out: str, num_chunks: int | None = None) -> DataFrame:
     """Add ``out``: ``payload`` of the first later row of the same key (in
     ``order``) where ``is_target`` is true, or NULL. Exact across chunks."""
-    chunked = range_chunked(df.withColumn("_t", F.coalesce(is_target, F.lit(False)))
-                            .withColumn("_p", F.when(F.col("_t"), payload)), keys, order, num_chunks)
+    chunked = range_chunked(df.withColumn("__t", F.coalesce(is_target, F.lit(False)))
+                            .withColumn("__p", F.when(F.col("__t"), payload)), keys, order, num_chunks)
     reverse = Window.partitionBy(*keys, CHUNK).orderBy(*[F.col(c).desc() for c in order]) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    local = chunked.withColumn("_next", F.last("_p", ignorenulls=True).over(reverse))
-    first = (local.filter("_t").groupBy(*keys, CHUNK)
-             .agg(F.min_by(F.col("_p"), _order_struct(order)).alias("_first_t")))
+    local = chunked.withColumn("__next", F.last("__p", ignorenulls=True).over(reverse))
+    first = (local.filter("__t").groupBy(*keys, CHUNK)
+             .agg(F.min_by(F.col("__p"), _order_struct(order)).alias("__first_t")))
     chunks = local.select(*keys, CHUNK).distinct()
     later = Window.partitionBy(*keys).orderBy(F.col(CHUNK).desc()) \
         .rowsBetween(Window.unboundedPreceding, -1)
     carry = (join_null_safe(chunks, first, keys + [CHUNK], "left")
-             .withColumn("_carry", F.last("_first_t", ignorenulls=True).over(later))
-             .drop("_first_t"))
+             .withColumn("__carry", F.last("__first_t", ignorenulls=True).over(later))
+             .drop("__first_t"))
     joined = join_null_safe(local, carry, keys + [CHUNK])
-    return (joined.withColumn(out, F.coalesce(F.col("_next"), F.col("_carry")))
-            .drop("_t", "_p", "_next", "_carry", CHUNK))
+    return (joined.withColumn(out, F.coalesce(F.col("__next"), F.col("__carry")))
+            .drop("__t", "__p", "__next", "__carry", CHUNK))
