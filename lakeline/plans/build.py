@@ -10,6 +10,7 @@ every model downstream of it is skipped; independent models still run.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,8 +82,11 @@ def check_ready(spark: SparkSession, root: str, namespace: str,
 
 
 def run_build(spark: SparkSession, root: str, namespace: str = DEFAULT_MART_NAMESPACE,
-              tables: dict[str, str] | None = None) -> list[ModelResult]:
-    """Build all fourteen models once and return their run results, in build order."""
+              tables: dict[str, str] | None = None, parallelism: int = 3) -> list[ModelResult]:
+    """Build all fourteen models once and return their run results, in build order.
+
+    Up to ``parallelism`` marts are built at the same time.
+    """
     check_ready(spark, root, namespace, tables)
     results: dict[str, ModelResult] = {}
     views: dict[str, DataFrame] = {}
@@ -101,20 +105,23 @@ def run_build(spark: SparkSession, root: str, namespace: str = DEFAULT_MART_NAME
     geo = None
     if all(results[m].status == "success" for m in ("stg_nations", "stg_regions")):
         geo = geography(views["stg_nations"], views["stg_regions"])
-    for model in MART_MODELS:
+
+    def build_one(model: str) -> ModelResult:
         start = time.perf_counter()
         failed = [p for p in MART_PARENTS[model] if results[p].status != "success"]
         if failed:
-            results[model] = ModelResult(model, "table", "skipped", 0.0, None,
-                                         f"upstream failed: {', '.join(failed)}")
-            continue
+            return ModelResult(model, "table", "skipped", 0.0, None, f"upstream failed: {', '.join(failed)}")
         try:
             table = publish_table(build_mart(model, views, geo), f"{namespace}.{model}")
-            rows = table.count()
-            results[model] = ModelResult(model, "table", "success", time.perf_counter() - start, rows)
+            return ModelResult(model, "table", "success", time.perf_counter() - start, table.count())
         except Exception as exc:
-            results[model] = ModelResult(model, "table", "error", time.perf_counter() - start, None,
-                                         f"{type(exc).__name__}: {exc}")
+            return ModelResult(model, "table", "error", time.perf_counter() - start, None,
+                               f"{type(exc).__name__}: {exc}")
+
+    # The marts do not depend on each other: submit them as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for result in pool.map(build_one, MART_MODELS):
+            results[result.model] = result
     return [results[m] for m in STAGING_MODELS + MART_MODELS]
 
 

@@ -130,10 +130,15 @@ def pod_sessions(deduped: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
         F.count(F.lit(1)).alias("events")).drop("_session")
 
 
-def distinct_pods_approx(indexed: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct (namespace, pod) pairs per daily index (NULL counts as a value)."""
-    pod = F.struct(F.col("kubernetes.pod_namespace"), F.col("kubernetes.pod_name"))
-    return indexed.groupBy("log_index").agg(F.approx_count_distinct(pod, rsd).alias("approx_pods"))
+def distinct_pods_approx(indexed: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Estimated distinct (namespace, pod) pairs per daily index (NULL counts as a value).
+
+    Uses mergeable HLL sketches with ``2**lg_k`` buckets; the pair is encoded
+    as a JSON array so NULLs stay distinct values.
+    """
+    pod = F.to_json(F.array(F.col("kubernetes.pod_namespace"), F.col("kubernetes.pod_name")))
+    return indexed.groupBy("log_index").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(pod, lg_k)).alias("approx_pods"))
 
 
 def delay_quantiles(deduped: DataFrame, accuracy: int = 10_000) -> DataFrame:

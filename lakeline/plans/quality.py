@@ -177,12 +177,15 @@ def mart_revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return reconcile_revenue(build_marts(load_staging(spark, root)))
 
 
-def build_revenue_by_region_approx(stg: dict[str, DataFrame], rsd: float = 0.005) -> DataFrame:
-    """revenue_by_region with estimated distinct counts (HyperLogLog++, relative
-    standard deviation ``rsd``); rows, revenue and average order value stay exact.
-
-    Estimating the two distinct counts removes the row expansion and extra
-    aggregation stages that exact distinct counts need on very large inputs.
+def build_revenue_by_region_approx(stg: dict[str, DataFrame], lg_k: int = 12) -> DataFrame:
+    """revenue_by_region with estimated distinct counts; rows, revenue and
+    average order value stay exact.
+
+    The counts come from mergeable HLL sketches with ``2**lg_k`` buckets
+    (about 1.6 % relative standard error at 12); small groups are counted
+    exactly by the sketch's sparse mode. Estimating the two distinct counts
+    removes the row expansion and extra aggregation stages that exact distinct
+    counts need on very large inputs.
     """
     lines = stg["stg_line_items"].groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -192,8 +195,8 @@ def build_revenue_by_region_approx(stg: dict[str, DataFrame], rsd: float = 0.005
     joined = join_geography(orders.join(lines, "order_id").join(customers, "customer_id"),
                             geography(stg["stg_nations"], stg["stg_regions"]))
     return joined.groupBy("region_name", "nation_name").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("customer_count"),
-        F.approx_count_distinct("order_id", rsd).alias("order_count"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).alias("customer_count"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("order_id", lg_k)).alias("order_count"),
         F.sum("net").alias("net_revenue"),
         safe_divide(F.sum(F.col("total_price") * F.col("n_rows")),
                     F.sum(F.when(F.col("total_price").isNotNull(), F.col("n_rows")))).alias("avg_order_value"),

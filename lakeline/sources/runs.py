@@ -45,10 +45,18 @@ MERGED_SCHEMA = T.StructType([
 ])
 
 
-def write_partitioned_json(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+def write_partitioned_json(df: DataFrame, path: str, partition_cols: list[str],
+                           cluster_cols: list[str] | None = None) -> None:
     """Write JSON documents with one folder per partition value, replacing only
-    the partitions present in ``df``."""
-    (df.write.mode("overwrite")
+    the partitions present in ``df``.
+
+    Rows are first range-partitioned by the partition columns (then
+    ``cluster_cols``), so each task writes a contiguous range of folders and a
+    folder gets about one file; a folder with very many rows is still split
+    over several tasks by the clustering columns.
+    """
+    order = [F.col(c) for c in partition_cols + (cluster_cols or [])]
+    (df.repartitionByRange(*order).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
      .partitionBy(*partition_cols)
@@ -65,7 +73,7 @@ def read_partitioned_json(spark: SparkSession, path: str, schema: T.StructType)
 
 def write_shards(shards: DataFrame, path: str) -> None:
     """Store shards: one JSON document per (run, task) under a folder per run."""
-    write_partitioned_json(shards.select(*SHARD_COLUMNS), path, ["dag_id", "run_id"])
+    write_partitioned_json(shards.select(*SHARD_COLUMNS), path, ["dag_id", "run_id"], ["task_id"])
 
 
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
