@@ -33,10 +33,13 @@ def geography(nations: DataFrame, regions: DataFrame, max_rows: int = DEFAULT_BR
     ``nations`` and ``regions`` are the staging views. The snowflake join is an
     inner join on region_id; the result is broadcast behind a row-count check.
     """
+    small = has_at_most(nations, max_rows) and has_at_most(regions, max_rows)
+    region_side = regions.select("region_id", "region_name")
     geo = (nations.select("nation_id", "nation_name", "region_id")
-           .join(regions.select("region_id", "region_name"), "region_id", "inner")
+           .join(F.broadcast(region_side) if small else region_side, "region_id", "inner")
            .select("nation_id", "nation_name", "region_name"))
-    return bounded_broadcast(geo, max_rows)
+    # Both inputs are bounded, so the join has at most nations x regions rows.
+    return F.broadcast(geo) if small and has_at_most(geo, max_rows) else geo
 
 
 def join_geography(df: DataFrame, geo: DataFrame, nation_col: str = "nation_id",

@@ -9,6 +9,9 @@ partial aggregation, so a heavily resent id never reaches one task as raw rows).
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -60,6 +63,24 @@ def index_counts(indexed: DataFrame) -> DataFrame:
     return indexed.groupBy("log_index").agg(F.count(F.lit(1)).alias("docs"))
 
 
+def index_time_range(index_pattern: str) -> tuple[str, str] | None:
+    """Event-time bounds [start, end) implied by a pattern with a literal date
+    prefix, such as ``logs-2026.02.*`` or ``logs-2026.02.03``; None otherwise."""
+    m = re.fullmatch(r"logs-(\d{4})(?:\.(\d{2})(?:\.(\d{2}))?)?(\.?\*)?", index_pattern)
+    if not m or (m.group(4) is None and m.group(3) is None):
+        return None
+    year, month, day = int(m.group(1)), m.group(2), m.group(3)
+    if day is not None:
+        start = dt.date(year, int(month), int(day))
+        end = start + dt.timedelta(days=1)
+    elif month is not None:
+        start = dt.date(year, int(month), 1)
+        end = dt.date(year + (int(month) == 12), int(month) % 12 + 1, 1)
+    else:
+        start, end = dt.date(year, 1, 1), dt.date(year + 1, 1, 1)
+    return start.isoformat(), end.isoformat()
+
+
 def search(indexed: DataFrame, index_pattern: str, where: Column | None = None,
            size: int = SEARCH_ROW_LIMIT) -> DataFrame:
     """Events of indices matching ``index_pattern`` (``*`` wildcards) and ``where``,
@@ -70,6 +91,11 @@ def search(indexed: DataFrame, index_pattern: str, where: Column | None = None,
     """
     like = index_pattern.replace("%", r"\%").replace("_", r"\_").replace("*", "%")
     matched = indexed.filter(F.col("log_index").like(like))
+    bounds = index_time_range(index_pattern)
+    if bounds is not None:
+        # The same days as an event-time range, which the Parquet scan can use.
+        start, end = (F.lit(b).cast("timestamp_ntz") for b in bounds)
+        matched = matched.filter((F.col("ts") >= start) & (F.col("ts") < end))
     if where is not None:
         matched = matched.filter(where)
     # ts, event_id and received_at decide; the other columns only make the

@@ -77,3 +77,10 @@ def test_delay_quantiles_near_exact_rank(spark, data_dir, folder):
             exact = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(delays) if math.isclose(v, got[index][col], abs_tol=1e-9)]
             assert ranks and min(abs(r - exact) for r in ranks) <= 0.01 * n
+
+
+def test_index_patterns_become_time_ranges():
+    assert logs.index_time_range("logs-2026.02.*") == ("2026-02-01", "2026-03-01")
+    assert logs.index_time_range("logs-2026.12.*") == ("2026-12-01", "2027-01-01")
+    assert logs.index_time_range("logs-2026.02.03") == ("2026-02-03", "2026-02-04")
+    assert logs.index_time_range("logs-*") is None and logs.index_time_range("logs-2026.0*") is None
