@@ -27,19 +27,36 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 
+def row_counts_at_most(frames: dict[str, DataFrame], max_rows: int) -> dict[str, bool]:
+    """For each frame, whether it has at most ``max_rows`` rows, checked in one
+    Spark job that reads at most ``max_rows + 1`` rows of each frame."""
+    tagged = [df.limit(max_rows + 1).select(F.lit(name).alias("_frame")) for name, df in frames.items()]
+    union = tagged[0]
+    for t in tagged[1:]:
+        union = union.unionByName(t)
+    counts = {r["_frame"]: r["count"] for r in union.groupBy("_frame").count().collect()}
+    return {name: counts.get(name, 0) <= max_rows for name in frames}
+
+
 def geography(nations: DataFrame, regions: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Nation to region names: (nation_id, nation_name, region_name).
+    """Nation to region names: (nation_id, nation_name, region_id → region_name).
 
-    ``nations`` and ``regions`` are the staging views. The snowflake join is an
-    inner join on region_id; the result is broadcast behind a row-count check.
+    ``nations`` and ``regions`` are the staging views. The regions are
+    broadcast into the join and the result is broadcast into the marts, each
+    only after its row count is proven to be at most ``max_rows`` (one check
+    job for all three).
     """
-    small = has_at_most(nations, max_rows) and has_at_most(regions, max_rows)
     region_side = regions.select("region_id", "region_name")
+    plain = (nations.select("nation_id", "nation_name", "region_id")
+             .join(region_side, "region_id", "inner")
+             .select("nation_id", "nation_name", "region_name"))
+    small = row_counts_at_most({"nations": nations, "regions": regions, "geo": plain}, max_rows)
+    if not small["regions"]:
+        return F.broadcast(plain) if small["geo"] else plain
     geo = (nations.select("nation_id", "nation_name", "region_id")
-           .join(F.broadcast(region_side) if small else region_side, "region_id", "inner")
+           .join(F.broadcast(region_side), "region_id", "inner")
            .select("nation_id", "nation_name", "region_name"))
-    # Both inputs are bounded, so the join has at most nations x regions rows.
-    return F.broadcast(geo) if small and has_at_most(geo, max_rows) else geo
+    return F.broadcast(geo) if small["geo"] else geo
 
 
 def join_geography(df: DataFrame, geo: DataFrame, nation_col: str = "nation_id",

@@ -195,6 +195,52 @@ def column_history(docs: DataFrame, latest: int | None = None) -> DataFrame:
                     .alias("is_current")))
 
 
+HISTORY_SCHEMA = ("relation string, column_name string, data_type string, position int, "
+                  "valid_from bigint, valid_to bigint, is_current boolean")
+RELATION_DOCS_SCHEMA = "relation string, last_harvest bigint"
+
+
+def merge_history_step(history: DataFrame, relation_docs: DataFrame, harvest: DataFrame,
+                       harvest_id: int) -> tuple[DataFrame, DataFrame]:
+    """Merge one harvest into a stored column history (the incremental form of
+    :func:`column_history`).
+
+    ``relation_docs`` records each relation's last merged document. For every
+    relation in the harvest, a column whose open version (ending at that last
+    document) has the same type and position is extended; otherwise the old
+    version stays closed and a new version starts. Harvests at or before the
+    last merged one change nothing. Returns the new history and relation_docs.
+    """
+    done = relation_docs.agg(F.max("last_harvest")).first()[0]
+    if done is not None and harvest_id <= done:
+        return history, relation_docs
+    docs = harvest_documents(harvest).filter(F.col("harvest_id") == F.lit(harvest_id))
+    cols = (docs.select("relation", F.explode("columns").alias("c"))
+            .select("relation", F.col("c.name").alias("column_name"), F.col("c.type").alias("new_type"),
+                    F.col("c.position").alias("new_position")))
+    present = docs.select("relation").distinct()
+    open_versions = (history.join(relation_docs, "relation", "inner")
+                     .filter(F.col("valid_to") == F.col("last_harvest"))
+                     .join(present, "relation", "left_semi"))
+    same = (open_versions.join(cols, ["relation", "column_name"], "inner")
+            .filter(F.col("data_type").eqNullSafe(F.col("new_type"))
+                    & F.col("position").eqNullSafe(F.col("new_position")))
+            .select("relation", "column_name", "valid_from", F.lit(True).alias("_extend")))
+    extended = (history.join(same, ["relation", "column_name", "valid_from"], "left")
+                .withColumn("valid_to", F.when(F.col("_extend"), F.lit(harvest_id).cast("bigint"))
+                            .otherwise(F.col("valid_to")))
+                .drop("_extend"))
+    started = (cols.join(same.select("relation", "column_name"), ["relation", "column_name"], "left_anti")
+               .select("relation", "column_name", F.col("new_type").alias("data_type"),
+                       F.col("new_position").alias("position"), F.lit(harvest_id).cast("bigint").alias("valid_from"),
+                       F.lit(harvest_id).cast("bigint").alias("valid_to")))
+    merged = (extended.drop("is_current").unionByName(started)
+              .withColumn("is_current", F.col("valid_to") == F.lit(harvest_id)))
+    new_docs = (relation_docs.join(present, "relation", "left_anti")
+                .unionByName(present.select("relation", F.lit(harvest_id).cast("bigint").alias("last_harvest"))))
+    return merged.select(*[f.split()[0] for f in HISTORY_SCHEMA.split(", ")]), new_docs
+
+
 def doc_coverage(report: DataFrame) -> DataFrame:
     """Documentation coverage per warehouse schema over live relations."""
     live = report.filter(~F.col("deleted"))
