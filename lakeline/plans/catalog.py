@@ -91,9 +91,15 @@ def sync_step(previous: DataFrame | None, harvest: DataFrame, harvest_id: int,
 
 
 def apply_docs(synced: DataFrame, nodes: DataFrame, update_descriptions: bool = True,
-               include_tags: bool = True) -> DataFrame:
+               include_tags: bool = True, current: DataFrame | None = None) -> DataFrame:
     """Relation rows (position 0) and column rows of the synced catalog with
-    manifest descriptions and tags overlaid."""
+    manifest descriptions and tags overlaid.
+
+    ``current`` is the documented catalog already stored (same columns as the
+    result), if any. With ``update_descriptions`` a manifest description
+    replaces the stored one; without it, manifest descriptions only fill rows
+    that have none.
+    """
     node = (nodes.groupBy("relation")
             .agg(F.min_by(F.struct("unique_id", "description", "tags", "columns"), "unique_id").alias("_n"))
             .select("relation", F.col("_n.description").alias("node_description"),
@@ -116,9 +122,13 @@ def apply_docs(synced: DataFrame, nodes: DataFrame, update_descriptions: bool =
                     F.col("column_description").alias("description"),
                     F.array().cast("array<string>").alias("tags"), "deleted"))
     out = rel.unionByName(cols)
-    if not update_descriptions:
-        out = out.withColumn("description", F.lit(None).cast("string"))
-    return out
+    if current is None:
+        return out
+    stored = current.select("relation", "position", F.col("description").alias("_stored"))
+    merged = out.join(stored, ["relation", "position"], "left")
+    chosen = (F.coalesce(F.col("description"), F.col("_stored")) if update_descriptions
+              else F.coalesce(F.col("_stored"), F.col("description")))
+    return merged.withColumn("description", chosen).select(*out.columns)
 
 
 def _documented(description: Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lakeline.functions.logs import json_object, log_index
 from lakeline.operators.ordered import join_null_safe
-from lakeline.plans.logs import _events, dedup_events
+from lakeline.plans.logs import dedup_events, read_events
 
 WILDCARD = "<*>"
 # A token position is variable when a cluster shows more distinct tokens there than this.
@@ -109,9 +109,9 @@ def volume_anomalies(deduped: DataFrame, min_hours: int = MIN_BASELINE_HOURS,
 
 def log_message_templates(spark: SparkSession, root: str) -> DataFrame:
     """Learned message templates of free-text log lines, with events per day."""
-    return message_templates(dedup_events(_events(spark, root)))
+    return message_templates(dedup_events(read_events(spark, root)))
 
 
 def log_volume_anomaly(spark: SparkSession, root: str) -> DataFrame:
     """Pod-hours whose log volume departs from the pod's normal hourly volume."""
-    return volume_anomalies(dedup_events(_events(spark, root)))
+    return volume_anomalies(dedup_events(read_events(spark, root)))

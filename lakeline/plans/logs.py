@@ -202,70 +202,71 @@ def level_counts_hourly(deduped: DataFrame) -> DataFrame:
 
 # Jobs over the stored tables -------------------------------------------------
 
-def _events(spark: SparkSession, root: str) -> DataFrame:
+def read_events(spark: SparkSession, root: str) -> DataFrame:
+    """The stored pod_logs events with the declared event columns."""
     return read_table(spark, root, "pod_logs").select(*EVENT_COLUMNS)
 
 
 def log_json_encode(spark: SparkSession, root: str) -> DataFrame:
     """Every event as one JSON line for the debug console."""
-    return encode_json_lines(_events(spark, root))
+    return encode_json_lines(read_events(spark, root))
 
 
 def log_index_counts(spark: SparkSession, root: str) -> DataFrame:
     """Documents per daily index."""
-    return index_counts(with_log_index(_events(spark, root)))
+    return index_counts(with_log_index(read_events(spark, root)))
 
 
 def log_search(spark: SparkSession, root: str, index_pattern: str = "logs-2026.02.*",
                namespace: str = "platform", size: int = SEARCH_ROW_LIMIT) -> DataFrame:
     """The first ``size`` events of matching indices and pod namespace, by time."""
-    return search(with_log_index(_events(spark, root)), index_pattern,
+    return search(with_log_index(read_events(spark, root)), index_pattern,
                   F.col("kubernetes.pod_namespace") == F.lit(namespace), size)
 
 
 def log_dedup(spark: SparkSession, root: str) -> DataFrame:
     """One row per event id, the copy received first."""
-    return dedup_events(_events(spark, root))
+    return dedup_events(read_events(spark, root))
 
 
 def log_late_events(spark: SparkSession, root: str) -> DataFrame:
     """Late arrivals and longest delay per daily index."""
-    return late_events(dedup_events(_events(spark, root)))
+    return late_events(dedup_events(read_events(spark, root)))
 
 
 def log_pod_daily_volume(spark: SparkSession, root: str) -> DataFrame:
     """Events, bytes and active span per pod and day."""
-    return pod_daily_volume(dedup_events(_events(spark, root)))
+    return pod_daily_volume(dedup_events(read_events(spark, root)))
 
 
 def log_top_pods_daily(spark: SparkSession, root: str) -> DataFrame:
     """The ten chattiest pods of each day."""
-    return top_pods_daily(pod_daily_volume(dedup_events(_events(spark, root))))
+    return top_pods_daily(pod_daily_volume(dedup_events(read_events(spark, root))))
 
 
 def log_pod_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Activity sessions per pod."""
-    return pod_sessions(dedup_events(_events(spark, root)))
+    return pod_sessions(dedup_events(read_events(spark, root)))
 
 
 def log_distinct_pods_approx(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct pods per daily index."""
-    return distinct_pods_approx(with_log_index(_events(spark, root)))
+    return distinct_pods_approx(with_log_index(read_events(spark, root)))
 
 
 def log_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 99th percentile of delivery delay per daily index."""
-    return delay_quantiles(dedup_events(_events(spark, root)))
+    return delay_quantiles(dedup_events(read_events(spark, root)))
 
 
 def log_exception_counts(spark: SparkSession, root: str) -> DataFrame:
     """Stack traces per day and exception name."""
-    return exception_counts(dedup_events(_events(spark, root)))
+    return exception_counts(dedup_events(read_events(spark, root)))
 
 
 def log_json_message_fields(spark: SparkSession, root: str) -> DataFrame:
     """Typed fields of JSON log messages."""
-    return json_message_fields(dedup_events(_events(spark, root)))
+    return json_message_fields(dedup_events(read_events(spark, root)))
 
 
 # DuckDB definitions over pod_logs ------------------------------------------------

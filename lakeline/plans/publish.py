@@ -33,13 +33,22 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+# Table formats written through a catalog that replaces tables atomically.
+CATALOG_FORMATS = ("iceberg", "delta")
+
+
 def publish_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` as table ``namespace.table``, replacing it in full; returns the table.
 
-    A rerun replaces the rows instead of appending copies. The replacement is
-    an overwrite, which is not atomic for plain Parquet tables.
+    A rerun replaces the rows instead of appending copies. For file formats the
+    replacement is an overwrite at the table's location, which is not atomic;
+    formats whose catalog supports it (Iceberg, Delta) are replaced atomically
+    with ``createOrReplace``.
     """
     spark = df.sparkSession
+    if fmt in CATALOG_FORMATS:
+        df.writeTo(name).using(fmt).createOrReplace()
+        return spark.table(name)
     namespace, _, table = name.rpartition(".")
     namespace = namespace or "default"
     ensure_namespace(spark, namespace)

@@ -50,3 +50,16 @@ def test_incremental_history_equals_batch(spark, sf0001):
     batch = catalog.column_history(docs.filter(F.col("harvest_id").isin(ids)), latest=ids[-1])
     assert_same_rows(spark_result(history), spark_result(batch))
     assert_same_rows(spark_result(again), spark_result(batch))
+
+
+def test_descriptions_replace_or_fill_stored_ones(spark, sf0001):
+    docs = catalog.harvest_documents(read_table(spark, sf0001, "catalog_harvest"))
+    nodes = read_table(spark, sf0001, "manifest_nodes")
+    synced = catalog.sync_catalog(docs)
+    fresh = catalog.apply_docs(synced, nodes)
+    stored = fresh.withColumn("description", F.lit("stored text"))
+    replaced = catalog.apply_docs(synced, nodes, update_descriptions=True, current=stored)
+    filled = catalog.apply_docs(synced, nodes, update_descriptions=False, current=stored)
+    expect_replaced = fresh.withColumn("description", F.coalesce("description", F.lit("stored text")))
+    assert_same_rows(spark_result(replaced), spark_result(expect_replaced))
+    assert_same_rows(spark_result(filled), spark_result(stored))

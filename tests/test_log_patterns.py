@@ -9,7 +9,7 @@ import re
 import pytest
 
 from lakeline.plans import log_patterns
-from lakeline.plans.logs import _events, dedup_events
+from lakeline.plans.logs import dedup_events, read_events
 from lakeline.sources.logs import LOG_EVENT_SCHEMA
 from tests.compare import duck_result
 
@@ -35,7 +35,7 @@ def test_templates_learn_variable_positions(spark):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_templates_cover_every_free_text_event_and_match_it(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
-    deduped = dedup_events(_events(spark, root))
+    deduped = dedup_events(read_events(spark, root))
     templates = log_patterns.message_templates(deduped)
     lines = log_patterns.free_text_lines(deduped)
     assert templates.agg({"events": "sum"}).first()[0] == lines.count()

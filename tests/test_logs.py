@@ -31,7 +31,7 @@ def test_log_job_matches_sql(spark, data_dir, folder, name, sql):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_level_counts_match_sql(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
-    df = logs.level_counts_hourly(logs.dedup_events(logs._events(spark, root)))
+    df = logs.level_counts_hourly(logs.dedup_events(logs.read_events(spark, root)))
     assert_matches_sql(df, root, logs.LOG_LEVEL_COUNTS_HOURLY_SQL)
 
 
