@@ -251,6 +251,25 @@ def merge_history_step(history: DataFrame, relation_docs: DataFrame, harvest: Da
     return merged.select(*[f.split()[0] for f in HISTORY_SCHEMA.split(", ")]), new_docs
 
 
+def row_count_trend(docs: DataFrame, drop_ratio: float = 0.5) -> DataFrame:
+    """Row-count changes of tables between consecutive harvests of each relation.
+
+    One row per table document after the relation's first: previous and new
+    row count, the change, and ``shrunk`` when the new count is below
+    ``drop_ratio`` times the previous one (a likely partial load). Views and
+    NULL counts are left out.
+    """
+    tables = docs.filter((F.col("kind") == "table") & F.col("row_count").isNotNull()) \
+        .select("relation", "harvest_id", "row_count")
+    prev = previous_value(tables.withColumn("_prev", F.struct("harvest_id", "row_count")), ["relation"],
+                          ["harvest_id"], "_prev", "_before")
+    return (prev.filter(F.col("_before").isNotNull())
+            .select("relation", F.col("_before.harvest_id").alias("from_harvest"),
+                    F.col("harvest_id").alias("to_harvest"), F.col("_before.row_count").alias("previous_rows"),
+                    F.col("row_count").alias("rows"), (F.col("row_count") - F.col("_before.row_count")).alias("change"),
+                    (F.col("row_count") < F.lit(drop_ratio) * F.col("_before.row_count")).alias("shrunk")))
+
+
 def doc_coverage(report: DataFrame) -> DataFrame:
     """Documentation coverage per warehouse schema over live relations."""
     live = report.filter(~F.col("deleted"))
@@ -342,6 +361,11 @@ def catalog_doc_coverage(spark: SparkSession, root: str) -> DataFrame:
     return doc_coverage(refresh_report(synced, apply_docs(synced, nodes), edges_of(nodes)))
 
 
+def relation_row_count_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Row-count changes of tables between consecutive harvests, flagging sharp drops."""
+    return row_count_trend(_docs(spark, root))
+
+
 def catalog_manifest_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Declared build nodes against the latest harvest."""
     return manifest_reconcile(_docs(spark, root), read_table(spark, root, "manifest_nodes"))
@@ -490,3 +514,14 @@ SELECT m.relation, 'kind_mismatch', min(m.unique_id) FROM manifest_nodes m JOIN
 WHERE m.resource_type = 'model' AND m.materialized <> l.kind
 GROUP BY m.relation
 """
+
+RELATION_ROW_COUNT_TREND_SQL = f"""
+WITH d AS ({_DOCS_SQL}),
+t AS (SELECT relation, harvest_id, row_count,
+             lag(harvest_id) OVER (PARTITION BY relation ORDER BY harvest_id) AS from_harvest,
+             lag(row_count) OVER (PARTITION BY relation ORDER BY harvest_id) AS previous_rows
+      FROM d WHERE kind = 'table' AND row_count IS NOT NULL)
+SELECT relation, from_harvest, harvest_id AS to_harvest, previous_rows, row_count AS rows,
+       row_count - previous_rows AS change, row_count < 0.5 * previous_rows AS shrunk
+FROM t WHERE from_harvest IS NOT NULL
+"""

@@ -90,6 +90,23 @@ def run_durations(statuses: DataFrame) -> DataFrame:
         (F.col("_end.ts") - F.col("_start.ts")).alias("duration_ms"))
 
 
+def pipeline_health(durations: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per pipeline: executions, how many succeeded, failed or are still open,
+    the success rate over finished executions, and approximate median and
+    95th percentile duration of finished executions."""
+    finished = F.col("end_state").isNotNull()
+    succeeded = F.coalesce(F.col("end_state").isin(*SUCCEEDED_STATES), F.lit(False))
+    q = F.percentile_approx(F.when(finished, F.col("duration_ms")), [0.5, 0.95], accuracy)
+    return durations.groupBy("pipeline").agg(
+        F.count(F.lit(1)).alias("executions"),
+        F.count_if(succeeded).alias("succeeded"),
+        F.count_if(finished & ~succeeded).alias("failed"),
+        F.count_if(~finished).alias("open"),
+        (F.count_if(succeeded) / F.nullif(F.count_if(finished), F.lit(0))).alias("success_rate"),
+        q.alias("_q")).select("pipeline", "executions", "succeeded", "failed", "open", "success_rate",
+                              F.col("_q")[0].alias("p50_duration_ms"), F.col("_q")[1].alias("p95_duration_ms"))
+
+
 def ingestion_latest_status(spark: SparkSession, root: str, start_ms: int = DEFAULT_RANGE_START_MS,
                             end_ms: int = DEFAULT_RANGE_END_MS) -> DataFrame:
     """Latest state of each ingestion pipeline in the time range."""
@@ -101,6 +118,11 @@ def ingestion_wait_outcome(spark: SparkSession, root: str) -> DataFrame:
     return wait_outcomes(read_table(spark, root, "ingestion_status"))
 
 
+def ingestion_pipeline_health(spark: SparkSession, root: str) -> DataFrame:
+    """Executions, success rate and duration percentiles per ingestion pipeline."""
+    return pipeline_health(run_durations(read_table(spark, root, "ingestion_status")))
+
+
 def ingestion_run_durations(spark: SparkSession, root: str) -> DataFrame:
     """Start, end, end state and duration of every ingestion execution."""
     return run_durations(read_table(spark, root, "ingestion_status"))

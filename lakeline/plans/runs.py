@@ -13,6 +13,8 @@ The jobs here treat the whole history of attempts as one table:
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,6 +130,10 @@ def finalize_runs(attempts: DataFrame, store: str) -> DataFrame:
     stored = shards.groupBy(*RUN_KEY).agg(F.count(F.lit(1)).alias("shard_count"))
     report = (outcome.join(stored, RUN_KEY, "left")
               .join(published.select(*RUN_KEY, "result_count", "elapsed_time"), RUN_KEY, "left"))
+    unpublishable = report.filter(F.col("shard_count").isNull()).count()
+    if unpublishable:
+        warnings.warn(f"{unpublishable} run(s) left no run-result shard; nothing was published for them",
+                      RuntimeWarning)
     return report.select(
         *RUN_KEY,
         (F.col("failed_tasks") == 0).alias("published"),
@@ -250,6 +256,29 @@ def runtime_outliers(results: DataFrame, min_results: int = 5, spread: float = 5
     return flagged.select(*TASK_KEY, "position", "unique_id", "execution_time", "median_time", "deviation")
 
 
+def freshness(shards: DataFrame) -> DataFrame:
+    """Per model: when it last succeeded and how many of its results since then failed.
+
+    Results are placed in time by their shard's uploaded_at. last_success is
+    NULL for a model that never succeeded; failures_since counts failed
+    results after the last success (all of them when there is none).
+    """
+    rows = (shards.select("uploaded_at", F.explode("results").alias("r"))
+            .filter(F.col("r.unique_id").startswith("model."))
+            .select(F.col("r.unique_id").alias("unique_id"), "uploaded_at", F.col("r.status").alias("status")))
+    ok = F.coalesce(F.col("status").isin(*PASSED_RESULT_STATUSES), F.lit(False))
+    per_model = rows.groupBy("unique_id").agg(
+        F.max(F.when(ok, F.col("uploaded_at"))).alias("last_success"),
+        F.max("uploaded_at").alias("last_result"))
+    failed_after = (rows.join(per_model.select("unique_id", "last_success"), "unique_id", "inner")
+                    .filter(is_failed_result(F.col("status"))
+                            & (F.col("last_success").isNull() | (F.col("uploaded_at") > F.col("last_success"))))
+                    .groupBy("unique_id").agg(F.count(F.lit(1)).alias("failures_since")))
+    return (per_model.join(failed_after, "unique_id", "left")
+            .select("unique_id", "last_success", "last_result",
+                    F.coalesce("failures_since", F.lit(0)).cast("bigint").alias("failures_since")))
+
+
 # Jobs over the stored tables -------------------------------------------------
 
 def _attempts(spark: SparkSession, root: str) -> DataFrame:
@@ -310,6 +339,11 @@ def model_exec_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return exec_time_quantiles(flatten_results(latest_shards(_attempts(spark, root))))
 
 
+def model_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """When each model last built successfully, and failures since."""
+    return freshness(latest_shards(_attempts(spark, root)))
+
+
 def model_runtime_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Results whose execution time is far above their model's median."""
     return runtime_outliers(flatten_results(latest_shards(_attempts(spark, root))))
@@ -451,3 +485,16 @@ SELECT f.dag_id, f.run_id, f.task_id, f.position, f.unique_id, f.execution_time,
 FROM f JOIN m ON m.unique_id = f.unique_id JOIN dd ON dd.unique_id = f.unique_id
 WHERE f.execution_time > m.median_time + 5 * dd.deviation AND f.execution_time > m.median_time
 """
+
+MODEL_FRESHNESS_SQL = f"""
+WITH s AS ({_SHARDS_SQL}),
+r AS (SELECT s.uploaded_at, u.r.unique_id AS unique_id, u.r.status AS status
+      FROM s, LATERAL (SELECT unnest(s.results) AS r) u),
+m AS (SELECT * FROM r WHERE starts_with(unique_id, 'model.')),
+p AS (SELECT unique_id, max(uploaded_at) FILTER (WHERE status IN ('success', 'pass')) AS last_success,
+             max(uploaded_at) AS last_result FROM m GROUP BY unique_id)
+SELECT p.unique_id, p.last_success, p.last_result,
+       (SELECT count(*) FROM m WHERE m.unique_id = p.unique_id AND m.status IN ('error', 'fail')
+          AND (p.last_success IS NULL OR m.uploaded_at > p.last_success)) AS failures_since
+FROM p
+"""

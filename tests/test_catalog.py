@@ -63,3 +63,9 @@ def test_descriptions_replace_or_fill_stored_ones(spark, sf0001):
     expect_replaced = fresh.withColumn("description", F.coalesce("description", F.lit("stored text")))
     assert_same_rows(spark_result(replaced), spark_result(expect_replaced))
     assert_same_rows(spark_result(filled), spark_result(stored))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_row_count_trend_matches_sql(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    assert_matches_sql(catalog.relation_row_count_trend(spark, root), root, catalog.RELATION_ROW_COUNT_TREND_SQL)

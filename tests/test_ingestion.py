@@ -30,3 +30,20 @@ def test_wait_outcome_ties_and_limits(spark):
     df = spark.createDataFrame(rows, "status_id long, pipeline string, ts long, state string")
     got = {r["status_id"]: (r["outcome"], r["wait_ms"]) for r in ingestion.wait_outcomes(df).collect()}
     assert got == {1: ("succeeded", 600000), 5: ("timeout", None), 7: ("failed", 10)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_pipeline_health_counts(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    health = {r["pipeline"]: r for r in ingestion.ingestion_pipeline_health(spark, root).collect()}
+    durations = ingestion.ingestion_run_durations(spark, root).collect()
+    for pipeline, row in health.items():
+        mine = [d for d in durations if d["pipeline"] == pipeline]
+        ok = sum(1 for d in mine if d["end_state"] in ("success", "partialSuccess"))
+        done = sum(1 for d in mine if d["end_state"] is not None)
+        assert (row["executions"], row["succeeded"], row["failed"], row["open"]) == (len(mine), ok, done - ok,
+                                                                                     len(mine) - done)
+        assert row["success_rate"] == (ok / done if done else None)
+        finished = sorted(d["duration_ms"] for d in mine if d["end_state"] is not None)
+        if finished:
+            assert row["p50_duration_ms"] in finished and row["p95_duration_ms"] in finished

@@ -96,3 +96,9 @@ def test_kth_smallest_matches_sorting(spark):
     ks = spark.createDataFrame([("a", 150), ("b", 1)], "k string, k2 long")
     got = {r["k"]: r["v"] for r in kth_smallest(df, ["k"], "v", ks, "k2", num_chunks=7).collect()}
     assert got == {"a": sorted(v for k, v in rows if k == "a")[149], "b": 1.0}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_model_freshness_matches_sql(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    assert_matches_sql(runs.model_freshness(spark, root), root, runs.MODEL_FRESHNESS_SQL)
