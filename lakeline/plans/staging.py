@@ -8,11 +8,13 @@ a mart does not read.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeline.plans.publish import publish_view
-from lakeline.sources.tpch import source_scan, source_scans
+from lakeline.sources.tpch import source_scan
 
 # Output columns of each staging model, in order, as (new name, source column).
 STAGING_COLUMNS: dict[str, tuple[str, list[tuple[str, str]]]] = {
@@ -65,9 +67,32 @@ def publish_staging(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {name: publish_view(df, name) for name, df in staging_frames(sources).items()}
 
 
-def load_staging(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Staging frames for the sources stored under ``root`` (not published)."""
-    return staging_frames(source_scans(spark, root))
+class StagingFrames(Mapping):
+    """Staging frames of the sources under a root, each resolved on first use.
+
+    A job that needs three sources lists and reads the footers of those three
+    tables only.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark, self._root, self._frames = spark, root, {}
+
+    def __getitem__(self, model: str) -> DataFrame:
+        if model not in self._frames:
+            source, _ = STAGING_COLUMNS[model]
+            self._frames[model] = stage(model, source_scan(self._spark, self._root, source))
+        return self._frames[model]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(STAGING_COLUMNS)
+
+    def __len__(self) -> int:
+        return len(STAGING_COLUMNS)
+
+
+def load_staging(spark: SparkSession, root: str) -> Mapping[str, DataFrame]:
+    """Staging frames for the sources stored under ``root`` (not published), read lazily."""
+    return StagingFrames(spark, root)
 
 
 def _staging_job(model: str):

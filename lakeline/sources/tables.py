@@ -4,15 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeline.sources.schemas import TABLE_SCHEMAS
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, schema: str | None = None) -> DataFrame:
     """Read table ``name`` stored as Parquet under ``root``.
 
-    The scan is lazy: Catalyst prunes it to the columns a query uses and pushes
-    filters into the Parquet reader.
+    Known tables are read with their declared schema (``schema`` overrides it);
+    others have their schema inferred. The scan is lazy: Catalyst prunes it to
+    the columns a query uses and pushes filters into the Parquet reader.
     """
-    return spark.read.parquet(table_path(root, name))
+    declared = schema or TABLE_SCHEMAS.get(name)
+    reader = spark.read.schema(declared) if declared else spark.read
+    return reader.parquet(table_path(root, name))
