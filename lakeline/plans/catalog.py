@@ -13,10 +13,9 @@ from __future__ import annotations
 
 import warnings
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeline.operators.ordered import previous_value, running_count
 from lakeline.plans import lineage as _lineage_sql
 from lakeline.plans.lineage import edges_of
 from lakeline.plans.publish import publish_table
@@ -154,9 +153,16 @@ def refresh_report(synced: DataFrame, docs: DataFrame, edges: DataFrame) -> Data
 
 
 def schema_drift(docs: DataFrame) -> DataFrame:
-    """Columns added, removed or retyped between consecutive documents of each relation."""
-    ordered = previous_value(docs.select("relation", "harvest_id"), ["relation"], ["harvest_id"],
-                             "harvest_id", "from_harvest").filter(F.col("from_harvest").isNotNull())
+    """Columns added, removed or retyped between consecutive documents of each relation.
+
+    A relation has at most one (deduplicated) document per harvest, so the
+    ordering window per relation holds at most one row per harvest, however
+    large the catalog grows.
+    """
+    by_relation = Window.partitionBy("relation").orderBy("harvest_id")
+    ordered = (docs.select("relation", "harvest_id")
+               .withColumn("from_harvest", F.lag("harvest_id").over(by_relation))
+               .filter(F.col("from_harvest").isNotNull()))
     cols = docs.select("relation", "harvest_id", F.explode("columns").alias("c")) \
         .select("relation", "harvest_id", F.col("c.name").alias("column_name"), F.col("c.type").alias("type"))
     new = ordered.select("relation", F.col("harvest_id").alias("to_harvest"), "from_harvest").join(
@@ -178,31 +184,35 @@ def column_history(docs: DataFrame, latest: int | None = None) -> DataFrame:
 
     A version is a maximal stretch of consecutive documents of a relation in
     which the column keeps its type and position. Documents are numbered per
-    relation, so harvests that miss the relation do not break a stretch.
+    relation, so harvests that miss the relation do not break a stretch. Each
+    window holds at most one row per harvest of one relation (or one column
+    of one relation), so its size is bounded by the number of harvests.
     """
     latest = latest_harvest_id(docs) if latest is None else latest
-    numbered = running_count(docs.select("relation", "harvest_id"), ["relation"], ["harvest_id"],
-                             F.lit(True), "doc_no")
-    last_doc = numbered.groupBy("relation").agg(F.max("harvest_id").alias("relation_last"))
+    by_relation = Window.partitionBy("relation").orderBy("harvest_id")
+    numbered = (docs.select("relation", "harvest_id")
+                .withColumn("doc_no", F.row_number().over(by_relation))
+                .withColumn("relation_last", F.max("harvest_id").over(Window.partitionBy("relation"))))
     cols = (docs.select("relation", "harvest_id", F.explode("columns").alias("c"))
             .select("relation", "harvest_id", F.col("c.name").alias("column_name"),
                     F.col("c.type").alias("data_type"), F.col("c.position").alias("position"))
-            .join(numbered, ["relation", "harvest_id"], "inner")
-            .withColumn("_def", F.struct("doc_no", "data_type", "position")))
-    prev = previous_value(cols, ["relation", "column_name"], ["doc_no"], "_def", "_prev")
+            .join(numbered, ["relation", "harvest_id"], "inner"))
+    by_column = Window.partitionBy("relation", "column_name").orderBy("doc_no")
+    prev = cols.withColumn("_prev", F.lag(F.struct("doc_no", "data_type", "position")).over(by_column))
     starts = ((F.col("_prev").isNull())
               | (F.col("_prev.doc_no") != F.col("doc_no") - 1)
               | ~F.col("_prev.data_type").eqNullSafe(F.col("data_type"))
               | ~F.col("_prev.position").eqNullSafe(F.col("position")))
-    versioned = running_count(prev.withColumn("_start", starts), ["relation", "column_name"], ["doc_no"],
-                              F.col("_start"), "_version")
+    versioned = prev.withColumn(
+        "_version", F.sum(starts.cast("int")).over(by_column.rowsBetween(Window.unboundedPreceding, 0)))
     versions = versioned.groupBy("relation", "column_name", "_version").agg(
         F.first("data_type").alias("data_type"), F.first("position").alias("position"),
-        F.min("harvest_id").alias("valid_from"), F.max("harvest_id").alias("valid_to"))
-    return (versions.join(last_doc, "relation", "inner")
-            .select("relation", "column_name", "data_type", "position", "valid_from", "valid_to",
-                    ((F.col("valid_to") == F.col("relation_last")) & (F.col("relation_last") == F.lit(latest)))
-                    .alias("is_current")))
+        F.min("harvest_id").alias("valid_from"), F.max("harvest_id").alias("valid_to"),
+        F.first("relation_last").alias("relation_last"))
+    return versions.select(
+        "relation", "column_name", "data_type", "position", "valid_from", "valid_to",
+        ((F.col("valid_to") == F.col("relation_last")) & (F.col("relation_last") == F.lit(latest)))
+        .alias("is_current"))
 
 
 HISTORY_SCHEMA = ("relation string, column_name string, data_type string, position int, "
@@ -261,8 +271,8 @@ def row_count_trend(docs: DataFrame, drop_ratio: float = 0.5) -> DataFrame:
     """
     tables = docs.filter((F.col("kind") == "table") & F.col("row_count").isNotNull()) \
         .select("relation", "harvest_id", "row_count")
-    prev = previous_value(tables.withColumn("_prev", F.struct("harvest_id", "row_count")), ["relation"],
-                          ["harvest_id"], "_prev", "_before")
+    by_relation = Window.partitionBy("relation").orderBy("harvest_id")
+    prev = tables.withColumn("_before", F.lag(F.struct("harvest_id", "row_count")).over(by_relation))
     return (prev.filter(F.col("_before").isNotNull())
             .select("relation", F.col("_before.harvest_id").alias("from_harvest"),
                     F.col("harvest_id").alias("to_harvest"), F.col("_before.row_count").alias("previous_rows"),
