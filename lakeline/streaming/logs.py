@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeline.functions.logs import JSON_TIMESTAMP_FORMAT, log_index, log_level
 from lakeline.plans import logs as _log_sql
-from lakeline.plans.logs import encode_json_lines, with_log_index
+from lakeline.plans.logs import encode_json_lines, first_copy_order, with_log_index
 from lakeline.session import new_job_dir
 from lakeline.sources.logs import EVENT_COLUMNS, INDEXED_SCHEMA, LOG_EVENT_SCHEMA, read_landed_events
 from lakeline.streaming.sinks import changelog_writer, current_state, run_to_end, start
@@ -100,6 +100,28 @@ def index_counts_stream(spark: SparkSession, landing: str, workdir: str, file_gl
     return start(changelog_writer(counts, f"{workdir}/counts", f"{workdir}/_checkpoints/counts"), **trigger)
 
 
+def dedup_stream(spark: SparkSession, landing: str, workdir: str, file_glob: str | None = None,
+                 lateness: str = DEFAULT_LATENESS, max_files_per_trigger: int | None = None,
+                 **trigger) -> StreamingQuery:
+    """Resend removal as a stream: per event id the first received copy and the
+    number of copies, kept in streaming state and written to the changelog
+    ``<workdir>/dedup`` after each micro-batch.
+
+    All copies of an event share its event time, which is part of the state
+    key, so state is dropped once the watermark passes ``lateness``; copies
+    arriving within it, in any batch, are merged.
+    """
+    events = read_landed_events(spark, landing, file_glob, max_files_per_trigger=max_files_per_trigger)
+    payload = F.struct(*[F.col(c) for c in EVENT_COLUMNS if c != "event_id"])
+    kept = (events.withColumn("_event_time", F.col("ts").cast("timestamp"))
+            .withWatermark("_event_time", lateness)
+            .groupBy("event_id", "_event_time")
+            .agg(F.min_by(payload, first_copy_order()).alias("_e"), F.count(F.lit(1)).alias("copies"))
+            .select("event_id", *[F.col(f"_e.{c}").alias(c) for c in EVENT_COLUMNS if c != "event_id"],
+                    "copies"))
+    return start(changelog_writer(kept, f"{workdir}/dedup", f"{workdir}/_checkpoints/dedup"), **trigger)
+
+
 def unique_events_stream(spark: SparkSession, landing: str, workdir: str, file_glob: str | None = None,
                          lateness: str = DEFAULT_LATENESS, max_files_per_trigger: int | None = None,
                          **trigger) -> StreamingQuery:
@@ -184,6 +206,14 @@ def log_index_counts_stream(spark: SparkSession, root: str, workdir: str | None
     return current_state(spark, f"{workdir}/counts", ["log_index"], "log_index string, docs bigint")
 
 
+def log_dedup_stream(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
+    """Resend removal maintained by a stream; returns one row per event id with its copies."""
+    workdir = workdir or _workdir(spark, "log_dedup_stream")
+    landing, glob = _landing(root)
+    run_to_end([dedup_stream(spark, landing, workdir, glob)])
+    return current_state(spark, f"{workdir}/dedup", ["event_id"]).select(*EVENT_COLUMNS, "copies")
+
+
 def log_level_counts_hourly(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
     """Hourly events per level maintained by a windowed stream; returns the current counts."""
     workdir = workdir or _workdir(spark, "log_levels")
@@ -200,6 +230,7 @@ LOG_DAILY_INDEX_SQL = _log_sql.LOG_DAILY_INDEX_SQL
 LOG_AGGREGATION_STREAM_SQL = _log_sql.LOG_DAILY_INDEX_SQL
 LOG_INDEX_COUNTS_STREAM_SQL = _log_sql.LOG_INDEX_COUNTS_SQL
 LOG_LEVEL_COUNTS_HOURLY_SQL = _log_sql.LOG_LEVEL_COUNTS_HOURLY_SQL
+LOG_DEDUP_STREAM_SQL = _log_sql.LOG_DEDUP_SQL
 LOG_FAN_OUT_SQL = f"""
 SELECT 'console' AS sink, event_id, {_log_sql._INDEX_SQL} AS log_index FROM pod_logs
 UNION ALL

@@ -25,6 +25,7 @@ from tests.compare import assert_matches_sql, assert_same_rows, spark_result
     ("log_fan_out", stream_logs.LOG_FAN_OUT_SQL),
     ("log_index_counts_stream", stream_logs.LOG_INDEX_COUNTS_STREAM_SQL),
     ("log_level_counts_hourly", stream_logs.LOG_LEVEL_COUNTS_HOURLY_SQL),
+    ("log_dedup_stream", stream_logs.LOG_DEDUP_STREAM_SQL),
 ])
 def test_log_stream_matches_sql(spark, sf001, scratch_dir, name, sql):
     df = getattr(stream_logs, name)(spark, sf001, workdir=f"{scratch_dir}/{name}")
@@ -97,3 +98,14 @@ def test_shard_upserts_ignore_older_attempts_arriving_late(spark, sf001, scratch
     got = state.read_shards(spark, f"{work}/shards")
     assert_same_rows(spark_result(got), spark_result(runs.latest_shards(attempts)))
     assert os.path.isdir(f"{work}/shards")
+
+
+def test_dedup_stream_merges_copies_across_batches(spark, sf001, scratch_dir):
+    events = read_table(spark, sf001, "pod_logs").select(*EVENT_COLUMNS)
+    landing, work = f"{scratch_dir}/landing", f"{scratch_dir}/work"
+    week = F.floor(F.unix_micros(F.col("received_at").cast("timestamp")) / F.lit(7 * 86400 * 1_000_000))
+    for w in sorted(r[0] for r in events.select(week.alias("w")).distinct().collect()):
+        events.filter(week == w).coalesce(1).write.mode("append").parquet(landing)
+    run_to_end([stream_logs.dedup_stream(spark, landing, work, max_files_per_trigger=1)])
+    got = current_state(spark, f"{work}/dedup", ["event_id"]).select(*EVENT_COLUMNS, "copies")
+    assert_same_rows(spark_result(got), spark_result(batch_logs.dedup_events(events)))
