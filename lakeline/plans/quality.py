@@ -18,11 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeline.functions.measures import net_price, safe_divide
-from lakeline.operators.joins import geography, join_geography
+from lakeline.operators.joins import geography, has_at_most, join_geography
 from lakeline.plans import marts as mart_plans
 from lakeline.plans.marts import build_marts
 from lakeline.plans.publish import publish_table
 from lakeline.plans.staging import load_staging
+from lakeline.session import ensure_checkpoint_dir
 from lakeline.sources.tables import read_table
 
 # Documented value domains of the order and line sources: (table, rule, valid-row predicate).
@@ -131,22 +132,40 @@ def source_key_integrity(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, checks)
 
 
-def line_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
+# Repeated (order, line) keys are broadcast into the row scan when at most this many.
+DUPLICATE_KEYS_BROADCAST_ROWS = 2_000_000
+
+
+def duplicate_lines(lines: DataFrame, max_broadcast_keys: int = DUPLICATE_KEYS_BROADCAST_ROWS) -> DataFrame:
     """(order, line number) pairs held by two or more rows, with their distinct versions.
 
-    Rows are first collapsed to distinct versions with map-side partial
-    aggregation, so a pair repeated very many times never reaches one task
-    as raw rows.
+    First the repeated keys are found from the two key columns only (a narrow,
+    partially aggregated shuffle), and written with a reliable checkpoint.
+    Only rows of those keys are then compared in full: the key set is
+    broadcast into the scan when a row check proves it small, otherwise the
+    rows are matched with a shuffle join. Versions are counted from distinct
+    full rows after map-side partial aggregation, so a pair repeated very many
+    times never reaches one task as raw rows.
     """
-    lines = read_table(spark, root, "tpch_lineitem")
-    versions = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("n"))
-    return (versions.groupBy("orderkey", "linenumber")
+    key = ["orderkey", "linenumber"]
+    repeated = (lines.groupBy(*key).agg(F.count(F.lit(1)).alias("copies"))
+                .filter(F.col("copies") >= 2).select(*key))
+    ensure_checkpoint_dir(lines.sparkSession)
+    repeated = repeated.checkpoint(eager=True)
+    side = F.broadcast(repeated) if has_at_most(repeated, max_broadcast_keys) else repeated
+    rows = lines.join(side, key, "left_semi")
+    versions = rows.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("n"))
+    return (versions.groupBy(*key)
             .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("versions"))
-            .filter(F.col("copies") >= 2)
             .select(F.col("orderkey").alias("order_id"), F.col("linenumber").alias("line_number"),
                     "copies", "versions"))
 
 
+def line_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines whose (order, line number) occurs in more than one row, with their versions."""
+    return duplicate_lines(read_table(spark, root, "tpch_lineitem"))
+
+
 # Net revenue column of each mart; the four order-side marts read the same lines.
 MART_REVENUE_COLUMNS = {
     "order_summary": "net_revenue",

@@ -57,3 +57,11 @@ def test_duplicate_versions_count_distinct_rows(spark, sf001):
     _, rows = duck_result(sf001, "SELECT count(*) FROM (SELECT orderkey, linenumber FROM tpch_lineitem "
                                  "GROUP BY 1, 2 HAVING count(*) > 1)")
     assert quality.line_duplicate_report(spark, sf001).count() == rows[0][0]
+
+
+@pytest.mark.parametrize("limit", [0, 2_000_000])
+def test_duplicate_lines_same_with_and_without_broadcast(spark, data_dir, limit):
+    root = f"{data_dir}/odd"
+    from lakeline.sources.tables import read_table
+    df = quality.duplicate_lines(read_table(spark, root, "tpch_lineitem"), max_broadcast_keys=limit)
+    assert_matches_sql(df, root, quality.LINE_DUPLICATE_REPORT_SQL)
