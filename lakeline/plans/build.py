@@ -23,7 +23,7 @@ from lakeline.plans.marts import MART_MODELS, build_mart
 from lakeline.plans.publish import (DEFAULT_MART_NAMESPACE, ensure_namespace, publish_table,
                                     publish_view)
 from lakeline.plans.staging import STAGING_COLUMNS, STAGING_MODELS, stage
-from lakeline.sources.tables import table_path
+from lakeline.sources.tables import path_exists, table_path
 from lakeline.sources.tpch import DEFAULT_SOURCE_TABLES, source_scan
 
 # Staging parents of each mart: a mart is skipped when any of them failed.
@@ -63,17 +63,11 @@ class ModelResult:
     message: str | None = None
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def check_ready(spark: SparkSession, root: str, namespace: str,
                 tables: dict[str, str] | None = None) -> None:
     """Fail unless every source table is present; create the namespace if absent."""
     missing = [name for name in (tables or DEFAULT_SOURCE_TABLES).values()
-               if not _exists(spark, table_path(root, name))]
+               if not path_exists(spark, table_path(root, name))]
     if missing:
         raise FileNotFoundError(f"missing source tables under {root}: {', '.join(sorted(missing))}")
     ensure_namespace(spark, namespace)

@@ -18,7 +18,7 @@ import warnings
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeline.functions.status import FAILED_RESULT_STATUSES, PASSED_RESULT_STATUSES, is_failed_result
+from lakeline.functions.status import PASSED_RESULT_STATUSES, is_failed_result
 from lakeline.operators.ordered import kth_smallest, longest_runs
 from lakeline.session import new_job_dir
 from lakeline.sources.runs import (MERGED_SCHEMA, SHARD_COLUMNS, read_partitioned_json, read_shards,

@@ -13,13 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-BATCH_COLUMN = "batch_id"
-
+from lakeline.sources.tables import path_exists
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+BATCH_COLUMN = "batch_id"
 
 
 def start(writer, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
@@ -27,7 +23,9 @@ def start(writer, available_now: bool = True, processing_time: str | None = None
     run continuously with a processing-time trigger."""
     if processing_time:
         return writer.trigger(processingTime=processing_time).start()
-    return writer.trigger(availableNow=available_now).start()
+    if available_now:
+        return writer.trigger(availableNow=True).start()
+    return writer.start()
 
 
 def changelog_writer(updates: DataFrame, path: str, checkpoint: str, output_mode: str = "update"):
@@ -43,7 +41,7 @@ def changelog_writer(updates: DataFrame, path: str, checkpoint: str, output_mode
 
 def current_state(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame:
     """The newest row of every key in a changelog (empty with ``schema`` if nothing was written)."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         if schema is None:
             raise FileNotFoundError(path)
         return spark.createDataFrame([], schema)

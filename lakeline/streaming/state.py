@@ -11,7 +11,8 @@ from lakeline.plans import runs as _run_sql
 from lakeline.plans.runs import latest_shards
 from lakeline.session import ensure_checkpoint_dir, new_job_dir
 from lakeline.sources.runs import SHARD_COLUMNS, SHARD_SCHEMA, read_shards, write_shards
-from lakeline.streaming.sinks import _exists, changelog_writer, current_state, run_to_end, start
+from lakeline.sources.tables import path_exists
+from lakeline.streaming.sinks import changelog_writer, current_state, run_to_end, start
 
 STATUS_SCHEMA = "status_id bigint, pipeline string, ts bigint, state string"
 
@@ -29,7 +30,7 @@ def upsert_shards(batch: DataFrame, store: str) -> None:
     if incoming.isEmpty():
         return
     merged = incoming
-    if _exists(spark, store):
+    if path_exists(spark, store):
         touched = incoming.select("dag_id", "run_id").distinct()
         stored = read_shards(spark, store).join(touched, ["dag_id", "run_id"], "left_semi")
         merged = latest_shards(stored.unionByName(incoming))
@@ -66,7 +67,7 @@ def run_shards_upsert_stream(spark: SparkSession, root: str, workdir: str | None
     attempts = spark.readStream.schema(SHARD_SCHEMA).option("pathGlobFilter", "task_attempts.parquet") \
         .parquet(root)
     run_to_end([shards_upsert_stream(attempts, f"{workdir}/shards", f"{workdir}/_checkpoints/shards")])
-    if not _exists(spark, f"{workdir}/shards"):
+    if not path_exists(spark, f"{workdir}/shards"):
         return spark.createDataFrame([], SHARD_SCHEMA)
     return read_shards(spark, f"{workdir}/shards").select(*SHARD_COLUMNS)
 
