@@ -161,7 +161,8 @@ def level_counts_stream(spark: SparkSession, workdir: str, lateness: str = DEFAU
 
 # Jobs over the stored tables: the table's file is the landed file -----------------------
 
-def _landing(root: str) -> tuple[str, str]:
+def pod_logs_landing(root: str) -> tuple[str, str]:
+    """Landing folder and file filter of the pod_logs table stored under ``root``."""
     return root, "pod_logs.parquet"
 
 
@@ -172,7 +173,7 @@ def _workdir(spark: SparkSession, job: str) -> str:
 def log_aggregation_stream(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
     """Run the aggregation job over the landed event file; return the index store."""
     workdir = workdir or _workdir(spark, "log_aggregation")
-    landing, glob = _landing(root)
+    landing, glob = pod_logs_landing(root)
     run_to_end(aggregate_logs(spark, landing, workdir, glob))
     return read_index_store(spark, f"{workdir}/index")
 
@@ -180,7 +181,7 @@ def log_aggregation_stream(spark: SparkSession, root: str, workdir: str | None =
 def log_daily_index(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
     """Route every landed event to its daily index; return the store."""
     workdir = workdir or _workdir(spark, "log_daily_index")
-    landing, glob = _landing(root)
+    landing, glob = pod_logs_landing(root)
     events = read_landed_events(spark, landing, glob)
     run_to_end([index_sink(events, f"{workdir}/index", f"{workdir}/_checkpoints/index")])
     return read_index_store(spark, f"{workdir}/index")
@@ -189,7 +190,7 @@ def log_daily_index(spark: SparkSession, root: str, workdir: str | None = None)
 def log_fan_out(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
     """Deliver every event to both sinks; one row per (sink, delivered event)."""
     workdir = workdir or _workdir(spark, "log_fan_out")
-    landing, glob = _landing(root)
+    landing, glob = pod_logs_landing(root)
     run_to_end(aggregate_logs(spark, landing, workdir, glob))
     console = read_console_lines(spark, f"{workdir}/console").select(
         F.lit("console").alias("sink"), "event_id", log_index(F.col("ts")).alias("log_index"))
@@ -201,7 +202,7 @@ def log_fan_out(spark: SparkSession, root: str, workdir: str | None = None) -> D
 def log_index_counts_stream(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
     """Documents per daily index maintained by a stream; returns the current counts."""
     workdir = workdir or _workdir(spark, "log_index_counts")
-    landing, glob = _landing(root)
+    landing, glob = pod_logs_landing(root)
     run_to_end([index_counts_stream(spark, landing, workdir, glob)])
     return current_state(spark, f"{workdir}/counts", ["log_index"], "log_index string, docs bigint")
 
@@ -209,7 +210,7 @@ def log_index_counts_stream(spark: SparkSession, root: str, workdir: str | None
 def log_dedup_stream(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
     """Resend removal maintained by a stream; returns one row per event id with its copies."""
     workdir = workdir or _workdir(spark, "log_dedup_stream")
-    landing, glob = _landing(root)
+    landing, glob = pod_logs_landing(root)
     run_to_end([dedup_stream(spark, landing, workdir, glob)])
     return current_state(spark, f"{workdir}/dedup", ["event_id"]).select(*EVENT_COLUMNS, "copies")
 
@@ -217,7 +218,7 @@ def log_dedup_stream(spark: SparkSession, root: str, workdir: str | None = None)
 def log_level_counts_hourly(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
     """Hourly events per level maintained by a windowed stream; returns the current counts."""
     workdir = workdir or _workdir(spark, "log_levels")
-    landing, glob = _landing(root)
+    landing, glob = pod_logs_landing(root)
     run_to_end([unique_events_stream(spark, landing, workdir, glob)])
     run_to_end([level_counts_stream(spark, workdir)])
     return current_state(spark, f"{workdir}/levels", ["window_start", "level"],

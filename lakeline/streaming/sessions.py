@@ -1,0 +1,122 @@
+"""Pod activity sessions maintained by a stream.
+
+A session is a run of a pod's events with no silence longer than the gap.
+Late events can extend a session or bridge two sessions into one, so the
+stream keeps, per pod, the sessions that may still change (those the
+watermark has not passed) in its state. Every micro-batch merges the new
+event times into them and writes the pod's changed sessions to a changelog
+keyed by (pod, session_start); a session swallowed by a merge is written as a
+tombstone (``events = 0``). Spark's built-in session windows cannot do this
+here: they only support append output, which reports a session after the
+watermark closes it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from lakeline.plans import logs as _log_sql
+from lakeline.plans.logs import SESSION_GAP_SECONDS
+from lakeline.session import new_job_dir
+from lakeline.sources.logs import LOG_EVENT_SCHEMA
+from lakeline.streaming.logs import DEFAULT_LATENESS, pod_logs_landing, unique_events_stream
+from lakeline.streaming.sinks import changelog_writer, current_state, run_to_end, start
+
+SESSION_SCHEMA = ("pod_namespace string, pod_name string, session_start timestamp_ntz, "
+                  "session_end timestamp_ntz, events bigint")
+STATE_SCHEMA = "starts array<bigint>, ends array<bigint>, counts array<bigint>"
+_MICROS = 1_000_000
+
+
+def merge_sessions(starts: list[int], ends: list[int], counts: list[int], times: list[int],
+                   gap_us: int) -> tuple[list[int], list[int], list[int]]:
+    """Merge event times (microseconds) into sorted sessions; sessions whose
+    distance is at most ``gap_us`` join."""
+    spans = sorted([(s, e, c) for s, e, c in zip(starts, ends, counts)] + [(t, t, 1) for t in times])
+    out: list[list[int]] = []
+    for s, e, c in spans:
+        if out and s - out[-1][1] <= gap_us:
+            out[-1][1] = max(out[-1][1], e)
+            out[-1][2] += c
+        else:
+            out.append([s, e, c])
+    return [o[0] for o in out], [o[1] for o in out], [o[2] for o in out]
+
+
+def _sessionize(gap_us: int):
+    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        namespace, pod = key
+        if state.hasTimedOut:
+            state.remove()
+            return
+        starts, ends, counts = (list(v) for v in state.get) if state.exists else ([], [], [])
+        times = [int(t) for b in batches for t in b["ts_us"].tolist()]
+        before = dict(zip(starts, zip(ends, counts)))
+        starts, ends, counts = merge_sessions(starts, ends, counts, times, gap_us)
+        after = dict(zip(starts, zip(ends, counts)))
+        rows = [(s, e, c) for s, (e, c) in after.items() if before.get(s) != (e, c)]
+        rows += [(s, e, 0) for s, (e, _) in before.items() if s not in after]
+        # Sessions ending more than a gap before the watermark can no longer change.
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        keep = [i for i, e in enumerate(ends) if e + gap_us >= watermark_us]
+        if keep:
+            state.update(([starts[i] for i in keep], [ends[i] for i in keep], [counts[i] for i in keep]))
+            state.setTimeoutTimestamp(max(ends[i] for i in keep) // 1000 + gap_us // 1000 + 1)
+        else:
+            state.remove()
+        if rows:
+            yield pd.DataFrame({
+                "pod_namespace": [namespace] * len(rows), "pod_name": [pod] * len(rows),
+                "session_start": pd.to_datetime([r[0] for r in rows], unit="us"),
+                "session_end": pd.to_datetime([r[1] for r in rows], unit="us"),
+                "events": [r[2] for r in rows]})
+    return update
+
+
+def sessions_stream(spark: SparkSession, workdir: str, gap_seconds: int = SESSION_GAP_SECONDS,
+                    lateness: str = DEFAULT_LATENESS, max_files_per_trigger: int | None = None,
+                    **trigger) -> StreamingQuery:
+    """Sessionize the resend-free events in ``<workdir>/unique`` into the changelog
+    ``<workdir>/sessions``."""
+    reader = spark.readStream.schema(LOG_EVENT_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    events = reader.parquet(f"{workdir}/unique")
+    timed = (events.select(F.col("kubernetes.pod_namespace").alias("pod_namespace"),
+                           F.col("kubernetes.pod_name").alias("pod_name"),
+                           F.col("ts").cast("timestamp").alias("_event_time"),
+                           F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+                                            F.col("ts")).alias("ts_us"))
+             .withWatermark("_event_time", lateness))
+    sessions = timed.groupBy("pod_namespace", "pod_name").applyInPandasWithState(
+        _sessionize(gap_seconds * _MICROS), SESSION_SCHEMA, STATE_SCHEMA, "update",
+        GroupStateTimeout.EventTimeTimeout)
+    return start(changelog_writer(sessions, f"{workdir}/sessions", f"{workdir}/_checkpoints/sessions"),
+                 **trigger)
+
+
+def current_sessions(spark: SparkSession, workdir: str) -> DataFrame:
+    """The sessions in the changelog, without tombstones."""
+    state = current_state(spark, f"{workdir}/sessions", ["pod_namespace", "pod_name", "session_start"],
+                          SESSION_SCHEMA)
+    return state.filter(F.col("events") > 0).select("pod_namespace", "pod_name", "session_start",
+                                                   "session_end", "events")
+
+
+def log_pod_sessions_stream(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
+    """Pod sessions maintained by a stream over the landed events; returns the current sessions."""
+    workdir = workdir or new_job_dir(spark, "log_pod_sessions_stream")
+    landing, glob = pod_logs_landing(root)
+    run_to_end([unique_events_stream(spark, landing, workdir, glob)])
+    run_to_end([sessions_stream(spark, workdir)])
+    return current_sessions(spark, workdir)
+
+
+# DuckDB definition of what the stream leaves behind: the batch sessions.
+LOG_POD_SESSIONS_STREAM_SQL = _log_sql.LOG_POD_SESSIONS_SQL

@@ -109,3 +109,26 @@ def test_dedup_stream_merges_copies_across_batches(spark, sf001, scratch_dir):
     run_to_end([stream_logs.dedup_stream(spark, landing, work, max_files_per_trigger=1)])
     got = current_state(spark, f"{work}/dedup", ["event_id"]).select(*EVENT_COLUMNS, "copies")
     assert_same_rows(spark_result(got), spark_result(batch_logs.dedup_events(events)))
+
+
+def test_session_merge_joins_within_the_gap():
+    from lakeline.streaming.sessions import merge_sessions
+    gap = 30
+    starts, ends, counts = merge_sessions([0, 100], [10, 120], [2, 3], [40, 70, 200], gap)
+    assert (starts, ends, counts) == ([0, 200], [120, 200], [7, 1])
+
+
+def test_pod_sessions_stream_equals_batch_with_late_events(spark, sf001, scratch_dir):
+    from lakeline.streaming import sessions
+    events = read_table(spark, sf001, "pod_logs").select(*EVENT_COLUMNS)
+    landing, work = f"{scratch_dir}/landing", f"{scratch_dir}/work"
+    week = F.floor(F.unix_micros(F.col("received_at").cast("timestamp")) / F.lit(7 * 86400 * 1_000_000))
+    for w in sorted(r[0] for r in events.select(week.alias("w")).distinct().collect()):
+        events.filter(week == w).coalesce(1).write.mode("append").parquet(landing)
+    run_to_end([stream_logs.unique_events_stream(spark, landing, work, max_files_per_trigger=1)])
+    run_to_end([sessions.sessions_stream(spark, work, max_files_per_trigger=8)])
+    batches = len([f for f in os.listdir(f"{work}/sessions") if f.startswith("batch_id=")])
+    assert batches > 3
+    got = sessions.current_sessions(spark, work)
+    want = batch_logs.pod_sessions(batch_logs.dedup_events(events))
+    assert_same_rows(spark_result(got), spark_result(want))
