@@ -85,16 +85,22 @@ def run_build(spark: SparkSession, root: str, namespace: str = DEFAULT_MART_NAME
     results: dict[str, ModelResult] = {}
     views: dict[str, DataFrame] = {}
 
-    for model in STAGING_MODELS:
+    def stage_one(model: str) -> tuple[ModelResult, DataFrame | None]:
         start = time.perf_counter()
         try:
             source, _ = STAGING_COLUMNS[model]
-            views[model] = publish_view(stage(model, source_scan(spark, root, source, tables)), model)
-            rows = views[model].count()
-            results[model] = ModelResult(model, "view", "success", time.perf_counter() - start, rows)
+            view = publish_view(stage(model, source_scan(spark, root, source, tables)), model)
+            return ModelResult(model, "view", "success", time.perf_counter() - start, view.count()), view
         except Exception as exc:
-            results[model] = ModelResult(model, "view", "error", time.perf_counter() - start, None,
-                                         f"{type(exc).__name__}: {exc}")
+            return ModelResult(model, "view", "error", time.perf_counter() - start, None,
+                               f"{type(exc).__name__}: {exc}"), None
+
+    # Staging views are independent of each other: count them as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for result, view in pool.map(stage_one, STAGING_MODELS):
+            results[result.model] = result
+            if view is not None:
+                views[result.model] = view
 
     geo = None
     if all(results[m].status == "success" for m in ("stg_nations", "stg_regions")):
