@@ -34,22 +34,36 @@ STATE_SCHEMA = "starts array<bigint>, ends array<bigint>, counts array<bigint>"
 _MICROS = 1_000_000
 
 
+def _session_merger(gap_us: int):
+    """A function merging event times into sessions. It is built as a closure
+    so the stateful function ships by value to the Python workers, which need
+    no installed copy of this package."""
+    def merge(starts: list[int], ends: list[int], counts: list[int],
+              times: list[int]) -> tuple[list[int], list[int], list[int]]:
+        spans = sorted([(s, e, c) for s, e, c in zip(starts, ends, counts)] + [(t, t, 1) for t in times])
+        out: list[list[int]] = []
+        for s, e, c in spans:
+            if out and s - out[-1][1] <= gap_us:
+                out[-1][1] = max(out[-1][1], e)
+                out[-1][2] += c
+            else:
+                out.append([s, e, c])
+        return [o[0] for o in out], [o[1] for o in out], [o[2] for o in out]
+    return merge
+
+
 def merge_sessions(starts: list[int], ends: list[int], counts: list[int], times: list[int],
                    gap_us: int) -> tuple[list[int], list[int], list[int]]:
     """Merge event times (microseconds) into sorted sessions; sessions whose
     distance is at most ``gap_us`` join."""
-    spans = sorted([(s, e, c) for s, e, c in zip(starts, ends, counts)] + [(t, t, 1) for t in times])
-    out: list[list[int]] = []
-    for s, e, c in spans:
-        if out and s - out[-1][1] <= gap_us:
-            out[-1][1] = max(out[-1][1], e)
-            out[-1][2] += c
-        else:
-            out.append([s, e, c])
-    return [o[0] for o in out], [o[1] for o in out], [o[2] for o in out]
+    return _session_merger(gap_us)(starts, ends, counts, times)
 
 
 def _sessionize(gap_us: int):
+    merge = _session_merger(gap_us)
+    frame = pd.DataFrame
+    to_datetime = pd.to_datetime
+
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         namespace, pod = key
         if state.hasTimedOut:
@@ -58,7 +72,7 @@ def _sessionize(gap_us: int):
         starts, ends, counts = (list(v) for v in state.get) if state.exists else ([], [], [])
         times = [int(t) for b in batches for t in b["ts_us"].tolist()]
         before = dict(zip(starts, zip(ends, counts)))
-        starts, ends, counts = merge_sessions(starts, ends, counts, times, gap_us)
+        starts, ends, counts = merge(starts, ends, counts, times)
         after = dict(zip(starts, zip(ends, counts)))
         rows = [(s, e, c) for s, (e, c) in after.items() if before.get(s) != (e, c)]
         rows += [(s, e, 0) for s, (e, _) in before.items() if s not in after]
@@ -71,10 +85,10 @@ def _sessionize(gap_us: int):
         else:
             state.remove()
         if rows:
-            yield pd.DataFrame({
+            yield frame({
                 "pod_namespace": [namespace] * len(rows), "pod_name": [pod] * len(rows),
-                "session_start": pd.to_datetime([r[0] for r in rows], unit="us"),
-                "session_end": pd.to_datetime([r[1] for r in rows], unit="us"),
+                "session_start": to_datetime([r[0] for r in rows], unit="us"),
+                "session_end": to_datetime([r[1] for r in rows], unit="us"),
                 "events": [r[2] for r in rows]})
     return update
 
