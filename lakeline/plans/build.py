@@ -23,7 +23,7 @@ from lakeline.plans.marts import MART_MODELS, build_mart
 from lakeline.plans.publish import (DEFAULT_MART_NAMESPACE, ensure_namespace, publish_table,
                                     publish_view)
 from lakeline.plans.staging import STAGING_COLUMNS, STAGING_MODELS, stage
-from lakeline.sources.tables import path_exists, table_path
+from lakeline.sources.tables import CATALOG_ROOT_PREFIX, path_exists, table_path
 from lakeline.sources.tpch import DEFAULT_SOURCE_TABLES, source_scan
 
 # Staging parents of each mart: a mart is skipped when any of them failed.
@@ -66,8 +66,12 @@ class ModelResult:
 def check_ready(spark: SparkSession, root: str, namespace: str,
                 tables: dict[str, str] | None = None) -> None:
     """Fail unless every source table is present; create the namespace if absent."""
-    missing = [name for name in (tables or DEFAULT_SOURCE_TABLES).values()
-               if not path_exists(spark, table_path(root, name))]
+    def present(name: str) -> bool:
+        if root.startswith(CATALOG_ROOT_PREFIX):
+            return spark.catalog.tableExists(f"{root[len(CATALOG_ROOT_PREFIX):]}.{name}")
+        return path_exists(spark, table_path(root, name))
+
+    missing = [name for name in (tables or DEFAULT_SOURCE_TABLES).values() if not present(name)]
     if missing:
         raise FileNotFoundError(f"missing source tables under {root}: {', '.join(sorted(missing))}")
     ensure_namespace(spark, namespace)

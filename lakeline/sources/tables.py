@@ -18,13 +18,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+# A root of this form names a namespace of the session catalog instead of a folder.
+CATALOG_ROOT_PREFIX = "catalog:"
+
+
+def catalog_root(namespace: str) -> str:
+    """The root that reads tables from ``namespace`` of the session catalog."""
+    return f"{CATALOG_ROOT_PREFIX}{namespace}"
+
+
 def read_table(spark: SparkSession, root: str, name: str, schema: str | None = None) -> DataFrame:
     """Read table ``name`` stored as Parquet under ``root``.
 
     Known tables are read with their declared schema (``schema`` overrides it);
     others have their schema inferred. The scan is lazy: Catalyst prunes it to
     the columns a query uses and pushes filters into the Parquet reader.
+    A root ``catalog:<namespace>`` reads ``<namespace>.<name>`` from the
+    session catalog instead (any format the catalog serves).
     """
+    if root.startswith(CATALOG_ROOT_PREFIX):
+        return spark.table(f"{root[len(CATALOG_ROOT_PREFIX):]}.{name}")
     declared = schema or TABLE_SCHEMAS.get(name)
     reader = spark.read.schema(declared) if declared else spark.read
     return reader.parquet(table_path(root, name))

@@ -59,3 +59,8 @@ def test_example_table_append_keeps_rows_and_types(spark, scratch_dir):
     assert first.schema == schema
     second = publish.example_table_append(df, table, f"{scratch_dir}/example")
     assert second.count() == 6
+
+
+def test_build_checks_catalog_sources(spark):
+    with pytest.raises(FileNotFoundError):
+        build.tpch_marts_build(spark, "catalog:no_such_namespace_here", namespace="test_build_catalog")

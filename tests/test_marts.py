@@ -52,3 +52,14 @@ def test_staging_matches_sql(spark, data_dir, model):
     root = f"{data_dir}/odd"
     view = getattr(staging, model)(spark, root)
     assert_matches_sql(view, root, getattr(staging, f"{model.upper()}_SQL"))
+
+
+def test_marts_read_catalog_tables(spark, sf0001, scratch_dir):
+    from lakeline.plans.publish import ensure_namespace
+    from lakeline.sources.tables import catalog_root, read_table
+    ensure_namespace(spark, "test_sources", f"{scratch_dir}/sources")
+    for name in ("region", "nation", "tpch_customer", "tpch_orders", "tpch_lineitem"):
+        read_table(spark, sf0001, name).write.mode("overwrite").saveAsTable(f"test_sources.{name}")
+    from_catalog = marts.build_revenue_by_region(staging.load_staging(spark, catalog_root("test_sources")))
+    from_files = marts.build_revenue_by_region(staging.load_staging(spark, sf0001))
+    assert sorted(from_catalog.collect()) == sorted(from_files.collect())
