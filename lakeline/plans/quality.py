@@ -183,6 +183,7 @@ def reconcile_revenue(marts: dict[str, DataFrame], rel_tol: float = 1e-9) -> Dat
     totals = reduce(DataFrame.unionByName, [
         marts[name].agg(F.sum(col).alias("net_revenue")).select(F.lit(name).alias("mart"), "net_revenue")
         for name, col in MART_REVENUE_COLUMNS.items()])
+    # ``totals`` has exactly one row per mart (six), so an unpartitioned window is cheap here.
     reference = F.max(F.when(F.col("mart") == "order_summary", F.col("net_revenue"))).over(Window.partitionBy())
     agrees = F.abs(F.col("net_revenue") - F.col("_ref")) <= F.lit(rel_tol) * F.abs(F.col("_ref"))
     return (totals.withColumn("_ref", reference)
