@@ -67,6 +67,14 @@ def read_index_store(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(INDEXED_SCHEMA).parquet(store).select(*EVENT_COLUMNS, "log_index")
 
 
+def search_index_store(spark: SparkSession, store: str, index_pattern: str, where=None,
+                       size: int = _log_sql.SEARCH_ROW_LIMIT) -> DataFrame:
+    """Search the daily index store: only the folders of matching indices are
+    read (the pattern is a filter on the partition column), then the search
+    of :func:`lakeline.plans.logs.search` applies."""
+    return _log_sql.search(read_index_store(spark, store), index_pattern, where, size)
+
+
 def read_console_lines(spark: SparkSession, path: str) -> DataFrame:
     """JSON lines of the console sink parsed back into events."""
     parsed = F.from_json(F.col("value"), LOG_EVENT_SCHEMA, {"timestampNTZFormat": JSON_TIMESTAMP_FORMAT})

@@ -49,3 +49,14 @@ def test_run_filter_prunes_shard_folders(spark, sf0001, scratch_dir):
     run_id = read_shards(spark, store).select("run_id").first()[0]
     plan = _plan(read_shards(spark, store).filter(F.col("run_id") == run_id))
     assert re.search(r"PartitionFilters: \[[^\]]*run_id", plan)
+
+
+def test_store_search_reads_only_matching_day_folders(spark, sf001, scratch_dir):
+    from lakeline.streaming import logs as stream_logs
+    from tests.compare import assert_same_rows, spark_result
+    work = f"{scratch_dir}/work"
+    stream_logs.log_daily_index(spark, sf001, workdir=work)
+    where = F.col("kubernetes.pod_namespace") == "platform"
+    found = stream_logs.search_index_store(spark, f"{work}/index", "logs-2026.02.*", where)
+    assert re.search(r"PartitionFilters: \[[^\]]*log_index", _plan(found))
+    assert_same_rows(spark_result(found), spark_result(logs.log_search(spark, sf001)))
