@@ -11,8 +11,10 @@ data movement:
   aggregation, instead of being joined row by row;
 * a measure over joined rows becomes a weighted sum: a parent with ``n``
   matching lines weighs ``n`` (or 1 under an outer join with no match);
-* the last aggregation of each mart is keyed by the join key of the last
-  shuffle, so Spark reuses that partitioning instead of shuffling again;
+* where a mart's grain contains the key of its last join (order, customer,
+  supplier), the final aggregation reuses that join's partitioning and adds no
+  shuffle; the other marts group into a few hundred rows after map-side
+  partial aggregation, so their last shuffle is tiny;
 * the geography is broadcast only behind a row-count check.
 
 A final grouping re-combines measures (sums add, distinct counts take the
