@@ -3,8 +3,8 @@
 Neither has one fixed answer; both are built as Spark jobs over the resend-free
 events so their work grows with the logs:
 
-* :func:`message_templates` masks the variable tokens of each free-text line
-  and then learns, per cluster of lines with the same length and first word,
+* :func:`message_templates` masks the variable tokens of each free-text
+  message (all of its lines) and then learns, per cluster of lines with the same length and first word,
   which token positions vary; those become ``<*>``.
 * :func:`volume_anomalies` learns each pod's normal hourly volume (median and
   median absolute deviation over its active hours, silent hours counted as
@@ -40,10 +40,11 @@ def mask_token(token: Column) -> Column:
 
 
 def free_text_lines(deduped: DataFrame) -> DataFrame:
-    """(log_index, tokens) of free-text events: the first line of messages that
-    are neither empty nor JSON objects, split on white space and masked."""
-    first_line = F.regexp_replace(F.substring_index(F.col("message"), "\n", 1), r"^\s+|\s+$", "")
-    lines = (deduped.select(log_index(F.col("ts")).alias("log_index"), first_line.alias("line"),
+    """(log_index, tokens) of free-text events: whole messages that are neither
+    empty nor JSON objects, split on white space (line breaks included) and
+    masked, so a multi-line trace becomes one template."""
+    whole = F.regexp_replace(F.col("message"), r"^\s+|\s+$", "")
+    lines = (deduped.select(log_index(F.col("ts")).alias("log_index"), whole.alias("line"),
                             json_object(F.col("message")).alias("_json"))
              .filter(F.col("line").isNotNull() & (F.col("line") != "") & F.col("_json").isNull()))
     return lines.select("log_index", F.transform(F.split("line", r"\s+"), mask_token).alias("tokens"))

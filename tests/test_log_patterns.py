@@ -26,10 +26,10 @@ def test_templates_learn_variable_positions(spark):
     names = ["alpha", "beta", "gamma", "delta", "epsilon", "zeta", "eta"]
     rows = [(t, f"user {i} logged in from 10.0.0.{i}") for i in range(20)]
     rows += [(t, f"job {n} finished") for n in names]
-    rows += [(t, "cache warmed\n  second line ignored"), (t, '{"level": "info"}'), (t, "   "), (t, None)]
+    rows += [(t, "cache warmed\n  for all tenants"), (t, '{"level": "info"}'), (t, "   "), (t, None)]
     got = {r["template"]: r["events"] for r in
            log_patterns.message_templates(_events_frame(spark, rows)).collect()}
-    assert got == {"user <*> logged in from <*>": 20, "job <*> finished": 7, "cache warmed": 1}
+    assert got == {"user <*> logged in from <*>": 20, "job <*> finished": 7, "cache warmed for all tenants": 1}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
