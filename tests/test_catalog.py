@@ -69,3 +69,22 @@ def test_descriptions_replace_or_fill_stored_ones(spark, sf0001):
 def test_row_count_trend_matches_sql(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
     assert_matches_sql(catalog.relation_row_count_trend(spark, root), root, catalog.RELATION_ROW_COUNT_TREND_SQL)
+
+
+def test_refresh_only_warns_when_docs_fail(spark, sf0001, monkeypatch):
+    real = catalog.apply_docs
+    calls = {"n": 0}
+
+    def failing(synced, nodes, *args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == 1:
+            raise RuntimeError("made-up documentation failure for the test")
+        return real(synced, nodes, *args, **kwargs)
+
+    monkeypatch.setattr(catalog, "apply_docs", failing)
+    with pytest.warns(RuntimeWarning, match="documentation import failed"):
+        report = catalog.catalog_ingestion_refresh(spark, sf0001, namespace="test_refresh_warn")
+    rows = report.collect()
+    assert rows and all(r["description"] is None for r in rows)
+    synced = catalog.sync_catalog(catalog.harvest_documents(read_table(spark, sf0001, "catalog_harvest")))
+    assert len(rows) == synced.count()
