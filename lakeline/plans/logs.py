@@ -200,6 +200,15 @@ def level_counts_hourly(deduped: DataFrame) -> DataFrame:
             .groupBy("window_start", "level").agg(F.count(F.lit(1)).alias("events")))
 
 
+def error_rate_daily(deduped: DataFrame) -> DataFrame:
+    """Per day and pod: events, events whose level is error, and their share."""
+    errors = F.count_if(log_level(F.col("message")) == "error")
+    return (_pods(deduped).withColumn("log_index", log_index(F.col("ts")))
+            .groupBy("log_index", *POD_KEY)
+            .agg(F.count(F.lit(1)).alias("events"), errors.alias("errors"),
+                 (errors / F.count(F.lit(1))).alias("error_rate")))
+
+
 # Jobs over the stored tables -------------------------------------------------
 
 def read_events(spark: SparkSession, root: str) -> DataFrame:
@@ -264,6 +273,11 @@ def log_exception_counts(spark: SparkSession, root: str) -> DataFrame:
     return exception_counts(dedup_events(read_events(spark, root)))
 
 
+def log_error_rate_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Share of error-level events per pod and day."""
+    return error_rate_daily(dedup_events(read_events(spark, root)))
+
+
 def log_json_message_fields(spark: SparkSession, root: str) -> DataFrame:
     """Typed fields of JSON log messages."""
     return json_message_fields(dedup_events(read_events(spark, root)))
@@ -377,3 +391,14 @@ SELECT window_start,
        count(*) AS events
 FROM d GROUP BY 1, 2
 """
+
+LOG_ERROR_RATE_DAILY_SQL = f"""
+WITH d AS (
+  SELECT {_INDEX_SQL} AS log_index, kubernetes.pod_namespace AS pod_namespace, kubernetes.pod_name AS pod_name,
+         lower(regexp_extract(message, '(?i)(?:^|[^A-Za-z])(debug|info|warning|warn|error)(?:[^A-Za-z]|$)', 1)) AS w
+  FROM ({LOG_DEDUP_SQL})
+)
+SELECT log_index, pod_namespace, pod_name, count(*) AS events, count(*) FILTER (WHERE w = 'error') AS errors,
+       CAST(count(*) FILTER (WHERE w = 'error') AS DOUBLE) / count(*) AS error_rate
+FROM d GROUP BY 1, 2, 3
+"""

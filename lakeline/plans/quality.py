@@ -166,6 +166,23 @@ def line_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_lines(read_table(spark, root, "tpch_lineitem"))
 
 
+def offer_coverage(lines: DataFrame, offers: DataFrame) -> DataFrame:
+    """Per supplier: lines, lines that match one of the supplier's offers on
+    (part, supplier), and the share that match. supplier_performance keeps only
+    the matching lines; this shows how much each supplier loses."""
+    offered = offers.select("partkey", "suppkey").distinct().withColumn("_offer", F.lit(True))
+    flagged = lines.select("partkey", "suppkey").join(offered, ["partkey", "suppkey"], "left")
+    return flagged.groupBy(F.col("suppkey").alias("supplier_id")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count("_offer").alias("lines_with_offer"),
+        (F.count("_offer") / F.count(F.lit(1))).alias("coverage"))
+
+
+def supplier_offer_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How many of each supplier's order lines match one of its offers."""
+    return offer_coverage(read_table(spark, root, "tpch_lineitem"), read_table(spark, root, "tpch_partsupp"))
+
+
 # Net revenue column of each mart; the four order-side marts read the same lines.
 MART_REVENUE_COLUMNS = {
     "order_summary": "net_revenue",
@@ -340,3 +357,14 @@ SELECT t.mart, t.net_revenue,
             THEN abs(t.net_revenue - r.net_revenue) <= 1e-9 * abs(r.net_revenue) END AS agrees
 FROM totals t, (SELECT net_revenue FROM totals WHERE mart = 'order_summary') r
 """
+
+SUPPLIER_OFFER_COVERAGE_SQL = """
+SELECT l.suppkey AS supplier_id, count(*) AS lines,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM tpch_partsupp ps
+                                      WHERE ps.partkey = l.partkey AND ps.suppkey = l.suppkey)) AS lines_with_offer,
+       CAST(count(*) FILTER (WHERE EXISTS (SELECT 1 FROM tpch_partsupp ps
+                                           WHERE ps.partkey = l.partkey AND ps.suppkey = l.suppkey)) AS DOUBLE)
+           / count(*) AS coverage
+FROM tpch_lineitem l
+GROUP BY l.suppkey
+"""

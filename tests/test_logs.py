@@ -84,3 +84,9 @@ def test_index_patterns_become_time_ranges():
     assert logs.index_time_range("logs-2026.12.*") == ("2026-12-01", "2027-01-01")
     assert logs.index_time_range("logs-2026.02.03") == ("2026-02-03", "2026-02-04")
     assert logs.index_time_range("logs-*") is None and logs.index_time_range("logs-2026.0*") is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_error_rate_daily_matches_sql(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    assert_matches_sql(logs.log_error_rate_daily(spark, root), root, logs.LOG_ERROR_RATE_DAILY_SQL)

@@ -65,3 +65,9 @@ def test_duplicate_lines_same_with_and_without_broadcast(spark, data_dir, limit)
     from lakeline.sources.tables import read_table
     df = quality.duplicate_lines(read_table(spark, root, "tpch_lineitem"), max_broadcast_keys=limit)
     assert_matches_sql(df, root, quality.LINE_DUPLICATE_REPORT_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_supplier_offer_coverage_matches_sql(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    assert_matches_sql(quality.supplier_offer_coverage(spark, root), root, quality.SUPPLIER_OFFER_COVERAGE_SQL)
