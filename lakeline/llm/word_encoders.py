@@ -117,6 +117,8 @@ class LowerCaseEncoder(WordMemory):
 class PieceEncoder(WordMemory):
     """For SentencePiece models that keep every character and whose pieces have spaces at their start only."""
 
+    most_words = 500_000
+
     def __init__(self, path: str) -> None:
         self.model = SentencePieceProcessor(model_file=path)
         super().__init__(np.int32)
