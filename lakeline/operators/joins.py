@@ -1,62 +1,20 @@
-"""Join helpers: size-checked broadcast and the geography snowflake."""
+"""Join helpers: the geography snowflake."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A side is broadcast only when it has at most this many rows.
-DEFAULT_BROADCAST_ROWS = 100_000
 
+def geography(nations: DataFrame, regions: DataFrame) -> DataFrame:
+    """Nation to region names: (nation_id, nation_name, region_name).
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap however
-    large the input is.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is proven small.
-
-    A larger side is returned unchanged, so Spark plans a shuffle join (and
-    adaptive execution may still pick a broadcast from runtime sizes).
-    """
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
-def row_counts_at_most(frames: dict[str, DataFrame], max_rows: int) -> dict[str, bool]:
-    """For each frame, whether it has at most ``max_rows`` rows, checked in one
-    Spark job that reads at most ``max_rows + 1`` rows of each frame."""
-    tagged = [df.limit(max_rows + 1).select(F.lit(name).alias("_frame")) for name, df in frames.items()]
-    union = tagged[0]
-    for t in tagged[1:]:
-        union = union.unionByName(t)
-    counts = {r["_frame"]: r["count"] for r in union.groupBy("_frame").count().collect()}
-    return {name: counts.get(name, 0) <= max_rows for name in frames}
-
-
-def geography(nations: DataFrame, regions: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Nation to region names: (nation_id, nation_name, region_id → region_name).
-
-    ``nations`` and ``regions`` are the staging views. The regions are
-    broadcast into the join and the result is broadcast into the marts, each
-    only after its row count is proven to be at most ``max_rows`` (one check
-    job for all three).
+    ``nations`` and ``regions`` are the staging views. Spark broadcasts them from
+    their known size as long as they are small.
     """
-    region_side = regions.select("region_id", "region_name")
-    plain = (nations.select("nation_id", "nation_name", "region_id")
-             .join(region_side, "region_id", "inner")
-             .select("nation_id", "nation_name", "region_name"))
-    small = row_counts_at_most({"nations": nations, "regions": regions, "geo": plain}, max_rows)
-    if not small["regions"]:
-        return F.broadcast(plain) if small["geo"] else plain
-    geo = (nations.select("nation_id", "nation_name", "region_id")
-           .join(F.broadcast(region_side), "region_id", "inner")
-           .select("nation_id", "nation_name", "region_name"))
-    return F.broadcast(geo) if small["geo"] else geo
+    return (nations.select("nation_id", "nation_name", "region_id")
+            .join(regions.select("region_id", "region_name"), "region_id", "inner")
+            .select("nation_id", "nation_name", "region_name"))
 
 
 def join_geography(df: DataFrame, geo: DataFrame, nation_col: str = "nation_id",

@@ -16,6 +16,7 @@ import warnings
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeline.operators.ordered import join_null_safe
 from lakeline.plans import lineage as _lineage_sql
 from lakeline.plans.lineage import edges_of
 from lakeline.plans.publish import publish_table
@@ -30,9 +31,12 @@ def harvest_documents(harvest: DataFrame) -> DataFrame:
 
 
 def catalog_columns_of(docs: DataFrame, include_tables: bool = True, include_views: bool = True) -> DataFrame:
-    """One row per column of each document: harvest_id, relation, kind, column_name, position, data_type."""
-    kinds = [k for k, keep in (("table", include_tables), ("view", include_views)) if keep]
-    return (docs.filter(F.col("kind").isin(*kinds))
+    """One row per column of each document: harvest_id, relation, kind, column_name, position, data_type.
+
+    Documents of other kinds than table and view are always included.
+    """
+    left_out = [k for k, keep in (("table", include_tables), ("view", include_views)) if not keep]
+    return (docs.filter(F.coalesce(~F.col("kind").isin(*left_out), F.lit(True)) if left_out else F.lit(True))
             .select("harvest_id", "relation", "kind", F.explode("columns").alias("c"))
             .select("harvest_id", "relation", "kind", F.col("c.name").alias("column_name"),
                     F.col("c.position").alias("position"), F.col("c.type").alias("data_type")))
@@ -97,7 +101,8 @@ def apply_docs(synced: DataFrame, nodes: DataFrame, update_descriptions: bool =
     ``current`` is the documented catalog already stored (same columns as the
     result), if any. With ``update_descriptions`` a manifest description
     replaces the stored one; without it, manifest descriptions only fill rows
-    that have none.
+    that have none. Stored columns are matched by name, and stored tags are kept
+    beside the manifest's.
     """
     node = (nodes.groupBy("relation")
             .agg(F.min_by(F.struct("unique_id", "description", "tags", "columns"), "unique_id").alias("_n"))
@@ -123,11 +128,12 @@ def apply_docs(synced: DataFrame, nodes: DataFrame, update_descriptions: bool =
     out = rel.unionByName(cols)
     if current is None:
         return out
-    stored = current.select("relation", "position", F.col("description").alias("_stored"))
-    merged = out.join(stored, ["relation", "position"], "left")
+    stored = current.select("relation", "column_name", F.col("description").alias("_stored"), F.col("tags").alias("_tags"))
+    merged = join_null_safe(out, stored, ["relation", "column_name"], "left")
+    all_tags = F.array_sort(F.array_union("tags", F.coalesce("_tags", F.array().cast("array<string>"))))
     chosen = (F.coalesce(F.col("description"), F.col("_stored")) if update_descriptions
               else F.coalesce(F.col("_stored"), F.col("description")))
-    return merged.withColumn("description", chosen).select(*out.columns)
+    return merged.withColumns({"description": chosen, "tags": all_tags}).select(*out.columns)
 
 
 def _documented(description: Column) -> Column:

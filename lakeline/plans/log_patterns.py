@@ -21,8 +21,8 @@ from lakeline.operators.ordered import join_null_safe
 from lakeline.plans.logs import dedup_events, read_events
 
 WILDCARD = "<*>"
-# A token position is variable when a cluster shows more distinct tokens there than this.
-VARIABLE_POSITION_VALUES = 5
+# A token belongs to the template when at least this share of its cluster's lines have it at its position.
+TEMPLATE_TOKEN_SHARE = 0.2
 # Hours of activity a pod needs before its volume is judged.
 MIN_BASELINE_HOURS = 24
 # Robust z-score beyond which an hour is flagged.
@@ -50,19 +50,23 @@ def free_text_lines(deduped: DataFrame) -> DataFrame:
     return lines.select("log_index", F.transform(F.split("line", r"\s+"), mask_token).alias("tokens"))
 
 
-def message_templates(deduped: DataFrame, variable_values: int = VARIABLE_POSITION_VALUES) -> DataFrame:
-    """Events per (log_index, template) over free-text lines."""
+def message_templates(deduped: DataFrame, token_share: float = TEMPLATE_TOKEN_SHARE) -> DataFrame:
+    """Events per (log_index, template) over free-text lines.
+
+    Shares do not change when the same lines come more often, so neither do the templates.
+    """
     lines = free_text_lines(deduped).withColumn("_size", F.size("tokens")) \
         .withColumn("_head", F.col("tokens")[0])
     cluster = ["_size", "_head"]
-    positions = (lines.select(*cluster, F.posexplode("tokens").alias("pos", "token"))
-                 .groupBy(*cluster, "pos").agg(F.approx_count_distinct("token").alias("_values"))
-                 .filter(F.col("_values") > variable_values)
-                 .groupBy(*cluster).agg(F.collect_set("pos").alias("_variable")))
-    learned = lines.join(positions, cluster, "left").select(
+    sizes = lines.groupBy(*cluster).agg(F.count(F.lit(1)).alias("_lines"))
+    fixed = (lines.select(*cluster, F.posexplode("tokens").alias("pos", "token"))
+             .groupBy(*cluster, "pos", "token").agg(F.count(F.lit(1)).alias("_n"))
+             .join(sizes, cluster).filter(F.col("_n") >= token_share * F.col("_lines"))
+             .groupBy(*cluster).agg(F.collect_list(F.struct("pos", "token")).alias("_fixed")))
+    learned = lines.join(fixed, cluster).select(
         "log_index",
         F.array_join(F.transform("tokens", lambda t, i: F.when(
-            F.coalesce(F.array_contains(F.col("_variable"), i), F.lit(False)), F.lit(WILDCARD)).otherwise(t)),
+            F.array_contains(F.col("_fixed"), F.struct(i.alias("pos"), t.alias("token"))), t).otherwise(F.lit(WILDCARD))),
             " ").alias("template"))
     return learned.groupBy("log_index", "template").agg(F.count(F.lit(1)).alias("events"))
 
@@ -71,7 +75,7 @@ def hourly_volume(deduped: DataFrame) -> DataFrame:
     """Events per pod and hour over each pod's active span, silent hours as 0."""
     hours = deduped.select(F.col("kubernetes.pod_namespace").alias("pod_namespace"),
                            F.col("kubernetes.pod_name").alias("pod_name"),
-                           F.date_trunc("hour", F.col("ts")).alias("hour_start"))
+                           F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz").alias("hour_start"))
     counts = hours.groupBy("pod_namespace", "pod_name", "hour_start").agg(F.count(F.lit(1)).alias("events"))
     span = counts.groupBy("pod_namespace", "pod_name").agg(F.min("hour_start").alias("_first"),
                                                           F.max("hour_start").alias("_last"))

@@ -41,12 +41,15 @@ def first_copy_order() -> Column:
     return F.struct("received_at", F.col("message").isNull().alias("no_message"), "message", "source_type", "stream")
 
 
-def dedup_events(events: DataFrame) -> DataFrame:
-    """One row per event_id: the copy received first, with ``copies``."""
+def dedup_events(events: DataFrame, copies: Column | None = None) -> DataFrame:
+    """One row per event_id: the copy received first, with ``copies``.
+
+    ``copies`` is how many copies a row stands for, one by default.
+    """
     payload = F.struct(*[F.col(c) for c in EVENT_COLUMNS if c != "event_id"])
     first = events.groupBy("event_id").agg(
         F.min_by(payload, first_copy_order()).alias("_e"),
-        F.count(F.lit(1)).alias("copies"))
+        (F.count(F.lit(1)) if copies is None else F.sum(copies)).alias("copies"))
     return first.select("event_id", *[F.col(f"_e.{c}").alias(c) for c in EVENT_COLUMNS if c != "event_id"],
                         "copies")
 

@@ -1,13 +1,15 @@
 """Publishing models: views that store no rows, tables replaced in full, and
 typed tables that grow by appends.
 
-Tables are written with an explicit location under the namespace folder, so a
-rerun (even from a new session that has not seen the table yet) replaces the
-files instead of failing on a non-empty location.
+Each publish of a table writes a new folder under the namespace's, then points the
+table at it. Earlier folders are kept, so whoever still reads the previous rows can
+finish.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_MART_NAMESPACE = "marts"
@@ -40,10 +42,9 @@ CATALOG_FORMATS = ("iceberg", "delta")
 def publish_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` as table ``namespace.table``, replacing it in full; returns the table.
 
-    A rerun replaces the rows instead of appending copies. For file formats the
-    replacement is an overwrite at the table's location, which is not atomic;
-    formats whose catalog supports it (Iceberg, Delta) are replaced atomically
-    with ``createOrReplace``.
+    A rerun replaces the rows instead of appending copies. File formats are written to a
+    new folder before the table changes; formats whose catalog supports it (Iceberg,
+    Delta) are replaced atomically with ``createOrReplace``.
     """
     spark = df.sparkSession
     if fmt in CATALOG_FORMATS:
@@ -52,9 +53,11 @@ def publish_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
     namespace, _, table = name.rpartition(".")
     namespace = namespace or "default"
     ensure_namespace(spark, namespace)
-    path = f"{namespace_location(spark, namespace)}/{table}"
-    df.write.mode("overwrite").format(fmt).option("path", path).saveAsTable(f"{_quote(namespace)}.`{table}`")
-    return spark.table(f"{_quote(namespace)}.`{table}`")
+    path = f"{namespace_location(spark, namespace)}/{table}/{uuid.uuid4().hex}"
+    df.write.format(fmt).save(path)
+    quoted = f"{_quote(namespace)}.`{table}`"
+    spark.sql(f"DROP TABLE IF EXISTS {quoted}")
+    return spark.catalog.createTable(quoted, path, fmt, df.schema)
 
 
 # Typed example table of the warehouse: DDL run once, idempotently.

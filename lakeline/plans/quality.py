@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeline.functions.measures import net_price, safe_divide
-from lakeline.operators.joins import geography, has_at_most, join_geography
+from lakeline.operators.joins import geography, join_geography
 from lakeline.plans import marts as mart_plans
 from lakeline.plans.marts import build_marts
 from lakeline.plans.publish import publish_table
@@ -111,11 +111,13 @@ def key_check(check: str, child: DataFrame, child_keys: list[str], parent: DataF
     p = (parent.select(*[F.col(k).cast("bigint").alias(a) for k, a in zip(parent_keys, keys)])
          .dropna().distinct().withColumn("_found", F.lit(True)))
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    joined = c.join(p, keys, "left")
+    # One row per distinct key enters the join, however many rows carry it.
+    joined = c.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).join(p, keys, "left")
+    total = lambda rows: F.coalesce(F.sum(rows), F.lit(0))
     return joined.agg(
-        F.count(F.lit(1)).alias("child_rows"),
-        F.count_if(any_null).alias("null_keys"),
-        F.count_if(~any_null & F.col("_found").isNull()).alias("orphan_rows"),
+        total(F.col("_rows")).alias("child_rows"),
+        total(F.when(any_null, F.col("_rows"))).alias("null_keys"),
+        total(F.when(~any_null & F.col("_found").isNull(), F.col("_rows"))).alias("orphan_rows"),
     ).select(F.lit(check).alias("check_name"), "child_rows", "null_keys", "orphan_rows")
 
 
@@ -132,18 +134,13 @@ def source_key_integrity(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, checks)
 
 
-# Repeated (order, line) keys are broadcast into the row scan when at most this many.
-DUPLICATE_KEYS_BROADCAST_ROWS = 2_000_000
-
-
-def duplicate_lines(lines: DataFrame, max_broadcast_keys: int = DUPLICATE_KEYS_BROADCAST_ROWS) -> DataFrame:
+def duplicate_lines(lines: DataFrame) -> DataFrame:
     """(order, line number) pairs held by two or more rows, with their distinct versions.
 
     First the repeated keys are found from the two key columns only (a narrow,
     partially aggregated shuffle), and written with a reliable checkpoint.
-    Only rows of those keys are then compared in full: the key set is
-    broadcast into the scan when a row check proves it small, otherwise the
-    rows are matched with a shuffle join. Versions are counted from distinct
+    Only rows of those keys are then compared in full; Spark picks the join from the
+    written keys' size. Versions are counted from distinct
     full rows after map-side partial aggregation, so a pair repeated very many
     times never reaches one task as raw rows.
     """
@@ -152,8 +149,7 @@ def duplicate_lines(lines: DataFrame, max_broadcast_keys: int = DUPLICATE_KEYS_B
                 .filter(F.col("copies") >= 2).select(*key))
     ensure_checkpoint_dir(lines.sparkSession)
     repeated = repeated.checkpoint(eager=True)
-    side = F.broadcast(repeated) if has_at_most(repeated, max_broadcast_keys) else repeated
-    rows = lines.join(side, key, "left_semi")
+    rows = lines.join(repeated, key, "left_semi")
     versions = rows.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("n"))
     return (versions.groupBy(*key)
             .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("versions"))
@@ -171,11 +167,10 @@ def offer_coverage(lines: DataFrame, offers: DataFrame) -> DataFrame:
     (part, supplier), and the share that match. supplier_performance keeps only
     the matching lines; this shows how much each supplier loses."""
     offered = offers.select("partkey", "suppkey").distinct().withColumn("_offer", F.lit(True))
-    flagged = lines.select("partkey", "suppkey").join(offered, ["partkey", "suppkey"], "left")
-    return flagged.groupBy(F.col("suppkey").alias("supplier_id")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count("_offer").alias("lines_with_offer"),
-        (F.count("_offer") / F.count(F.lit(1))).alias("coverage"))
+    pairs = lines.groupBy("partkey", "suppkey").agg(F.count(F.lit(1)).alias("n")).join(offered, ["partkey", "suppkey"], "left")
+    matched = F.coalesce(F.sum(F.when(F.col("_offer"), F.col("n"))), F.lit(0))
+    return pairs.groupBy(F.col("suppkey").alias("supplier_id")).agg(
+        F.sum("n").alias("lines"), matched.alias("lines_with_offer"), (matched / F.sum("n")).alias("coverage"))
 
 
 def supplier_offer_coverage(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def landed_files(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
+    """Folder and file filter that a stream reads to consume table ``name`` under ``root``.
+
+    A table stored as a folder is read as it is; one stored as a single file is
+    picked out of its parent folder by name.
+    """
+    path = table_path(root, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(hpath) and files.getFileStatus(hpath).isDirectory():
+        return path, None
+    return root, f"{name}.parquet"
+
+
 # A root of this form names a namespace of the session catalog instead of a folder.
 CATALOG_ROOT_PREFIX = "catalog:"
 

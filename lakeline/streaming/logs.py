@@ -10,8 +10,9 @@ the other:
 * the daily index store: Parquet partitioned by ``log_index``, the day of the
   event's own time, so late events go to the index of their day.
 
-Counts that follow the stream (documents per index, events per hour and
-level) are kept in streaming state and written as changelogs.
+Documents per index are counted in streaming state and written as a changelog.
+Resent events are merged without state: each micro-batch leaves its first copies, and
+hourly levels and pod sessions are read from the merged events.
 """
 
 from __future__ import annotations
@@ -22,17 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeline.functions.logs import JSON_TIMESTAMP_FORMAT, log_index, log_level
+from lakeline.functions.logs import JSON_TIMESTAMP_FORMAT, log_index
 from lakeline.plans import logs as _log_sql
-from lakeline.plans.logs import encode_json_lines, first_copy_order, with_log_index
+from lakeline.plans.logs import dedup_events, encode_json_lines, level_counts_hourly, pod_sessions, with_log_index
 from lakeline.session import new_job_dir
 from lakeline.sources.logs import EVENT_COLUMNS, INDEXED_SCHEMA, LOG_EVENT_SCHEMA, read_landed_events
+from lakeline.sources.tables import landed_files, path_exists
 from lakeline.streaming.sinks import changelog_writer, current_state, run_to_end, start
 
-# How late an event may arrive (against the newest event time seen) and still be counted.
-DEFAULT_LATENESS = "4 days"
-
-
 def fan_in(spark: SparkSession, source_paths: list[str], file_glob: str | None = None,
            max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge the event streams of many agents into one, keeping every row and origin field.
@@ -53,10 +51,11 @@ def index_sink(events: DataFrame, store: str, checkpoint: str, **trigger) -> Str
 
 
 def console_sink(events: DataFrame, checkpoint: str, path: str | None = None, **trigger) -> StreamingQuery:
-    """One JSON line per event: to a text folder when ``path`` is given, else to standard output."""
+    """One JSON line per event: to a text folder when ``path`` is given, else a glimpse of each
+    micro-batch (Spark's default number of rows) to standard output."""
     lines = encode_json_lines(events).select(F.col("line").alias("value"))
     if path is None:
-        writer = lines.writeStream.format("console").option("truncate", "false").option("numRows", 1 << 30)
+        writer = lines.writeStream.format("console").option("truncate", "false")
     else:
         writer = lines.writeStream.format("text").option("path", path)
     return start(writer.outputMode("append").option("checkpointLocation", checkpoint), **trigger)
@@ -109,70 +108,27 @@ def index_counts_stream(spark: SparkSession, landing: str, workdir: str, file_gl
 
 
 def dedup_stream(spark: SparkSession, landing: str, workdir: str, file_glob: str | None = None,
-                 lateness: str = DEFAULT_LATENESS, max_files_per_trigger: int | None = None,
-                 **trigger) -> StreamingQuery:
-    """Resend removal as a stream: per event id the first received copy and the
-    number of copies, kept in streaming state and written to the changelog
-    ``<workdir>/dedup`` after each micro-batch.
-
-    All copies of an event share its event time, which is part of the state
-    key, so state is dropped once the watermark passes ``lateness``; copies
-    arriving within it, in any batch, are merged.
-    """
-    events = read_landed_events(spark, landing, file_glob, max_files_per_trigger=max_files_per_trigger)
-    payload = F.struct(*[F.col(c) for c in EVENT_COLUMNS if c != "event_id"])
-    kept = (events.withColumn("_event_time", F.col("ts").cast("timestamp"))
-            .withWatermark("_event_time", lateness)
-            .groupBy("event_id", "_event_time")
-            .agg(F.min_by(payload, first_copy_order()).alias("_e"), F.count(F.lit(1)).alias("copies"))
-            .select("event_id", *[F.col(f"_e.{c}").alias(c) for c in EVENT_COLUMNS if c != "event_id"],
-                    "copies"))
-    return start(changelog_writer(kept, f"{workdir}/dedup", f"{workdir}/_checkpoints/dedup"), **trigger)
-
-
-def unique_events_stream(spark: SparkSession, landing: str, workdir: str, file_glob: str | None = None,
-                         lateness: str = DEFAULT_LATENESS, max_files_per_trigger: int | None = None,
-                         **trigger) -> StreamingQuery:
-    """Drop resent events by event id and append the first copy to ``<workdir>/unique``.
-
-    A resend is recognised while its event time is within ``lateness`` of the
-    newest event time seen; the kept copy passes through at once.
-    """
-    events = read_landed_events(spark, landing, file_glob, max_files_per_trigger=max_files_per_trigger)
-    unique = (events.withColumn("_event_time", F.col("ts").cast("timestamp"))
-              .withWatermark("_event_time", lateness)
-              .dropDuplicatesWithinWatermark(["event_id"])
-              .select(*EVENT_COLUMNS))
-    writer = (unique.writeStream.format("parquet").outputMode("append").option("path", f"{workdir}/unique")
-              .option("checkpointLocation", f"{workdir}/_checkpoints/unique"))
-    return start(writer, **trigger)
+                 max_files_per_trigger: int | None = None, **trigger) -> StreamingQuery:
+    """Resend removal as a stream: each micro-batch writes, per event id in it, the first
+    received copy and the number of copies to ``<workdir>/dedup``.
 
-
-def level_counts_stream(spark: SparkSession, workdir: str, lateness: str = DEFAULT_LATENESS,
-                        **trigger) -> StreamingQuery:
-    """Hourly event counts per level over the resend-free events of
-    :func:`unique_events_stream`, as a windowed stream.
-
-    Hourly windows on event time stay open for ``lateness``, so late events
-    are still counted; updated counts are written to the changelog
-    ``<workdir>/levels`` after each micro-batch. Hour windows are aligned to
-    UTC; with a UTC session time zone ``window_start`` reads as the UTC hour.
+    No streaming state is kept, so copies may arrive however far apart; those of
+    different batches meet in :func:`unique_events`.
     """
-    unique = spark.readStream.schema(LOG_EVENT_SCHEMA).parquet(f"{workdir}/unique")
-    counts = (unique.withColumn("_event_time", F.col("ts").cast("timestamp"))
-              .withWatermark("_event_time", lateness)
-              .groupBy(F.window("_event_time", "1 hour").alias("w"), log_level(F.col("message")).alias("level"))
-              .agg(F.count(F.lit(1)).alias("events"))
-              .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "level", "events"))
-    return start(changelog_writer(counts, f"{workdir}/levels", f"{workdir}/_checkpoints/levels"), **trigger)
+    events = read_landed_events(spark, landing, file_glob, max_files_per_trigger=max_files_per_trigger)
+    return start(changelog_writer(events, f"{workdir}/dedup", f"{workdir}/_checkpoints/dedup", "append", dedup_events),
+                 **trigger)
 
 
-# Jobs over the stored tables: the table's file is the landed file -----------------------
+def unique_events(spark: SparkSession, workdir: str) -> DataFrame:
+    """One row per event id over all batches of :func:`dedup_stream`: the first received copy, and all copies."""
+    path = f"{workdir}/dedup"
+    if not path_exists(spark, path):
+        return dedup_events(spark.createDataFrame([], LOG_EVENT_SCHEMA))
+    return dedup_events(spark.read.parquet(path), F.col("copies"))
 
-def pod_logs_landing(root: str) -> tuple[str, str]:
-    """Landing folder and file filter of the pod_logs table stored under ``root``."""
-    return root, "pod_logs.parquet"
 
+# Jobs over the stored tables: the table's files are the landed files --------------------
 
 def _workdir(spark: SparkSession, job: str) -> str:
     return new_job_dir(spark, job)
@@ -181,7 +137,7 @@ def _workdir(spark: SparkSession, job: str) -> str:
 def log_aggregation_stream(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
     """Run the aggregation job over the landed event file; return the index store."""
     workdir = workdir or _workdir(spark, "log_aggregation")
-    landing, glob = pod_logs_landing(root)
+    landing, glob = landed_files(spark, root, "pod_logs")
     run_to_end(aggregate_logs(spark, landing, workdir, glob))
     return read_index_store(spark, f"{workdir}/index")
 
@@ -189,7 +145,7 @@ def log_aggregation_stream(spark: SparkSession, root: str, workdir: str | None =
 def log_daily_index(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
     """Route every landed event to its daily index; return the store."""
     workdir = workdir or _workdir(spark, "log_daily_index")
-    landing, glob = pod_logs_landing(root)
+    landing, glob = landed_files(spark, root, "pod_logs")
     events = read_landed_events(spark, landing, glob)
     run_to_end([index_sink(events, f"{workdir}/index", f"{workdir}/_checkpoints/index")])
     return read_index_store(spark, f"{workdir}/index")
@@ -198,7 +154,7 @@ def log_daily_index(spark: SparkSession, root: str, workdir: str | None = None)
 def log_fan_out(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
     """Deliver every event to both sinks; one row per (sink, delivered event)."""
     workdir = workdir or _workdir(spark, "log_fan_out")
-    landing, glob = pod_logs_landing(root)
+    landing, glob = landed_files(spark, root, "pod_logs")
     run_to_end(aggregate_logs(spark, landing, workdir, glob))
     console = read_console_lines(spark, f"{workdir}/console").select(
         F.lit("console").alias("sink"), "event_id", log_index(F.col("ts")).alias("log_index"))
@@ -210,7 +166,7 @@ def log_fan_out(spark: SparkSession, root: str, workdir: str | None = None) -> D
 def log_index_counts_stream(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
     """Documents per daily index maintained by a stream; returns the current counts."""
     workdir = workdir or _workdir(spark, "log_index_counts")
-    landing, glob = pod_logs_landing(root)
+    landing, glob = landed_files(spark, root, "pod_logs")
     run_to_end([index_counts_stream(spark, landing, workdir, glob)])
     return current_state(spark, f"{workdir}/counts", ["log_index"], "log_index string, docs bigint")
 
@@ -218,19 +174,25 @@ def log_index_counts_stream(spark: SparkSession, root: str, workdir: str | None
 def log_dedup_stream(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
     """Resend removal maintained by a stream; returns one row per event id with its copies."""
     workdir = workdir or _workdir(spark, "log_dedup_stream")
-    landing, glob = pod_logs_landing(root)
+    landing, glob = landed_files(spark, root, "pod_logs")
     run_to_end([dedup_stream(spark, landing, workdir, glob)])
-    return current_state(spark, f"{workdir}/dedup", ["event_id"]).select(*EVENT_COLUMNS, "copies")
+    return unique_events(spark, workdir)
 
 
 def log_level_counts_hourly(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
-    """Hourly events per level maintained by a windowed stream; returns the current counts."""
+    """Events per hour of event time and level, over the resend-free events that a stream maintains."""
     workdir = workdir or _workdir(spark, "log_levels")
-    landing, glob = pod_logs_landing(root)
-    run_to_end([unique_events_stream(spark, landing, workdir, glob)])
-    run_to_end([level_counts_stream(spark, workdir)])
-    return current_state(spark, f"{workdir}/levels", ["window_start", "level"],
-                         "window_start timestamp_ntz, level string, events bigint")
+    landing, glob = landed_files(spark, root, "pod_logs")
+    run_to_end([dedup_stream(spark, landing, workdir, glob)])
+    return level_counts_hourly(unique_events(spark, workdir))
+
+
+def log_pod_sessions_stream(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
+    """Activity sessions per pod, over the resend-free events that a stream maintains."""
+    workdir = workdir or _workdir(spark, "log_sessions")
+    landing, glob = landed_files(spark, root, "pod_logs")
+    run_to_end([dedup_stream(spark, landing, workdir, glob)])
+    return pod_sessions(unique_events(spark, workdir))
 
 
 # DuckDB definitions of what the streams leave behind -------------------------------
@@ -240,6 +202,7 @@ LOG_AGGREGATION_STREAM_SQL = _log_sql.LOG_DAILY_INDEX_SQL
 LOG_INDEX_COUNTS_STREAM_SQL = _log_sql.LOG_INDEX_COUNTS_SQL
 LOG_LEVEL_COUNTS_HOURLY_SQL = _log_sql.LOG_LEVEL_COUNTS_HOURLY_SQL
 LOG_DEDUP_STREAM_SQL = _log_sql.LOG_DEDUP_SQL
+LOG_POD_SESSIONS_STREAM_SQL = _log_sql.LOG_POD_SESSIONS_SQL
 LOG_FAN_OUT_SQL = f"""
 SELECT 'console' AS sink, event_id, {_log_sql._INDEX_SQL} AS log_index FROM pod_logs
 UNION ALL

@@ -9,6 +9,8 @@ a failure. The current state is the newest row of each key across batches.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,10 +30,11 @@ def start(writer, available_now: bool = True, processing_time: str | None = None
     return writer.start()
 
 
-def changelog_writer(updates: DataFrame, path: str, checkpoint: str, output_mode: str = "update"):
-    """A stream writer that appends each micro-batch's rows to a changelog at ``path``."""
+def changelog_writer(updates: DataFrame, path: str, checkpoint: str, output_mode: str = "update",
+                     summarize: Callable[[DataFrame], DataFrame] = lambda batch: batch):
+    """A stream writer that appends each micro-batch's rows, put through ``summarize``, to a changelog at ``path``."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+        (summarize(batch).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH_COLUMN).parquet(path))
 

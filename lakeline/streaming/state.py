@@ -11,7 +11,7 @@ from lakeline.plans import runs as _run_sql
 from lakeline.plans.runs import latest_shards
 from lakeline.session import ensure_checkpoint_dir, new_job_dir
 from lakeline.sources.runs import SHARD_COLUMNS, SHARD_SCHEMA, read_shards, write_shards
-from lakeline.sources.tables import path_exists
+from lakeline.sources.tables import landed_files, path_exists
 from lakeline.streaming.sinks import changelog_writer, current_state, run_to_end, start
 
 STATUS_SCHEMA = "status_id bigint, pipeline string, ts bigint, state string"
@@ -61,11 +61,17 @@ def current_pipelines(spark: SparkSession, path: str) -> DataFrame:
     return state.select("pipeline", "status_id", "ts", named.alias("state"), pipeline_outcome(named).alias("outcome"))
 
 
+def read_landed_table(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
+    """Table ``name`` under ``root`` as a stream of its files."""
+    path, glob = landed_files(spark, root, name)
+    reader = spark.readStream.schema(schema)
+    return (reader.option("pathGlobFilter", glob) if glob else reader).parquet(path)
+
+
 def run_shards_upsert_stream(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
     """Stream the task attempts table through the shard upsert; return the store."""
     workdir = workdir or new_job_dir(spark, "run_shards_stream")
-    attempts = spark.readStream.schema(SHARD_SCHEMA).option("pathGlobFilter", "task_attempts.parquet") \
-        .parquet(root)
+    attempts = read_landed_table(spark, root, "task_attempts", SHARD_SCHEMA)
     run_to_end([shards_upsert_stream(attempts, f"{workdir}/shards", f"{workdir}/_checkpoints/shards")])
     if not path_exists(spark, f"{workdir}/shards"):
         return spark.createDataFrame([], SHARD_SCHEMA)
@@ -75,8 +81,7 @@ def run_shards_upsert_stream(spark: SparkSession, root: str, workdir: str | None
 def ingestion_status_stream(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
     """Stream the status table through the pipeline state; return the current states."""
     workdir = workdir or new_job_dir(spark, "ingestion_stream")
-    statuses = spark.readStream.schema(STATUS_SCHEMA).option("pathGlobFilter", "ingestion_status.parquet") \
-        .parquet(root)
+    statuses = read_landed_table(spark, root, "ingestion_status", STATUS_SCHEMA)
     run_to_end([pipeline_state_stream(statuses, f"{workdir}/state", f"{workdir}/_checkpoints/state")])
     return current_pipelines(spark, f"{workdir}/state")
 

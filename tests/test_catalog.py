@@ -88,3 +88,22 @@ def test_refresh_only_warns_when_docs_fail(spark, sf0001, monkeypatch):
     assert rows and all(r["description"] is None for r in rows)
     synced = catalog.sync_catalog(catalog.harvest_documents(read_table(spark, sf0001, "catalog_harvest")))
     assert len(rows) == synced.count()
+
+
+def test_stored_descriptions_follow_the_column_name(spark):
+    synced = "relation string, columns array<struct<name:string,position:int,type:string>>, deleted boolean"
+    nodes = spark.createDataFrame([], "relation string, unique_id string, description string, tags array<string>, "
+                                      "columns array<struct<name:string,description:string>>")
+    before = spark.createDataFrame([("r", [("a", 1, "int")], False)], synced)
+    stored = catalog.apply_docs(before, nodes).withColumn("description", F.when(F.col("column_name") == "a", "about a"))
+    stored = stored.withColumn("tags", F.when(F.col("position") == 0, F.array(F.lit("core"))).otherwise(F.col("tags")))
+    after = spark.createDataFrame([("r", [("new", 1, "int"), ("a", 2, "int")], False)], synced)
+    got = {r.column_name: (r.description, r.tags) for r in catalog.apply_docs(after, nodes, current=stored).collect()}
+    assert got == {None: (None, ["core"]), "new": (None, []), "a": ("about a", [])}
+
+
+def test_documents_of_other_kinds_are_kept(spark):
+    docs = spark.createDataFrame([(1, "r", k, [("a", 1, "int")]) for k in ("table", "view", "external")],
+                                 "harvest_id long, relation string, kind string, columns array<struct<name:string,position:int,type:string>>")
+    kinds = lambda **flags: {r.kind for r in catalog.catalog_columns_of(docs, **flags).collect()}
+    assert kinds() == {"table", "view", "external"} and kinds(include_views=False) == {"table", "external"}

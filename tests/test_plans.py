@@ -1,4 +1,4 @@
-"""Physical plans: pruned and filtered scans, checked broadcasts, no Python in the hot path."""
+"""Physical plans: pruned and filtered scans, small broadcasts, no Python in the hot path."""
 
 from __future__ import annotations
 
@@ -29,12 +29,9 @@ def test_marts_use_no_python_and_prune_line_columns(spark, sf001):
 
 
 def test_geography_is_broadcast_when_small(spark, sf001):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        plan = _plan(marts.build_order_summary(load_staging(spark, sf001)))
-        assert "BroadcastHashJoin" in plan
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = _plan(marts.build_order_summary(load_staging(spark, sf001)))
+    assert "BroadcastHashJoin" in plan
+    assert "Limit" not in plan
 
 
 def test_search_pushes_namespace_and_time_into_the_scan(spark, sf001):

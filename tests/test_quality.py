@@ -59,12 +59,14 @@ def test_duplicate_versions_count_distinct_rows(spark, sf001):
     assert quality.line_duplicate_report(spark, sf001).count() == rows[0][0]
 
 
-@pytest.mark.parametrize("limit", [0, 2_000_000])
-def test_duplicate_lines_same_with_and_without_broadcast(spark, data_dir, limit):
-    root = f"{data_dir}/odd"
-    from lakeline.sources.tables import read_table
-    df = quality.duplicate_lines(read_table(spark, root, "tpch_lineitem"), max_broadcast_keys=limit)
-    assert_matches_sql(df, root, quality.LINE_DUPLICATE_REPORT_SQL)
+def test_key_checks_join_one_row_per_key(spark):
+    from tests.compare import spark_result
+    child = spark.range(1000).selectExpr("if(id % 10 = 0, null, id % 5) as k")
+    report = quality.key_check("c", child, ["k"], spark.range(3).toDF("p"), ["p"])
+    assert spark_result(report)[1] == [("c", 1000, 100, 400)]
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    join = plan[plan.index("Join LeftOuter"):]
+    assert join.index("Aggregate") < join.index("Range")
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

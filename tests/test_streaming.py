@@ -26,10 +26,26 @@ from tests.compare import assert_matches_sql, assert_same_rows, spark_result
     ("log_index_counts_stream", stream_logs.LOG_INDEX_COUNTS_STREAM_SQL),
     ("log_level_counts_hourly", stream_logs.LOG_LEVEL_COUNTS_HOURLY_SQL),
     ("log_dedup_stream", stream_logs.LOG_DEDUP_STREAM_SQL),
+    ("log_pod_sessions_stream", stream_logs.LOG_POD_SESSIONS_STREAM_SQL),
 ])
-def test_log_stream_matches_sql(spark, sf001, scratch_dir, name, sql):
-    df = getattr(stream_logs, name)(spark, sf001, workdir=f"{scratch_dir}/{name}")
-    assert_matches_sql(df, sf001, sql)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_log_stream_matches_sql(spark, data_dir, scratch_dir, folder, name, sql):
+    root = f"{data_dir}/{folder}"
+    df = getattr(stream_logs, name)(spark, root, workdir=f"{scratch_dir}/{name}")
+    assert_matches_sql(df, root, sql)
+
+
+@pytest.mark.parametrize("table,jobs", [
+    ("pod_logs", [(stream_logs.log_daily_index, stream_logs.LOG_DAILY_INDEX_SQL),
+                  (stream_logs.log_level_counts_hourly, stream_logs.LOG_LEVEL_COUNTS_HOURLY_SQL)]),
+    ("task_attempts", [(state.run_shards_upsert_stream, state.RUN_SHARDS_UPSERT_STREAM_SQL)]),
+    ("ingestion_status", [(state.ingestion_status_stream, state.INGESTION_STATUS_STREAM_SQL)]),
+])
+def test_streams_read_tables_stored_as_folders(spark, sf0001, scratch_dir, table, jobs):
+    read_table(spark, sf0001, table).repartition(3).write.parquet(f"{scratch_dir}/tables/{table}.parquet")
+    for job, sql in jobs:
+        df = job(spark, f"{scratch_dir}/tables", workdir=f"{scratch_dir}/{job.__name__}")
+        assert_matches_sql(df, sf0001, sql)
 
 
 @pytest.mark.parametrize("name,sql", [
@@ -69,21 +85,6 @@ def test_log_streams_resume_without_loss_or_duplicates(spark, sf001, scratch_dir
     assert_same_rows(spark_result(counts), spark_result(batch_logs.index_counts(batch_logs.with_log_index(events))))
 
 
-def test_level_counts_count_late_events_once(spark, sf001, scratch_dir):
-    events = read_table(spark, sf001, "pod_logs").select(*EVENT_COLUMNS)
-    landing, work = f"{scratch_dir}/landing", f"{scratch_dir}/work"
-    # land one file per week of arrival, in arrival order, as the agents would
-    week = F.floor(F.unix_micros(F.col("received_at").cast("timestamp")) / F.lit(7 * 86400 * 1_000_000))
-    weeks = sorted(r[0] for r in events.select(week.alias("w")).distinct().collect())
-    for w in weeks:
-        events.filter(week == w).coalesce(1).write.mode("append").parquet(landing)
-    run_to_end([stream_logs.unique_events_stream(spark, landing, work, max_files_per_trigger=1)])
-    run_to_end([stream_logs.level_counts_stream(spark, work)])
-    got = current_state(spark, f"{work}/levels", ["window_start", "level"])
-    want = batch_logs.level_counts_hourly(batch_logs.dedup_events(events))
-    assert_same_rows(spark_result(got.select("window_start", "level", "events")), spark_result(want))
-
-
 def test_shard_upserts_ignore_older_attempts_arriving_late(spark, sf001, scratch_dir):
     attempts = read_table(spark, sf001, "task_attempts")
     landing, work = f"{scratch_dir}/attempts", f"{scratch_dir}/work"
@@ -100,35 +101,18 @@ def test_shard_upserts_ignore_older_attempts_arriving_late(spark, sf001, scratch
     assert os.path.isdir(f"{work}/shards")
 
 
-def test_dedup_stream_merges_copies_across_batches(spark, sf001, scratch_dir):
+def test_copies_merge_across_batches_however_late(spark, sf001, scratch_dir):
     events = read_table(spark, sf001, "pod_logs").select(*EVENT_COLUMNS)
     landing, work = f"{scratch_dir}/landing", f"{scratch_dir}/work"
+    # Made-up resends of some events, 30 days after they first arrived.
+    resent = events.filter("event_id % 50 = 0").withColumn("received_at", F.expr("received_at + INTERVAL 30 DAYS"))
+    events = events.unionByName(resent)
     week = F.floor(F.unix_micros(F.col("received_at").cast("timestamp")) / F.lit(7 * 86400 * 1_000_000))
     for w in sorted(r[0] for r in events.select(week.alias("w")).distinct().collect()):
         events.filter(week == w).coalesce(1).write.mode("append").parquet(landing)
     run_to_end([stream_logs.dedup_stream(spark, landing, work, max_files_per_trigger=1)])
-    got = current_state(spark, f"{work}/dedup", ["event_id"]).select(*EVENT_COLUMNS, "copies")
-    assert_same_rows(spark_result(got), spark_result(batch_logs.dedup_events(events)))
-
-
-def test_session_merge_joins_within_the_gap():
-    from lakeline.streaming.sessions import merge_sessions
-    gap = 30
-    starts, ends, counts = merge_sessions([0, 100], [10, 120], [2, 3], [40, 70, 200], gap)
-    assert (starts, ends, counts) == ([0, 200], [120, 200], [7, 1])
-
-
-def test_pod_sessions_stream_equals_batch_with_late_events(spark, sf001, scratch_dir):
-    from lakeline.streaming import sessions
-    events = read_table(spark, sf001, "pod_logs").select(*EVENT_COLUMNS)
-    landing, work = f"{scratch_dir}/landing", f"{scratch_dir}/work"
-    week = F.floor(F.unix_micros(F.col("received_at").cast("timestamp")) / F.lit(7 * 86400 * 1_000_000))
-    for w in sorted(r[0] for r in events.select(week.alias("w")).distinct().collect()):
-        events.filter(week == w).coalesce(1).write.mode("append").parquet(landing)
-    run_to_end([stream_logs.unique_events_stream(spark, landing, work, max_files_per_trigger=1)])
-    run_to_end([sessions.sessions_stream(spark, work, max_files_per_trigger=8)])
-    batches = len([f for f in os.listdir(f"{work}/sessions") if f.startswith("batch_id=")])
-    assert batches > 3
-    got = sessions.current_sessions(spark, work)
-    want = batch_logs.pod_sessions(batch_logs.dedup_events(events))
+    got = stream_logs.unique_events(spark, work)
+    want = batch_logs.dedup_events(events)
     assert_same_rows(spark_result(got), spark_result(want))
+    assert_same_rows(spark_result(batch_logs.pod_sessions(got)), spark_result(batch_logs.pod_sessions(want)))
+    assert_same_rows(spark_result(batch_logs.level_counts_hourly(got)), spark_result(batch_logs.level_counts_hourly(want)))
