@@ -15,7 +15,7 @@ data movement:
   supplier), the final aggregation reuses that join's partitioning and adds no
   shuffle; the other marts group into a few hundred rows after map-side
   partial aggregation, so their last shuffle is tiny;
-* the geography is broadcast only behind a row-count check.
+* the geography is small, so Spark broadcasts it.
 
 A final grouping re-combines measures (sums add, distinct counts take the
 maximum), so duplicate dimension rows give exactly what the SQL gives.
