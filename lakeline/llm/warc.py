@@ -94,11 +94,17 @@ def read_archive(content: bytes) -> Iterator[dict]:
 
 
 def build_dictionary(records: DataFrame, size: int = DICTIONARY_BYTES, sample: int = SAMPLE_RECORDS) -> bytes:
-    """A dictionary from at most ``sample`` records of at most 64 KiB; empty if they are too few to learn from."""
-    rows = (records.select(F.encode(F.coalesce("html", F.lit("")), "utf-8").alias("payload"), "page_id", "url")
-            .filter(F.length("payload") <= SAMPLE_LONGEST).orderBy(F.xxhash64("page_id", "url"), "page_id", "url", "payload")
-            .limit(sample).collect())
-    texts = [write_record(r.page_id, r.url, bytes(r.payload), "0" * 64, None, "") for r in rows]
+    """A dictionary from at most ``sample`` records of at most 64 KiB; empty if they are too few to learn from.
+
+    The sample is chosen by a hash of id and URL, before any payload is read.
+    """
+    keyed = records.withColumn("key", F.xxhash64("page_id", "url"))
+    last = keyed.select("key").distinct().orderBy("key").limit(sample).agg(F.max("key")).first()[0]
+    rows = (keyed.filter(F.col("key") <= F.lit(last).cast("long"))
+            .select("key", "page_id", "url", F.encode(F.coalesce("html", F.lit("")), "utf-8").alias("payload"))
+            .filter(F.length("payload") <= SAMPLE_LONGEST)
+            .groupBy("key").agg(F.min(F.struct("page_id", "url", "payload")).alias("r")).collect())
+    texts = [write_record(r.page_id, r.url, bytes(r.payload), "0" * 64, None, "") for _, r in sorted(rows, key=lambda row: row.key)]
     try:
         return zstandard.train_dictionary(size, texts).as_bytes()
     except zstandard.ZstdError:
@@ -106,23 +112,36 @@ def build_dictionary(records: DataFrame, size: int = DICTIONARY_BYTES, sample: i
 
 
 def _compress(dictionary: bytes, date: str) -> Callable:
+    """Each record as a Zstandard frame of its own."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learned = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         if learned:
             learned.precompute_compress(level=LEVEL)
         packer = zstandard.ZstdCompressor(level=LEVEL, dict_data=learned, write_checksum=True)
-        first = struct.pack("<II", _DICTIONARY_MAGIC, len(dictionary)) + dictionary if dictionary else b""
         for batch in batches:
+            rows = zip(*(batch.column(c) for c in ("page_id", "url", "payload", "payload_digest", "refers_to")), strict=True)
             frames = []
-            for row in zip(*(batch.column(c) for c in ("page_id", "url", "payload", "payload_digest", "refers_to")), strict=True):
+            for row in rows:
                 page_id, url, payload, digest, refers_to = (x.as_py() for x in row)
-                frames.append(first + packer.compress(write_record(page_id, url, payload, digest, refers_to, date)))
-                first = b""
+                frames.append(packer.compress(write_record(page_id, url, payload, digest, refers_to, date)))
             yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], names=["frame"])
 
     return run
 
 
+def _with_dictionary(dictionary: bytes) -> Callable:
+    """Each file's frames, behind the dictionary they need."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head = struct.pack("<II", _DICTIONARY_MAGIC, len(dictionary)) + dictionary if dictionary else None
+        for batch in batches:
+            if head and batch.num_rows:
+                yield pa.RecordBatch.from_arrays([pa.array([head], pa.binary())], names=["frame"])
+                head = None
+            yield batch
+
+    return run
+
+
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [c.split()[0] for c in _RECORD.split(", ")]
     kinds = [pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.binary()]
@@ -144,6 +163,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     Files hold about ``archive_bytes`` of payload. Of pages with the same payload of 100 bytes or more, the one
     with the smallest id becomes the response and the others revisit it. A null html is an empty payload. Rows that
     repeat an id with the same payload are archived alike; a page without an id never becomes a revisit.
+    Records are compressed where they are read, so only compressed ones move to the files.
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
     known = stored(pages.select("page_id", F.encode(F.coalesce("html", F.lit("")), "utf-8").alias("payload"))
@@ -155,9 +175,11 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     total = known.agg(F.sum("bytes")).first()[0] or 0
     records = (pages.withColumn("payload", F.encode(F.coalesce("html", F.lit("")), "utf-8"))
                .withColumn("payload_digest", F.sha2("payload", 256)).drop("html")
-               .join(revisits.withColumnRenamed("digest", "payload_digest"), ["page_id", "payload_digest"], "left")
-               .repartition(max(1, -(-total // archive_bytes)), F.xxhash64("page_id", "payload_digest")))
-    frames = records.mapInArrow(_compress(build_dictionary(pages), date), "frame binary")
+               .join(revisits.withColumnRenamed("digest", "payload_digest"), ["page_id", "payload_digest"], "left"))
+    dictionary = build_dictionary(pages)
+    frames = (records.mapInArrow(_compress(dictionary, date), "frame binary")
+              .repartition(max(1, -(-total // archive_bytes)), F.xxhash64("frame"))
+              .mapInArrow(_with_dictionary(dictionary), "frame binary"))
     frames.select(F.col("frame").cast("string").alias("value")).write.option("lineSep", _SEPARATOR).text(path)
 
 
