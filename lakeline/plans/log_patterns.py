@@ -8,7 +8,7 @@ events so their work grows with the logs:
   which token positions vary; those become ``<*>``.
 * :func:`volume_anomalies` learns each pod's normal hourly volume (median and
   median absolute deviation over its active hours, silent hours counted as
-  zero) and flags hours far from it.
+  zero) and flags hours far from it; new pods are held against their namespace.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from lakeline.plans.logs import dedup_events, read_events
 WILDCARD = "<*>"
 # A token belongs to the template when at least this share of its cluster's lines have it at its position.
 TEMPLATE_TOKEN_SHARE = 0.2
-# Hours of activity a pod needs before its volume is judged.
+# Hours of activity a pod needs before it is judged by its own volume, not by its namespace's.
 MIN_BASELINE_HOURS = 24
 # Robust z-score beyond which an hour is flagged.
 ANOMALY_SCORE = 6.0
@@ -86,29 +86,33 @@ def hourly_volume(deduped: DataFrame) -> DataFrame:
     return joined.select(*keys, F.coalesce(F.col("events"), F.lit(0)).alias("events"))
 
 
+def _baseline(volume: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Per group of pod-hours: struct ``name`` of hours, median volume and median absolute deviation from it."""
+    medians = volume.groupBy(*keys).agg(F.count(F.lit(1)).alias("hours"),
+                                        F.percentile_approx("events", 0.5, 10_000).alias("median"))
+    deviation = F.percentile_approx(F.abs(F.col("events") - F.col("median")), 0.5, 10_000)
+    return (join_null_safe(volume, medians, keys).groupBy(*keys, "hours", "median").agg(deviation.alias("mad"))
+            .select(*keys, F.struct("hours", "median", "mad").alias(name)))
+
+
 def volume_anomalies(deduped: DataFrame, min_hours: int = MIN_BASELINE_HOURS,
                      threshold: float = ANOMALY_SCORE) -> DataFrame:
-    """Pod-hours whose volume departs from the pod's learned hourly baseline.
+    """Pod-hours whose volume departs from a learned hourly baseline.
 
     The baseline is the median hourly volume and the median absolute deviation
-    (MAD) of the pod's hours; the score is the robust z-score
-    ``(events - median) / (1.4826 * max(MAD, 1))``. Pods with fewer than
-    ``min_hours`` hours are not judged.
+    (MAD) of the pod's hours or, for a pod with fewer than ``min_hours`` hours, of
+    all pods in its namespace; the score is the robust z-score
+    ``(events - median) / (1.4826 * max(MAD, 1))``.
     """
     volume = hourly_volume(deduped)
     pod = ["pod_namespace", "pod_name"]
-    base = volume.groupBy(*pod).agg(F.count(F.lit(1)).alias("hours"),
-                                    F.percentile_approx("events", 0.5, 10_000).alias("baseline_median"))
-    with_base = join_null_safe(volume, base, pod)
-    mad = with_base.groupBy(*pod).agg(
-        F.percentile_approx(F.abs(F.col("events") - F.col("baseline_median")), 0.5, 10_000).alias("baseline_mad"))
-    scored = join_null_safe(with_base, mad, pod)
-    score = (F.col("events") - F.col("baseline_median")) / (
-        F.lit(1.4826) * F.greatest(F.col("baseline_mad"), F.lit(1)))
-    return (scored.withColumn("score", score)
-            .filter((F.col("hours") >= min_hours) & (F.abs(F.col("score")) > threshold))
-            .select(*pod, "hour_start", "events", F.col("baseline_median").cast("double"),
-                    F.col("baseline_mad").cast("double"), "score",
+    known = join_null_safe(join_null_safe(volume, _baseline(volume, pod, "own"), pod),
+                           _baseline(volume, pod[:1], "shared"), pod[:1])
+    scored = known.withColumn("base", F.when(F.col("own.hours") >= min_hours, F.col("own")).otherwise(F.col("shared")))
+    score = (F.col("events") - F.col("base.median")) / (F.lit(1.4826) * F.greatest(F.col("base.mad"), F.lit(1)))
+    return (scored.withColumn("score", score).filter(F.abs(F.col("score")) > threshold)
+            .select(*pod, "hour_start", "events", F.col("base.median").cast("double").alias("baseline_median"),
+                    F.col("base.mad").cast("double").alias("baseline_mad"), "score",
                     F.when(F.col("score") > 0, F.lit("spike")).otherwise(F.lit("drop")).alias("direction")))
 
 

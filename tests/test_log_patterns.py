@@ -58,23 +58,33 @@ def test_volume_anomalies_match_brute_force(spark, data_dir, folder):
     pods: dict = {}
     for ns, pod, hour, n in counts:
         pods.setdefault((ns, pod), {})[hour] = n
-    want = {}
-    for (ns, pod), hours in pods.items():
-        first, last = min(hours), max(hours)
-        series, h = [], first
-        while h <= last:
-            series.append((h, hours.get(h, 0)))
+    series = {}
+    for pod, hours in pods.items():
+        h = min(hours)
+        while h <= max(hours):
+            series.setdefault(pod, []).append((h, hours.get(h, 0)))
             h += dt.timedelta(hours=1)
-        if len(series) < log_patterns.MIN_BASELINE_HOURS:
-            continue
-        values = sorted(v for _, v in series)
-        med = values[math.ceil(0.5 * len(values)) - 1]
-        devs = sorted(abs(v - med) for _, v in series)
-        mad = devs[math.ceil(0.5 * len(devs)) - 1]
-        for hour, v in series:
+    middle = lambda values: sorted(values)[math.ceil(0.5 * len(values)) - 1]
+    want = {}
+    for (ns, pod), own in series.items():
+        values = [v for _, v in own]
+        if len(own) < log_patterns.MIN_BASELINE_HOURS:
+            values = [v for (other, _), hours in series.items() if other == ns for _, v in hours]
+        med = middle(values)
+        mad = middle([abs(v - med) for v in values])
+        for hour, v in own:
             score = (v - med) / (1.4826 * max(mad, 1))
             if abs(score) > log_patterns.ANOMALY_SCORE:
                 want[(ns, pod, hour)] = (v, score)
     assert set(got) == set(want)
     for key, (v, score) in want.items():
         assert got[key]["events"] == v and got[key]["score"] == pytest.approx(score)
+
+
+def test_new_pods_are_judged_by_their_namespace(spark):
+    start = dt.datetime(2026, 2, 3)
+    # Made-up events: an old pod with one line an hour, and a new one with 50 lines in its only hour.
+    rows = [(start + dt.timedelta(hours=h), "old") for h in range(48)] + [(start, "new")] * 50
+    events = spark.createDataFrame([(i, ts, ts, "kubernetes_logs", "stdout", "line", (pod, "app", "ns", "node"))
+                                    for i, (ts, pod) in enumerate(rows)], LOG_EVENT_SCHEMA)
+    assert [(r.pod_name, r.events, r.direction) for r in log_patterns.volume_anomalies(events).collect()] == [("new", 50, "spike")]

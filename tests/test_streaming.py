@@ -96,7 +96,7 @@ def test_shard_upserts_ignore_older_attempts_arriving_late(spark, sf001, scratch
     attempts.filter(~high).coalesce(1).write.mode("append").parquet(landing)
     stream = spark.readStream.schema(SHARD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
     run_to_end([state.shards_upsert_stream(stream, f"{work}/shards", f"{work}/_cp")])
-    got = state.read_shards(spark, f"{work}/shards")
+    got = state.upserted_shards(spark, f"{work}/shards")
     assert_same_rows(spark_result(got), spark_result(runs.latest_shards(attempts)))
     assert os.path.isdir(f"{work}/shards")
 
@@ -116,3 +116,34 @@ def test_copies_merge_across_batches_however_late(spark, sf001, scratch_dir):
     assert_same_rows(spark_result(got), spark_result(want))
     assert_same_rows(spark_result(batch_logs.pod_sessions(got)), spark_result(batch_logs.pod_sessions(want)))
     assert_same_rows(spark_result(batch_logs.level_counts_hourly(got)), spark_result(batch_logs.level_counts_hourly(want)))
+
+
+def test_replayed_batches_change_no_state(spark, scratch_dir):
+    # Made-up status rows for the test: the second batch brings an older row late, and is written twice.
+    batches = [[(1, "p", 10, "running"), (2, "q", 5, None)], [(3, "p", 9, "failed"), (4, "q", 6, "success")]]
+    for batch_id in (0, 1, 1):
+        state.update_pipelines(spark.createDataFrame(batches[batch_id], state.STATUS_SCHEMA), batch_id, f"{scratch_dir}/s")
+        got = sorted(tuple(r) for r in state.current_pipelines(spark, f"{scratch_dir}/s").collect())
+        assert got[0] == ("p", 1, 10, "running", "pending")
+    assert got[1] == ("q", 4, 6, "success", "succeeded")
+
+
+def test_shards_survive_a_crash_within_a_batch(spark, sf0001, scratch_dir, monkeypatch):
+    attempts = read_table(spark, sf0001, "task_attempts")
+    landing, work = f"{scratch_dir}/attempts", f"{scratch_dir}/work"
+    _land(attempts, landing, 2, "task_id")
+    stream = lambda: spark.readStream.schema(SHARD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+    calls = []
+
+    def crashing(batch):
+        calls.append(1)
+        if len(calls) == 2:
+            raise RuntimeError("made-up crash for the test")
+        return runs.latest_shards(batch)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(state, "latest_shards", crashing)
+        with pytest.raises(Exception, match="made-up crash"):
+            run_to_end([state.shards_upsert_stream(stream(), f"{work}/shards", f"{work}/_cp")])
+    run_to_end([state.shards_upsert_stream(stream(), f"{work}/shards", f"{work}/_cp")])
+    assert_same_rows(spark_result(state.upserted_shards(spark, f"{work}/shards")), spark_result(runs.latest_shards(attempts)))
