@@ -1,7 +1,8 @@
 """Scheduled warehouse build: sources, staging views, mart tables, run results.
 
 The build checks that every source table and the target namespace exist,
-publishes the eight staging views, writes the six marts (replaced in full),
+publishes the eight staging views (for this session and, in the target
+namespace, for later ones), writes the six marts (replaced in full),
 counts the rows each published model returns and records one run result per
 model with its status and execution time. A model that fails is reported and
 every model downstream of it is skipped; independent models still run.
@@ -16,13 +17,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from lakeline.operators.joins import geography
 from lakeline.plans import marts as _mart_sql
 from lakeline.plans import staging as _staging_sql
-from lakeline.plans.marts import MART_MODELS, build_mart
+from lakeline.plans.marts import MART_MODELS, publish_mart
 from lakeline.plans.publish import (DEFAULT_MART_NAMESPACE, ensure_namespace, publish_table,
                                     publish_view)
-from lakeline.plans.staging import STAGING_COLUMNS, STAGING_MODELS, stage
+from lakeline.plans.staging import STAGING_COLUMNS, STAGING_MODELS, publish_stored_view, stage
 from lakeline.sources.tables import CATALOG_ROOT_PREFIX, path_exists, table_path
 from lakeline.sources.tpch import DEFAULT_SOURCE_TABLES, source_scan
 
@@ -94,6 +94,7 @@ def run_build(spark: SparkSession, root: str, namespace: str = DEFAULT_MART_NAME
         try:
             source, _ = STAGING_COLUMNS[model]
             view = publish_view(stage(model, source_scan(spark, root, source, tables)), model)
+            publish_stored_view(spark, root, model, namespace, tables)
             return ModelResult(model, "view", "success", time.perf_counter() - start, view.count()), view
         except Exception as exc:
             return ModelResult(model, "view", "error", time.perf_counter() - start, None,
@@ -106,17 +107,13 @@ def run_build(spark: SparkSession, root: str, namespace: str = DEFAULT_MART_NAME
             if view is not None:
                 views[result.model] = view
 
-    geo = None
-    if all(results[m].status == "success" for m in ("stg_nations", "stg_regions")):
-        geo = geography(views["stg_nations"], views["stg_regions"])
-
     def build_one(model: str) -> ModelResult:
         start = time.perf_counter()
         failed = [p for p in MART_PARENTS[model] if results[p].status != "success"]
         if failed:
             return ModelResult(model, "table", "skipped", 0.0, None, f"upstream failed: {', '.join(failed)}")
         try:
-            table = publish_table(build_mart(model, views, geo), f"{namespace}.{model}")
+            table = publish_mart(model, views, namespace)
             return ModelResult(model, "table", "success", time.perf_counter() - start, table.count())
         except Exception as exc:
             return ModelResult(model, "table", "error", time.perf_counter() - start, None,

@@ -23,11 +23,14 @@ maximum), so duplicate dimension rows give exactly what the SQL gives.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeline.functions.measures import day_diff, net_price, safe_divide, taxed_price, zero_if_null
 from lakeline.operators.joins import geography, join_geography
+from lakeline.plans.descriptions import MODEL_DESCRIPTIONS, column_description
 from lakeline.plans.publish import DEFAULT_MART_NAMESPACE, publish_table
 from lakeline.plans.staging import load_staging
 
@@ -116,34 +119,26 @@ def build_customer_lifetime_value(stg: dict[str, DataFrame], geo: DataFrame | No
     Customers without orders keep a row with 0 in the four counts and NULL in
     every other measure. An order without lines weighs 1 in avg_order_value.
     """
-    line_items = stg["stg_line_items"]
+    lines = stg["stg_line_items"].select("order_id", "line_number", "part_id", "supplier_id", "quantity",
+                                         net_price("extended_price", "discount").alias("net"))
     orders = stg["stg_orders"].select("order_id", "customer_id", "total_price", "order_date")
-    per_order = orders.join(lines_by_order(line_items), "order_id", "left") \
-        .withColumn("w", F.coalesce(F.col("n_rows"), F.lit(1)))
-    value_sum, value_weight = _weighted(F.col("total_price"), F.col("w"))
-    per_customer = per_order.groupBy("customer_id").agg(
+    per_customer = orders.join(lines, "order_id", "left").groupBy("customer_id").agg(
         F.count_distinct("order_id").alias("total_orders"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
         F.sum("net").alias("net"),
         F.sum("quantity").alias("quantity"),
-        value_sum.alias("value_sum"),
-        value_weight.alias("value_weight"),
-        F.sum("n_line_numbers").alias("line_items"),
+        F.sum("total_price").alias("value_sum"),
+        F.count("total_price").alias("value_weight"),
+        F.count("line_number").alias("line_items"),
+        F.count_distinct("part_id").alias("parts"),
+        F.count_distinct("supplier_id").alias("suppliers"),
     )
-    # Parts and suppliers need line-level pairs: distinct counts do not add up
-    # across orders.
-    order_customer = orders.select("order_id", "customer_id").distinct()
-    variety = (line_items.select("order_id", "part_id", "supplier_id")
-               .join(order_customer, "order_id", "inner")
-               .groupBy("customer_id")
-               .agg(F.count_distinct("part_id").alias("parts"),
-                    F.count_distinct("supplier_id").alias("suppliers")))
     customers = stg["stg_customers"].select("customer_id", "customer_name", "market_segment", "nation_id",
                                             "account_balance")
     located = join_geography(customers, _geo(stg, geo), nation_alias="customer_nation",
                              region_alias="customer_region")
-    joined = located.join(per_customer, "customer_id", "left").join(variety, "customer_id", "left")
+    joined = located.join(per_customer, "customer_id", "left")
     total_orders = zero_if_null(F.max("total_orders")).cast("bigint")
     return joined.groupBy(
         "customer_id", "customer_name", "market_segment", "customer_nation", "customer_region", "account_balance",
@@ -309,9 +304,15 @@ def build_mart(name: str, stg: dict[str, DataFrame], geo: DataFrame | None = Non
     return _BUILDERS[name](stg, geo)
 
 
+def publish_mart(name: str, stg: Mapping[str, DataFrame], namespace: str) -> DataFrame:
+    """Build mart ``name`` and write it as table ``<namespace>.<name>``, described; returns the table."""
+    return publish_table(build_mart(name, stg), f"{namespace}.{name}", description=MODEL_DESCRIPTIONS[name],
+                         comments=column_description)
+
+
 def _mart_job(name: str):
     def job(spark: SparkSession, root: str, namespace: str = DEFAULT_MART_NAMESPACE) -> DataFrame:
-        return publish_table(build_mart(name, load_staging(spark, root)), f"{namespace}.{name}")
+        return publish_mart(name, load_staging(spark, root), namespace)
     job.__name__ = name
     job.__doc__ = (f"Build the {name} mart from the sources under ``root``, write it as table "
                    f"``<namespace>.{name}`` (replaced in full on rerun) and return the table.")

@@ -9,8 +9,10 @@ finish.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 DEFAULT_MART_NAMESPACE = "marts"
 
@@ -35,16 +37,38 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def _text(value: str) -> str:
+    """``value`` as a SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def publish_catalog_view(spark: SparkSession, name: str, columns: dict[str, str], relation: str, description: str,
+                         comments: Callable[[str], str]) -> DataFrame:
+    """Publish ``namespace.view`` in the session catalog, where later sessions find it; returns the view.
+
+    ``columns`` maps each column to its SQL expression over ``relation``; ``comments`` describes a column.
+    """
+    namespace, _, _ = name.rpartition(".")
+    ensure_namespace(spark, namespace)
+    head = ", ".join(f"{_quote(c)} COMMENT {_text(comments(c))}" for c in columns)
+    values = ", ".join(f"{value} AS {_quote(c)}" for c, value in columns.items())
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} ({head}) COMMENT {_text(description)} "
+              f"AS SELECT {values} FROM {relation}")
+    return spark.table(_quote(name))
+
+
 # Table formats written through a catalog that replaces tables atomically.
 CATALOG_FORMATS = ("iceberg", "delta")
 
 
-def publish_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
+def publish_table(df: DataFrame, name: str, fmt: str = "parquet", description: str | None = None,
+                  comments: Callable[[str], str] | None = None) -> DataFrame:
     """Write ``df`` as table ``namespace.table``, replacing it in full; returns the table.
 
     A rerun replaces the rows instead of appending copies. File formats are written to a
     new folder before the table changes; formats whose catalog supports it (Iceberg,
-    Delta) are replaced atomically with ``createOrReplace``.
+    Delta) are replaced atomically with ``createOrReplace``. File tables carry ``description``
+    and, for each column, what ``comments`` says of it.
     """
     spark = df.sparkSession
     if fmt in CATALOG_FORMATS:
@@ -57,7 +81,9 @@ def publish_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
     df.write.format(fmt).save(path)
     quoted = f"{_quote(namespace)}.`{table}`"
     spark.sql(f"DROP TABLE IF EXISTS {quoted}")
-    return spark.catalog.createTable(quoted, path, fmt, df.schema)
+    schema = df.schema if comments is None else T.StructType(
+        [T.StructField(f.name, f.dataType, f.nullable, {"comment": comments(f.name)}) for f in df.schema])
+    return spark.catalog.createTable(quoted, path, fmt, schema, description)
 
 
 # Typed example table of the warehouse: DDL run once, idempotently.

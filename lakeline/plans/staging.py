@@ -13,8 +13,10 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeline.plans.publish import publish_view
-from lakeline.sources.tpch import source_scan
+from lakeline.plans.descriptions import MODEL_DESCRIPTIONS, column_description
+from lakeline.plans.publish import publish_catalog_view, publish_view
+from lakeline.sources.tables import read_table, table_relation
+from lakeline.sources.tpch import DEFAULT_SOURCE_TABLES, declared_columns, source_scan
 
 # Output columns of each staging model, in order, as (new name, source column).
 STAGING_COLUMNS: dict[str, tuple[str, list[tuple[str, str]]]] = {
@@ -95,6 +97,16 @@ def load_staging(spark: SparkSession, root: str) -> Mapping[str, DataFrame]:
     return StagingFrames(spark, root)
 
 
+def publish_stored_view(spark: SparkSession, root: str, model: str, namespace: str,
+                        tables: dict[str, str] | None = None) -> DataFrame:
+    """Publish staging ``model`` as view ``<namespace>.<model>`` that later sessions can query."""
+    source, mapping = STAGING_COLUMNS[model]
+    stored = (tables or DEFAULT_SOURCE_TABLES)[source]
+    values = declared_columns(read_table(spark, root, stored).columns, source)
+    return publish_catalog_view(spark, f"{namespace}.{model}", {new: values[old] for new, old in mapping},
+                                table_relation(root, stored), MODEL_DESCRIPTIONS[model], column_description)
+
+
 def _staging_job(model: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
         src, _ = STAGING_COLUMNS[model]

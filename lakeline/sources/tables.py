@@ -33,6 +33,13 @@ def landed_files(spark: SparkSession, root: str, name: str) -> tuple[str, str |
     return root, f"{name}.parquet"
 
 
+def table_relation(root: str, name: str) -> str:
+    """Table ``name`` under ``root`` as a relation in a SQL text."""
+    if root.startswith(CATALOG_ROOT_PREFIX):
+        return ".".join(f"`{part}`" for part in [*root[len(CATALOG_ROOT_PREFIX):].split("."), name])
+    return f"parquet.`{table_path(root, name)}`"
+
+
 # A root of this form names a namespace of the session catalog instead of a folder.
 CATALOG_ROOT_PREFIX = "catalog:"
 

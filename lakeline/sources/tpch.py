@@ -8,7 +8,7 @@ staging views keep a fixed shape.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeline.sources.tables import read_table
@@ -63,16 +63,17 @@ _PREFIXES = {"region": "r_", "nation": "n_", "supplier": "s_", "part": "p_", "pa
              "customer": "c_", "orders": "o_", "lineitem": "l_"}
 
 
+def declared_columns(stored: list[str], source: str) -> dict[str, str]:
+    """SQL expression of every declared column of ``source`` over a table with columns ``stored``."""
+    present = {c.lower(): f"`{c}`" for c in stored}
+    prefix = _PREFIXES[source]
+    return {name: f"CAST({present.get(name) or present.get(prefix + name) or 'NULL'} AS {dtype})"
+            for name, dtype in SOURCE_COLUMNS[source]}
+
+
 def conform(df: DataFrame, source: str) -> DataFrame:
     """Project a stored table onto the declared columns of ``source``."""
-    present = {c.lower(): c for c in df.columns}
-    prefix = _PREFIXES[source]
-    cols: list[Column] = []
-    for name, dtype in SOURCE_COLUMNS[source]:
-        stored = present.get(name) or present.get(prefix + name)
-        value = F.col(stored) if stored else F.lit(None)
-        cols.append(value.cast(dtype).alias(name))
-    return df.select(*cols)
+    return df.select(*[F.expr(value).alias(name) for name, value in declared_columns(df.columns, source).items()])
 
 
 def source_scan(spark: SparkSession, root: str, source: str, tables: dict[str, str] | None = None) -> DataFrame:
