@@ -23,7 +23,7 @@ def test_marts_use_no_python_and_prune_line_columns(spark, sf001):
         plan = _plan(marts.build_mart(name, stg))
         assert "PythonUDF" not in plan and "EvalPython" not in plan and "ArrowEvalPython" not in plan
         schemas = re.findall(r"tpch_lineitem\.parquet\]\n(?:.*\n)*?ReadSchema: struct<([^>]*)>", plan)
-        assert schemas, name
+        assert len(schemas) == 1, name
         for schema in schemas:
             assert "comment" not in schema and "shipinstruct" not in schema, (name, schema)
 
