@@ -90,12 +90,12 @@ class LowerCaseEncoder(WordMemory):
         super().__init__(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
 
     def encode_words(self, texts: list[str]) -> list[list[int]]:
-        """A word of letters alone is one unit for the model; the others go through the whole tokenizer."""
+        """A word of small letters alone is one unit for the model; the others go through the whole tokenizer."""
         out: list = [None] * len(texts)
         rest = []
         tokenize = self.tokenizer.model.tokenize
         for k, text in enumerate(texts):
-            if text.isalpha() and (text.isascii() or text == text.lower() and unicodedata.is_normalized("NFC", text)):
+            if text.isalpha() and text == text.lower() and (text.isascii() or unicodedata.is_normalized("NFC", text)):
                 out[k] = [t.id for t in tokenize(text.encode().decode("latin-1").translate(self._chars))]
             else:
                 rest.append(k)
@@ -107,7 +107,9 @@ class LowerCaseEncoder(WordMemory):
         """Ids of all texts in a row, and how many each text has."""
         data, offsets = W.text_buffer(texts)
         if b"<|" not in data.tobytes():  # special tokens are found before the case is lowered
-            data = self._lower[data]
+            # So are accents joined to their letters, and some only join small ones.
+            accented = np.append(data[1:] > 127, False)[:len(data)]
+            data = np.where(accented, data, self._lower[data])
         starts, ends, _ = W.word_spans(data, offsets)
         marked = (ends - starts > 1) & self._closing[data[ends - 1]] & self._letter[data[np.maximum(ends - 2, 0)]]
         marks = ends[marked] - 1

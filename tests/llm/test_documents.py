@@ -6,6 +6,7 @@ import collections
 import hashlib
 import os
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -140,6 +141,18 @@ def test_token_files_read_back(spark, odd, scratch_dir):
     assert not any(lengths.values())
 
 
+@pytest.mark.parametrize("texts", [
+    # Made up for the test: a chat turn with marks like those of special tokens, next to plain prose.
+    ["<|user|> Hello There<|endoftext|>", "Hello World, HELLO. Ünder ÜBER", None, "<|ENDOFTEXT|> Paris"],
+    ["J\u030cE H\u0331 T\u0308 W\u030a Y\u030a A\u0301b", "Café CAFÉ"],
+])
+def test_token_ids_equal_the_library(texts):
+    encoder = token_files.LowerCaseEncoder(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE))
+    ids, counts = encoder.encode(pa.array(texts, pa.string()))
+    expected = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert ids.tolist() == sum(expected, []) and counts.tolist() == [len(x) for x in expected]
+
+
 def test_languages_of_held_out_texts(spark, data_dir, odd):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").filter("length(text) > 100")
     profiles = language_id.learn_profiles(docs.filter("doc_id % 2 = 0"))
