@@ -25,8 +25,6 @@ URL_RULES = (
 
 SUPPORT = 0.01
 CONFIDENCE = 0.95
-HOST_TOKENS = 4
-PATH_TOKENS = 3
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -51,19 +49,36 @@ def explicit_rule(host: Column, path: Column, rules: tuple[tuple[str, str, str],
 
 
 def url_tokens(host: Column, path: Column) -> Column:
-    """The last labels of the host and the first segments of the path, marked by kind."""
-    labels = F.slice(F.reverse(F.split(host, r"\.")), 1, HOST_TOKENS)
-    segments = F.slice(F.filter(F.split(path, "/"), lambda s: s != ""), 1, PATH_TOKENS)
+    """The labels of the host and the segments of the path, marked by kind."""
+    labels = F.split(host, r"\.")
+    segments = F.filter(F.split(path, "/"), lambda s: s != "")
     return F.array_distinct(F.concat(F.transform(labels, lambda t: F.concat(F.lit("host:"), t)),
                                      F.transform(segments, lambda t: F.concat(F.lit("path:"), t))))
 
 
-def mine_rules(labelled: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
-    """Rules from ``labelled`` (tokens, verdict): ``token`` (the rarest), ``tokens``, ``verdict``, ``confidence``.
+def frequent_tokens(labelled: DataFrame, support: float = SUPPORT) -> dict[str, str]:
+    """A name for each token that a share ``support`` of the URLs has; tokens that the same URLs have share a name.
 
-    URLs have at most seven tokens, so there are at most 2^8 / ``support`` frequent combinations, however
-    many URLs there are.
+    No other token can be part of a rule, and tokens of one name are worth the same in any combination. A long
+    path that many URLs share thus counts as one token, not as all combinations of its segments.
+    There are at most 1 / ``support`` such tokens for each token of an average URL.
     """
+    least = support * labelled.count()
+    urls = F.struct(F.count(F.lit(1)), F.sum(F.shiftright("url", 32)), F.sum(F.col("url").bitwiseAND(0xFFFFFFFF)))
+    groups = (labelled.select(F.explode("tokens").alias("token"), F.xxhash64("tokens").alias("url"))
+              .groupBy("token").agg(F.count(F.lit(1)).alias("n"), urls.alias("urls")).filter(F.col("n") >= least)
+              .groupBy("urls").agg(F.collect_list("token").alias("tokens")))
+    return {token: min(row.tokens) for row in groups.select("tokens").collect() for token in row.tokens}
+
+
+def token_names(tokens: Column, names: dict[str, str]) -> Column:
+    """The distinct names of those ``tokens`` that have one."""
+    known = F.create_map(*[F.lit(x) for pair in names.items() for x in pair]).cast("map<string,string>")
+    return F.array_distinct(F.array_compact(F.transform(tokens, lambda t: F.try_element_at(known, t))))
+
+
+def mine_rules(labelled: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
+    """Rules from ``labelled`` (tokens, verdict): ``token`` (the rarest), ``tokens``, ``verdict``, ``confidence``."""
     label = F.concat(F.lit("verdict:"), "verdict")
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(
         labelled.select(F.array_append("tokens", label).alias("items")))
@@ -75,11 +90,15 @@ def mine_rules(labelled: DataFrame, support: float = SUPPORT, confidence: float
     return rules.join(rarest, "tokens").select("token", "tokens", "verdict", "confidence")
 
 
-def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """The verdict of the most confident matching rule for each distinct ``tokens`` of ``urls``; a tie blocks."""
-    return (urls.select("tokens").distinct().withColumn("token", F.explode("tokens"))
+def match_rules(urls: DataFrame, rules: DataFrame, names: dict[str, str]) -> DataFrame:
+    """The verdict of the most confident matching rule for each distinct ``tokens`` of ``urls``; a tie blocks.
+
+    ``names`` are the names of tokens that the rules are made of.
+    """
+    return (urls.select("tokens").distinct().withColumn("named", token_names(F.col("tokens"), names))
+            .withColumn("token", F.explode("named"))
             .join(F.broadcast(rules.withColumnRenamed("tokens", "needed")), "token")
-            .filter(F.size(F.array_except("needed", "tokens")) == 0)
+            .filter(F.size(F.array_except("needed", "named")) == 0)
             .groupBy("tokens").agg(F.max(F.struct("confidence", "verdict"))["verdict"].alias("learned")))
 
 
@@ -94,8 +113,10 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = URL_R
     found = (pages.withColumns({"host": url_host(url), "path": url_path(url)})
              .withColumn("found", explicit_rule(F.col("host"), F.col("path"), rules))
              .withColumn("tokens", url_tokens(F.col("host"), F.col("path"))))
-    mined = mine_rules(found.filter("found is not null").select("tokens", F.col("found.verdict").alias("verdict")))
-    learned = match_rules(found.filter("found is null"), mined)
+    labelled = found.filter("found is not null").select("tokens", F.col("found.verdict").alias("verdict"))
+    names = frequent_tokens(labelled)
+    mined = mine_rules(labelled.withColumn("tokens", token_names(F.col("tokens"), names)))
+    learned = match_rules(found.filter("found is null"), mined, names)
     return (found.join(learned, "tokens", "left")
             .withColumns({"rule": F.col("found.rule"), "verdict": F.coalesce("found.verdict", "learned", F.lit("allow"))})
             .drop("tokens", "found", "learned"))

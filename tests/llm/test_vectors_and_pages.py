@@ -47,6 +47,19 @@ def test_urls_follow_explicit_then_mined_rules(spark, url, expected):
     assert (row.host, row.path, row.rule, row.verdict) == expected
 
 
+@pytest.mark.parametrize("url,verdict", [
+    ("http://shop.net/x/y/z/casino/7", "block"),
+    ("http://casino.a.b.c.shop.net/", "block"),
+    ("http://shop.net/x/y/z/news/7", "allow"),
+])
+def test_mined_rules_see_all_of_a_deep_url(spark, url, verdict):
+    rules = (("example.com", "/", "block"), ("example.org", "/", "allow"))
+    deep = "/".join(f"s{k}" for k in range(40))
+    listed = [f"http://{word}.a.b.c.example.{top}/{deep}/{word}/{k}" for k in range(20) for word, top in (("casino", "com"), ("news", "org"))]
+    pages = spark.createDataFrame([(u,) for u in [*listed, url]], "url string")
+    assert url_filter.judge_urls(pages, rules).filter(url_filter.F.col("url") == url).first().verdict == verdict
+
+
 def test_no_urls(spark):
     assert url_filter.judge_urls(spark.createDataFrame([], "url string")).count() == 0
 
