@@ -15,8 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeline.llm import words as W
@@ -25,8 +24,9 @@ from lakeline.sources.tables import read_table
 
 WINDOW_WORDS = 20
 
-_SHIPPED = "bucket int, ids binary, starts binary, hashes binary"
-_MARKED = "part int, ids binary, starts binary"
+# Where several texts share an id, their hashes tell them apart ("tie"). An id and a tie combine to the row's key.
+_SHIPPED = "bucket int, ids binary, ties binary, starts binary, hashes binary"
+_MARKED = "part int, keys binary, starts binary"
 _NO_ID = np.int64(-(2**63))
 
 
@@ -43,8 +43,16 @@ def _packed_rows(place: np.ndarray, columns: list[np.ndarray]) -> Iterator[tuple
         yield int(key), [c[rows] for c in columns]
 
 
-def _later_ones(ids: np.ndarray, starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Which windows also occur earlier: with a smaller id, or in the same text further up."""
+def _packed_ids(ids: np.ndarray) -> bytes:
+    return W.pack(np.diff(ids, prepend=np.int64(0)))
+
+
+def _unpacked_ids(data: bytes) -> np.ndarray:
+    return np.cumsum(W.unpack(data, np.int64))
+
+
+def _later_ones(ids: np.ndarray, ties: np.ndarray, starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which windows also occur earlier: with a smaller id or tie, or in the same text further up."""
     order = np.argsort(hashes)
     same = hashes[order[1:]] == hashes[order[:-1]]
     shared = np.zeros(len(order), bool)
@@ -53,11 +61,11 @@ def _later_ones(ids: np.ndarray, starts: np.ndarray, hashes: np.ndarray) -> np.n
     later = np.zeros(len(order), bool)
     rows = order[shared]
     if len(rows):
-        rows = rows[np.lexsort((starts[rows], ids[rows], hashes[rows]))]
+        rows = rows[np.lexsort((starts[rows], ties[rows], ids[rows], hashes[rows]))]
         new = np.ones(len(rows), bool)
         new[1:] = hashes[rows[1:]] != hashes[rows[:-1]]
         first = rows[np.maximum.accumulate(np.where(new, np.arange(len(rows)), 0))]
-        later[rows] = (ids[rows] != ids[first]) | (starts[rows] != starts[first])
+        later[rows] = (ids[rows] != ids[first]) | (ties[rows] != ties[first]) | (starts[rows] != starts[first])
     return later
 
 
@@ -65,84 +73,73 @@ def _hash_windows(size: int, buckets: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in W.slices(batch, "text"):
-                doc_ids = np.asarray(pc.fill_null(rows.column("id"), int(_NO_ID)), dtype=np.int64)
+                doc_ids, doc_ties = np.asarray(rows.column("id")), np.asarray(rows.column("tie"))
                 data, offsets = W.text_buffer(rows.column("text"))
                 opens, closes, first = W.word_spans(data, offsets)
                 hashes, text, starts = W.window_hashes(W.word_hashes(data, opens, closes), first, size)
-                ids, starts = doc_ids[text], starts.astype(np.uint32)
-                later = _later_ones(ids, starts, hashes)
+                ids, ties, starts = doc_ids[text], doc_ties[text], starts.astype(np.uint32)
+                later = _later_ones(ids, ties, starts, hashes)
                 out = []
                 once = ~later
-                for key, (i, s, h) in _packed_rows(_bucket_of(hashes[once], buckets),
-                                                   [ids[once], starts[once], hashes[once]]):
-                    out.append((key, W.pack(np.diff(i, prepend=np.int64(0))), W.pack(s), W.pack(h)))
-                for key, (i, s) in _packed_rows(np.mod(ids[later], buckets).astype(np.int32),
-                                                [ids[later], starts[later]]):
-                    out.append((key, W.pack(np.diff(i, prepend=np.int64(0))), W.pack(s), None))
+                for key, (i, t, s, h) in _packed_rows(_bucket_of(hashes[once], buckets),
+                                                      [ids[once], ties[once], starts[once], hashes[once]]):
+                    out.append((key, _packed_ids(i), _packed_ids(t) if t.any() else None, W.pack(s), W.pack(h)))
+                keys = ids[later] ^ ties[later]
+                for key, (k, s) in _packed_rows(np.mod(keys, buckets).astype(np.int32), [keys, starts[later]]):
+                    out.append((key, _packed_ids(k), None, W.pack(s), None))
                 if out:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, t) for c, t in zip(zip(*out, strict=True),
-                                                        (pa.int32(), pa.binary(), pa.binary(), pa.binary()), strict=True)],
-                        names=["bucket", "ids", "starts", "hashes"])
+                                                        (pa.int32(), *[pa.binary()] * 4), strict=True)],
+                        names=["bucket", "ids", "ties", "starts", "hashes"])
 
     return run
 
 
 def _mark_repeats(parts: int) -> Callable:
     def run(table: pa.Table) -> pa.Table:
-        ids, starts, hashes, known = [], [], [], []
-        for i, s, h in zip(*(table.column(c).to_pylist() for c in ("ids", "starts", "hashes")), strict=True):
-            i, s = np.cumsum(W.unpack(i, np.int64)), W.unpack(s, np.uint32)
+        ids, ties, starts, hashes, known = [], [], [], [], []
+        for i, t, s, h in zip(*(table.column(c).to_pylist() for c in ("ids", "ties", "starts", "hashes")), strict=True):
+            i, s = _unpacked_ids(i), W.unpack(s, np.uint32)
             if h is None:
                 known.append((i, s))
             else:
                 ids.append(i)
+                ties.append(np.zeros_like(i) if t is None else _unpacked_ids(t))
                 starts.append(s)
                 hashes.append(W.unpack(h, np.uint64))
         if ids:
-            i, s = np.concatenate(ids), np.concatenate(starts)
-            later = _later_ones(i, s, np.concatenate(hashes))
-            known.append((i[later], s[later]))
-        i, s = (np.concatenate(x) for x in zip(*known, strict=True))
-        order = np.lexsort((s, i))
-        out = [(key, W.pack(np.diff(a, prepend=np.int64(0))), W.pack(b))
-               for key, (a, b) in _packed_rows(np.mod(i, parts).astype(np.int32)[order], [i[order], s[order]])]
+            i, t, s = np.concatenate(ids), np.concatenate(ties), np.concatenate(starts)
+            later = _later_ones(i, t, s, np.concatenate(hashes))
+            known.append((i[later] ^ t[later], s[later]))
+        k, s = (np.concatenate(x) for x in zip(*known, strict=True))
+        order = np.lexsort((s, k))
+        out = [(key, _packed_ids(a), W.pack(b))
+               for key, (a, b) in _packed_rows(np.mod(k, parts).astype(np.int32)[order], [k[order], s[order]])]
         columns = list(zip(*out, strict=True)) or [(), (), ()]
-        return pa.table({"part": pa.array(columns[0], pa.int32()), "ids": pa.array(columns[1], pa.binary()),
+        return pa.table({"part": pa.array(columns[0], pa.int32()), "keys": pa.array(columns[1], pa.binary()),
                          "starts": pa.array(columns[2], pa.binary())})
 
     return run
 
 
-def _ambiguous(ids: np.ndarray, texts: pa.ChunkedArray) -> np.ndarray:
-    """Rows whose id also stands for another text."""
-    values, which, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    known: dict[int, set] = {}
-    for row in np.flatnonzero(counts[which] > 1):
-        known.setdefault(int(ids[row]), set()).add(texts[int(row)].as_py())
-    return np.array([len(known.get(int(v), ())) > 1 for v in values], bool)[which] if known else np.zeros(len(ids), bool)
-
-
-def _cut(size: int, id_col: str, text_col: str, kept: list[str], counts: list[str]) -> Callable:
+def _cut(size: int, key_col: str, text_col: str, kept: list[str], counts: list[str]) -> Callable:
     """Cut the marked windows out of the texts that share a part."""
 
     def run(docs: pa.Table, marked: pa.Table) -> pa.Table:
-        packed = [(np.cumsum(W.unpack(i, np.int64)), W.unpack(s, np.uint32))
-                  for i, s in zip(marked.column("ids").to_pylist(), marked.column("starts").to_pylist(), strict=True)]
-        ids, starts = (np.concatenate(x) for x in zip(*packed, strict=True)) if packed else (np.zeros(0, np.int64),) * 2
-        order = np.argsort(ids, kind="stable")
-        ids, starts = ids[order], starts[order].astype(np.int64)
-        doc_ids = np.asarray(pc.fill_null(docs.column(id_col), int(_NO_ID)), dtype=np.int64)
-        unclear = _ambiguous(doc_ids, docs.column(text_col))
+        packed = [(_unpacked_ids(k), W.unpack(s, np.uint32))
+                  for k, s in zip(marked.column("keys").to_pylist(), marked.column("starts").to_pylist(), strict=True)]
+        keys, starts = (np.concatenate(x) for x in zip(*packed, strict=True)) if packed else (np.zeros(0, np.int64),) * 2
+        order = np.argsort(keys, kind="stable")
+        keys, starts = keys[order], starts[order].astype(np.int64)
+        doc_keys = np.asarray(docs.column(key_col))
         done, at = [], 0
         for rows in W.slices(docs, text_col):
-            own, skip = doc_ids[at:at + rows.num_rows], unclear[at:at + rows.num_rows]
+            own = doc_keys[at:at + rows.num_rows]
             at += rows.num_rows
             data, offsets = W.text_buffer(rows.column(text_col))
             opens, _, first = W.word_spans(data, offsets)
-            lows = np.searchsorted(ids, own)
-            highs = np.where(skip, lows, np.searchsorted(ids, own, side="right"))
-            which, owner = W.expand(lows, highs)
+            which, owner = W.expand(np.searchsorted(keys, own), np.searchsorted(keys, own, side="right"))
             begin = first[owner] + starts[which]
             steps = np.zeros(len(opens) + 1, np.int64)
             np.add.at(steps, begin, 1)
@@ -168,6 +165,12 @@ def _cut(size: int, id_col: str, text_col: str, kept: list[str], counts: list[st
     return run
 
 
+def _ids_repeat(ids: Column, texts: Column, docs: DataFrame) -> bool:
+    """Whether any id stands for several texts."""
+    hashes = docs.select(ids.alias("id"), F.xxhash64(texts).alias("hash")).groupBy("id").agg(F.min("hash").alias("a"), F.max("hash").alias("b"))
+    return not hashes.filter("a != b").isEmpty()
+
+
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, id_col: str = "doc_id",
                              text_col: str = "text", with_counts: bool = True) -> DataFrame:
     """Cut every passage of ``window`` words or more that occurs earlier in the corpus.
@@ -179,23 +182,25 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, id_col
     Returns the columns of ``docs`` with the shortened text, then, if ``with_counts``, ``n_words`` (words of
     the input text) and ``n_removed``; input columns of these two names are then replaced.
     A null text stays null, with no words. A null id counts as the smallest. Repeated rows
-    are treated alike and do not remove each other. Rows whose id also stands for another text
-    are returned unchanged. Hashes have 64 bits: two different windows agree with a chance of 2^-64.
+    are treated alike and do not remove each other. Texts that share an id are told apart and
+    ordered by their hashes. Hashes have 64 bits: two different windows agree with a chance of 2^-64.
     """
     counts = ["n_words", "n_removed"] if with_counts else []
     docs = docs.drop(*counts)
     buckets = partitions(docs)
     parts = buckets | 1
-    part = free_name(docs, "part")
-    marked = (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    part, key = free_name(docs, "part"), free_name(docs, "row_key")
+    ids, text = F.coalesce(F.col(id_col).cast("long"), F.lit(int(_NO_ID))), F.col(text_col)
+    tie = F.xxhash64(text) if _ids_repeat(ids, text, docs) else F.lit(0).cast("long")
+    marked = (docs.select(ids.alias("id"), tie.alias("tie"), text.alias("text"))
               .mapInArrow(_hash_windows(window, buckets), _SHIPPED)
               .groupBy("bucket").applyInArrow(_mark_repeats(parts), _MARKED))
-    placed = docs.withColumn(part, F.pmod(F.coalesce(F.col(id_col).cast("long"), F.lit(int(_NO_ID))), F.lit(parts)).cast("int"))
+    placed = docs.withColumn(key, ids.bitwiseXOR(tie)).withColumn(part, F.pmod(key, F.lit(parts)).cast("int"))
     schema = docs.withColumns({c: F.lit(0).cast("long") for c in counts}).schema
     for field in schema:
         field.nullable = True
     return (placed.groupBy(part).cogroup(marked.groupBy("part"))
-            .applyInArrow(_cut(window, id_col, text_col, docs.columns, counts), schema))
+            .applyInArrow(_cut(window, key, text_col, docs.columns, counts), schema))
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:

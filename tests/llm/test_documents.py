@@ -44,6 +44,16 @@ def test_repeated_passages_are_cut(docs, odd):
     assert cut.columns == odd.columns and cut.count() == len(odd_rows())
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_repeated_passages_are_cut_from_texts_that_share_an_id(spark, doc_id):
+    shared = " ".join(f"w{k}" for k in range(30))
+    texts = [f"{shared} {name}" for name in ("one", "two", "three")]
+    rows = spark.createDataFrame([(doc_id, t) for t in [*texts, "another text"]], "doc_id long, text string")
+    got = sorted(r.text for r in substring_dedup.remove_repeated_passages(rows).collect())
+    whole = [t for t in got if t in texts]
+    assert len(whole) == 1 and got == sorted(["another text", *(t if t in whole else t.split()[-1] for t in texts)])
+
+
 def _ngram_links() -> dict[int, set[int]]:
     sets = {}
     for doc_id, text, *_ in documents():
