@@ -10,6 +10,7 @@ import unicodedata
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -139,7 +140,8 @@ class PieceEncoder(WordMemory):
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and how many each text has."""
-        data, offsets = W.text_buffer(texts)
+        # The model writes spaces as this character, so it cannot tell the two apart.
+        data, offsets = W.text_buffer(pc.replace_substring(texts, "▁", " "))
         filled = np.flatnonzero(np.diff(offsets))
         data = np.insert(data, offsets[filled], 32)
         offsets = offsets + np.searchsorted(filled, np.arange(len(offsets)))

@@ -135,6 +135,14 @@ def test_pieces_equal_the_library_and_decode_back(docs):
             assert r.token_ids == library.encode(r.text or "") and r.decoded == (r.text or "")
 
 
+def test_pieces_of_texts_with_the_space_mark():
+    encoder = sentence_pieces.PieceEncoder(sentence_pieces.default_model())
+    texts = ["load ▁▂▃▁  high", "▁", "▁ a▁b ▁▁", None, "a ▁ ▁   b"]
+    ids, counts = encoder.encode(pa.array(texts))
+    expected = [encoder.model.encode(t or "") for t in texts]
+    assert ids.tolist() == sum(expected, []) and counts.tolist() == [len(x) for x in expected]
+
+
 def test_token_files_read_back(spark, odd, scratch_dir):
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
     token_files.write_token_files(odd, f"{scratch_dir}/tokens", path)
