@@ -14,8 +14,8 @@ from lakeline.llm.quality_rules import keep_good_documents
 from lakeline.llm.sentence_pieces import default_model, encode_pieces
 from lakeline.llm.source_mix import mix_sources
 from lakeline.llm.substring_dedup import remove_repeated_passages
-from lakeline.llm.tables import stored
-from lakeline.operators.ordered import join_null_safe
+from lakeline.llm.tables import free_name, stored
+from lakeline.llm.words import WORD_PATTERN
 from lakeline.sources.tables import read_table
 
 
@@ -25,9 +25,17 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    kept = near_duplicates(docs).filter("kept").select("doc_id").distinct()
-    return join_null_safe(docs, kept, ["doc_id"]).select(docs.columns)
+    """One row of each group of near duplicates, the one with the smallest id; texts without words all stay.
+
+    Ids may repeat or be missing, so rows are told apart by a hash of id and text. Of rows that share both, one stays.
+    """
+    worded = F.coalesce(F.col("text").rlike(WORD_PATTERN), F.lit(False))
+    key = free_name(docs, "row_key")
+    rows = docs.filter(worded).withColumn(key, F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(rows, id_col=key).select(key, F.col("component_id").alias("component")).distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key))[key]
+    kept = rows.select("doc_id", key).distinct().join(groups, key).groupBy("component").agg(first.alias(key)).select(key)
+    return rows.join(kept, key).dropDuplicates([key]).select(docs.columns).unionByName(docs.filter(~worded))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

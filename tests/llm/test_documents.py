@@ -189,6 +189,14 @@ def test_every_stage_takes_odd_and_empty_tables(spark, odd):
             assert (out.count() > 0) == (rows is odd), name
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    texts = [" ".join(f"{name}{k}" for k in range(30)) for name in "abc"]
+    rows = [(5, texts[0]), (5, texts[0]), (5, texts[1]), (3, texts[1]), (None, texts[1]), (None, texts[2]), (None, texts[2]), (None, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert collections.Counter(map(tuple, got)) == collections.Counter([rows[0], rows[3], rows[5], *rows[7:]])
+
+
 def test_empty_tables(spark, odd, scratch_dir):
     none = odd.select(*[c for c in odd.columns if c not in CLASHING]).limit(0)
     assert language_id.identify_language(none, language_id.learn_profiles(none)).count() == 0
