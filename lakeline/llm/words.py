@@ -72,9 +72,12 @@ def slices(rows: pa.Table | pa.RecordBatch, text: str, limit: int = SLICE_BYTES)
         at = upto
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and the index of each text's first word (one more at the end)."""
-    inside = ~IS_SPACE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and the index of each text's first word (one more at the end).
+
+    ``between`` marks the bytes that separate words.
+    """
+    inside = ~between[data]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
@@ -85,6 +88,18 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, offsets)
 
 
+def without_words(data: np.ndarray, offsets: np.ndarray, opens: np.ndarray, first: np.ndarray, gone: np.ndarray,
+                  like: pa.Array | pa.ChunkedArray) -> pa.Array:
+    """The texts without the words marked in ``gone``, each cut up to where the next word of its text begins."""
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
+    upto = np.minimum(np.append(opens[1:], len(data))[:len(opens)], offsets[text + 1])
+    edges = np.zeros(len(data) + 1, np.int8)
+    np.add.at(edges, opens[gone], 1)
+    np.add.at(edges, upto[gone], -1)
+    stays = np.cumsum(edges[:-1], dtype=np.int8) == 0
+    return make_texts(data[stays], np.concatenate([[0], np.cumsum(stays)])[offsets], like)
+
+
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of every word, equal on all machines and in all runs."""
     lengths = ends - starts
