@@ -72,7 +72,7 @@ def test_runs_are_collapsed(spark):
     assert out.columns == [*docs.columns, "runs"]
     got = {r.doc_id: r for r in out.collect()}
     assert out.count() == len(rows)
-    assert got[900].text == "start\n" + refrain + " end" and [tuple(r) for r in got[900].runs] == [(1, 63, 7)]
+    assert got[900].text == "start\n" + refrain + "end" and [tuple(r) for r in got[900].runs] == [(1, 63, 7)]
     assert got[901].text == "la\t" and [tuple(r) for r in got[901].runs] == [(0, 50, 1)]
     for doc_id, text, *_ in documents():
         runs = runs_of(words_of(text))
