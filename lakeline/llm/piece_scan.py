@@ -18,6 +18,8 @@ from sentencepiece import SentencePieceProcessor
 State = tuple[int, int]
 START: State = (0, 0)
 
+MOST_PAIRS = 200_000
+
 
 class ChunkScanner:
     """Finds allowed paths of pieces through a chunk of normalized text."""
@@ -29,8 +31,8 @@ class ChunkScanner:
         self.ids = {model.id_to_piece(i): i for i in normal}
         self.scores = {model.id_to_piece(i): model.get_score(i) for i in normal}
         self.longest = max(map(len, self.ids))
-        self._pairs: dict[tuple[str, str], bool] = {}
-        self._whole: dict[str, bool] = {}
+        self._pairs: dict[tuple[str, str], bool] = {}  # starts anew when it holds ``MOST_PAIRS``
+        self._whole: dict[str, bool] = {}  # no larger than the vocabulary
 
     def merge(self, text: str) -> list[str]:
         """The encoding of a short text: join the best-scored neighbours, the first of equals, until none fit."""
@@ -45,18 +47,21 @@ class ChunkScanner:
     def allowed(self, a: str, b: str) -> bool:
         """Whether the pieces ``a`` and ``b`` may follow each other."""
         if (a, b) not in self._pairs:
+            if len(self._pairs) >= MOST_PAIRS:
+                self._pairs.clear()
             self._pairs[a, b] = not a or self.merge(a + b) == [a, b]
         return self._pairs[a, b]
 
     def pieces_at(self, text: str, at: int) -> list[str]:
         """The pieces that may begin at ``at``; a character without a piece stands for itself."""
-        out = []
-        for end in range(at + 1, min(at + self.longest, len(text)) + 1):
+        out = [text[at]]
+        for end in range(at + 2, min(at + self.longest, len(text)) + 1):
             piece = text[at:end]
-            if piece not in self._whole:
-                self._whole[piece] = end == at + 1 or piece in self.ids and self.merge(piece) == [piece]
-            if self._whole[piece]:
-                out.append(piece)
+            if piece in self.ids:
+                if piece not in self._whole:
+                    self._whole[piece] = self.merge(piece) == [piece]
+                if self._whole[piece]:
+                    out.append(piece)
         return out
 
     def _paths(self, text: str, begin: int, end: int, entries: list[State]) -> tuple[list[dict[str, int]], dict[State, int]]:

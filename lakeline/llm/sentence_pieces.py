@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakeline.llm.piece_scan import ChunkScanner, border_states, pack_states, unpack_states
 from lakeline.llm.tables import free_name, stored
-from lakeline.llm.word_encoders import PieceEncoder
+from lakeline.llm.word_encoders import SLICE_BYTES, PieceEncoder
 from lakeline.llm.words import make_texts, slices
 from lakeline.sources.tables import read_table
 
@@ -49,11 +49,23 @@ def _lists(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), pa.array(ids.astype(np.int32)))
 
 
-def _encode(path: str, text: str, ids: str) -> Callable:
+def _texts(path: str, ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """The texts that ids in a row stand for, ``counts`` of them each."""
+    data, offsets = _encoder(path).decode(ids, counts)
+    try:
+        data.tobytes().decode()
+        return make_texts(data, offsets, pa.nulls(len(counts), pa.string()).fill_null(""))
+    except UnicodeDecodeError:  # ids that are no encoding of a text may end within a character
+        return pa.array([data[a:b].tobytes().decode(errors="replace") for a, b in zip(offsets[:-1], offsets[1:], strict=True)], pa.string())
+
+
+def _encode(path: str, text: str, ids: str, decoded: str | None) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch, text):
-                yield pa.RecordBatch.from_arrays([*rows.columns, _lists(*_encoder(path).encode(rows.column(text)))], names=[*rows.schema.names, ids])
+            for rows in slices(batch, text, SLICE_BYTES):
+                found = _encoder(path).encode(rows.column(text))
+                columns = [*rows.columns, _lists(*found), *([_texts(path, *found)] if decoded else [])]
+                yield pa.RecordBatch.from_arrays(columns, names=[*rows.schema.names, ids, *([decoded] if decoded else [])])
 
     return run
 
@@ -64,13 +76,7 @@ def _decode(path: str, ids: str, text: str) -> Callable:
             for at in range(0, batch.num_rows, 1000):
                 rows = batch.slice(at, 1000)
                 lists = rows.column(ids)
-                counts = np.asarray(lists.value_lengths().fill_null(0))
-                data, offsets = _encoder(path).decode(np.asarray(lists.flatten()), counts)
-                try:
-                    data.tobytes().decode()
-                    texts = make_texts(data, offsets, pa.nulls(len(rows), pa.string()).fill_null(""))
-                except UnicodeDecodeError:  # ids that are no encoding of a text may end within a character
-                    texts = pa.array([data[a:b].tobytes().decode(errors="replace") for a, b in zip(offsets[:-1], offsets[1:], strict=True)], pa.string())
+                texts = _texts(path, np.asarray(lists.flatten()), np.asarray(lists.value_lengths().fill_null(0)))
                 yield pa.RecordBatch.from_arrays([*rows.columns, texts], names=[*rows.schema.names, text])
 
     return run
@@ -134,20 +140,23 @@ def scan_encode(texts: DataFrame, model: str, chunk_chars: int = CHUNK_CHARS) ->
 
 
 def encode_pieces(docs: DataFrame, model: str, text_col: str = "text", ids_col: str = "token_ids", giant_chars: int = GIANT_CHARS,
-                  chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+                  chunk_chars: int = CHUNK_CHARS, decoded_col: str | None = None) -> DataFrame:
     """Add the SentencePiece ids of every text as the last column, ``ids_col``; an input column of that name is replaced.
 
+    With ``decoded_col``, the text that the ids stand for follows, as ``decode_pieces`` adds it, but in the same step.
+
     ``model`` is a SentencePiece BPE model that keeps white space, at the same path on every machine. Null and
     empty texts have no ids. Texts of more than ``giant_chars`` characters are encoded in chunks.
     """
-    docs = docs.drop(ids_col)
+    docs = docs.drop(ids_col, *([decoded_col] if decoded_col else []))
     giant = F.coalesce(F.char_length(text_col) > giant_chars, F.lit(False))
     key = free_name(docs, "text_key")
-    schema = docs.withColumn(ids_col, F.array().cast("array<int>")).schema
-    whole = docs.filter(~giant).mapInArrow(_encode(model, text_col, ids_col), schema)
+    results = {ids_col: F.array().cast("array<int>"), **({decoded_col: F.lit("")} if decoded_col else {})}
+    whole = docs.filter(~giant).mapInArrow(_encode(model, text_col, ids_col, decoded_col), docs.withColumns(results).schema)
     giants = stored(docs.filter(giant).withColumn(key, F.xxhash64(text_col)), "giant_texts")
     found = scan_encode(giants.select(F.col(key).alias("key"), F.col(text_col).alias("text")).dropDuplicates(["key"]), model, chunk_chars)
-    return whole.unionByName(giants.join(found.select(F.col("key").alias(key), F.col("ids").alias(ids_col)), key).drop(key))
+    scanned = giants.join(found.select(F.col("key").alias(key), F.col("ids").alias(ids_col)), key).drop(key)
+    return whole.unionByName(decode_pieces(scanned, model, ids_col, decoded_col) if decoded_col else scanned)
 
 
 def decode_pieces(encoded: DataFrame, model: str, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
@@ -161,5 +170,5 @@ def encoded_documents(spark: SparkSession, root: str, model: str | None = None)
     model = model or default_model()
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     restored = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return decode_pieces(encode_pieces(docs, model), model).select(
+    return encode_pieces(docs, model, decoded_col="decoded").select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", restored.alias("restored"))

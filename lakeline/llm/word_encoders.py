@@ -7,6 +7,7 @@ text across the borders of a word, so each distinct word is encoded once per pro
 from __future__ import annotations
 
 import unicodedata
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +17,12 @@ from tokenizers import Tokenizer
 
 from lakeline.llm import words as W
 
+# Bytes of text encoded at a time: the arrays made on the way take about 50 times as much memory.
+SLICE_BYTES = 1 << 20
+
 
 class WordMemory:
-    """Token ids of the words seen so far; it starts anew when it holds ``most_words``."""
+    """Token ids of the words seen so far, in sorted arrays; it starts anew when it holds ``most_words``."""
 
     most_words = 500_000
 
@@ -27,9 +31,11 @@ class WordMemory:
         self._forget()
 
     def _forget(self) -> None:
-        self._known: dict[int, int] = {}
-        self._ids = np.zeros(1 << 16, self._type)
-        self._ends = np.zeros(1 << 16, np.int64)
+        self._hashes = np.zeros(0, np.uint64)
+        self._slots = np.zeros(0, np.int32)
+        # The word of slot k has the ids from _ends[k] up to _ends[k + 1].
+        self._ends = np.zeros(1, np.int64)
+        self._ids = np.zeros(0, self._type)
 
     def encode_words(self, texts: list[str]) -> list[list[int]]:
         """Token ids of words not seen before."""
@@ -37,29 +43,23 @@ class WordMemory:
 
     def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
         found = self.encode_words(texts)
-        counts = np.array([len(x) for x in found])
-        have = len(self._known)
-        begin = int(self._ends[have - 1]) if have else 0
-        while len(self._ends) < have + len(found):
-            self._ends = np.concatenate([self._ends, np.zeros_like(self._ends)])
-        while len(self._ids) < begin + counts.sum():
-            self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
-        self._ends[have:have + len(found)] = begin + np.cumsum(counts)
-        self._ids[begin:begin + counts.sum()] = [i for x in found for i in x]
-        self._known.update(zip(hashes.tolist(), range(have, have + len(found)), strict=True))
+        places = np.searchsorted(self._hashes, hashes)
+        self._slots = np.insert(self._slots, places, np.arange(len(self._hashes), len(self._hashes) + len(found)))
+        self._hashes = np.insert(self._hashes, places, hashes)
+        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum([len(x) for x in found])])
+        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(found), self._type)])
 
     def lookup(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the words at these bytes in a row, and how many each text has; texts begin at ``offsets``."""
         hashes, examples, which = np.unique(W.word_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        if len(self._known) > self.most_words:
+        if len(self._hashes) > self.most_words:
             self._forget()
-        new = np.array([h not in self._known for h in hashes.tolist()], bool)
+        new = ~np.isin(hashes, self._hashes, assume_unique=True)
         if new.any():
             raw = data.tobytes()
             self._learn(hashes[new], [raw[a:b].decode() for a, b in zip(starts[examples[new]], ends[examples[new]], strict=True)])
-        slot = np.fromiter(map(self._known.__getitem__, hashes.tolist()), np.int64, len(hashes))
-        highs = self._ends[slot][which]
-        lows = np.where(slot > 0, self._ends[slot - 1], 0)[which]
+        slot = self._slots[np.searchsorted(self._hashes, hashes)][which]
+        lows, highs = self._ends[slot], self._ends[slot + 1]
         places, _ = W.expand(lows, highs)
         total = np.concatenate([[0], np.cumsum(highs - lows)])
         return self._ids[places], np.diff(total[np.searchsorted(starts, offsets)])
