@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeline.llm import words as W
-from lakeline.llm.tables import partitions, stored
-from lakeline.llm.word_encoders import LowerCaseEncoder
+from lakeline.llm.tables import partitions, small_batches, stored
+from lakeline.llm.word_encoders import SLICE_BYTES, LowerCaseEncoder
 from lakeline.session import new_job_dir
 from lakeline.sources.tables import read_table
 
@@ -37,6 +37,8 @@ _HEADER = struct.Struct("<8s5q")
 _SEQUENCE = struct.Struct("<4q")
 # Every so many set bits, the position of one is stored.
 _SAMPLE = 256
+# A file ends after so many segments, of about a megabyte of text each, so that it can be read in one piece.
+_FILE_SEGMENTS = 32
 
 
 class EliasFano:
@@ -119,7 +121,7 @@ class Segment:
         return self.ids[self.ends[i - 1] if i else 0:self.ends[i]]
 
 
-def read_segments(content: bytes) -> Iterator[Segment]:
+def read_segments(content: bytes | memoryview) -> Iterator[Segment]:
     """The segments of one file."""
     view, at = memoryview(content), 0
     while at < len(content):
@@ -133,11 +135,12 @@ _ENCODERS: dict[str, LowerCaseEncoder] = {}
 
 def _segments(tokenizer: str, end_id: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already use all cores
         if tokenizer not in _ENCODERS:
             _ENCODERS[tokenizer] = LowerCaseEncoder(tokenizer)
         encoder = _ENCODERS[tokenizer]
         for batch in batches:
-            for rows in W.slices(batch, "text"):
+            for rows in W.slices(batch, "text", SLICE_BYTES):
                 ids, counts = encoder.encode(rows.column("text"))
                 ids = np.insert(ids, np.cumsum(counts), end_id)
                 names = rows.column("id")
@@ -151,7 +154,7 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch.column("path"), batch.column("content"), strict=True):
             before = 0
-            for segment in read_segments(content.as_py()):
+            for segment in read_segments(memoryview(content.as_buffer())):
                 ends = segment.ends.values()
                 starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
                 ids = segment.ids.astype("<u4")
@@ -170,18 +173,20 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     every machine. Null and empty texts have the end id only. Rows without an id come first; rows that
     repeat an id are all stored, next to each other.
     """
-    (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-     .repartitionByRange(partitions(docs), "id").sortWithinPartitions("id", F.xxhash64("text"))
-     .mapInArrow(_segments(tokenizer, end_id), "segment binary")
-     .select(F.col("segment").cast("string").alias("value")).write.option("lineSep", _END_MARK).text(path))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    ordered = rows.repartitionByRange(partitions(docs), "id").sortWithinPartitions("id", F.xxhash64("text"))
+    segments = ordered.mapInArrow(_segments(tokenizer, end_id), "segment binary").select(F.col("segment").cast("string").alias("value"))
+    with small_batches(docs.sparkSession):
+        segments.write.option("lineSep", _END_MARK).option("maxRecordsPerFile", _FILE_SEGMENTS).text(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Per stored document: ``id``, ``start`` (ids of all documents before it), ``n_tokens`` and ``ids_crc32``."""
     rows = stored(spark.read.format("binaryFile").load(path).select("path", "content")
                   .mapInArrow(_documents, "file string, id long, start long, n_tokens long, ids_crc32 long"), "token_bounds")
-    number = F.regexp_extract("file", r"part-(\d+)", 1).cast("long")
-    before = Window.orderBy(number).rowsBetween(Window.unboundedPreceding, -1)
+    # Spark names files by task, then by file of the task.
+    number = [F.regexp_extract("file", pattern, 1).cast("long") for pattern in (r"part-(\d+)", r"-c(\d+)")]
+    before = Window.orderBy(*number).rowsBetween(Window.unboundedPreceding, -1)
     files = (rows.groupBy("file").agg(F.sum("n_tokens").alias("size"))
              .select("file", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before")))
     return rows.join(files, "file").select("id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
