@@ -2,13 +2,16 @@
 typed tables that grow by appends.
 
 Each publish of a table writes a new folder under the namespace's, then points the
-table at it. Earlier folders are kept, so whoever still reads the previous rows can
-finish.
+table at it in one step of the catalog: readers find the previous rows or the new ones, and
+never no table. Replaced versions stay for a while, so whoever still reads them can finish;
+after that, the process that wrote them removes them.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
+from collections import deque
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +19,13 @@ from pyspark.sql import types as T
 
 DEFAULT_MART_NAMESPACE = "marts"
 
+# How long a replaced version of a table can still be read.
+KEEP_SECONDS = 3600.0
+
+# What this process wrote: each table's present folder, and replaced folders with the time of their end, oldest first.
+_PRESENT: dict[str, str] = {}
+_REPLACED: deque[tuple[float, str]] = deque()
+
 
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
@@ -61,14 +71,40 @@ def publish_catalog_view(spark: SparkSession, name: str, columns: dict[str, str]
 CATALOG_FORMATS = ("iceberg", "delta")
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this process has written and nobody needs any more."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def remove_replaced(spark: SparkSession, keep_seconds: float = KEEP_SECONDS) -> int:
+    """Remove the table versions that this process wrote and replaced longer ago than that; returns their number."""
+    removed = 0
+    while _REPLACED and _REPLACED[0][0] <= time.monotonic() - keep_seconds:
+        try:
+            _, path = _REPLACED.popleft()
+        except IndexError:  # another thread was faster
+            break
+        remove_own_folder(spark, path)
+        removed += 1
+    return removed
+
+
+def _described(schema: T.StructType) -> list[tuple[str, str, str | None]]:
+    return [(f.name, f.dataType.simpleString(), f.metadata.get("comment")) for f in schema]
+
+
 def publish_table(df: DataFrame, name: str, fmt: str = "parquet", description: str | None = None,
-                  comments: Callable[[str], str] | None = None) -> DataFrame:
+                  comments: Callable[[str], str] | None = None, keep_seconds: float = KEEP_SECONDS) -> DataFrame:
     """Write ``df`` as table ``namespace.table``, replacing it in full; returns the table.
 
     A rerun replaces the rows instead of appending copies. File formats are written to a
-    new folder before the table changes; formats whose catalog supports it (Iceberg,
-    Delta) are replaced atomically with ``createOrReplace``. File tables carry ``description``
-    and, for each column, what ``comments`` says of it.
+    new folder, which the table then points to at once; only if its columns or description changed is
+    the table dropped and created anew. Formats whose catalog supports it (Iceberg, Delta) are replaced
+    with ``createOrReplace``. File tables carry ``description`` and, for each column, what ``comments`` says of it.
+
+    Versions replaced more than ``keep_seconds`` ago are removed, as far as this process wrote them: frames over
+    them can be read for that long. A publish that fails leaves the table as it was, and no files.
     """
     spark = df.sparkSession
     if fmt in CATALOG_FORMATS:
@@ -78,12 +114,26 @@ def publish_table(df: DataFrame, name: str, fmt: str = "parquet", description: s
     namespace = namespace or "default"
     ensure_namespace(spark, namespace)
     path = f"{namespace_location(spark, namespace)}/{table}/{uuid.uuid4().hex}"
-    df.write.format(fmt).save(path)
     quoted = f"{_quote(namespace)}.`{table}`"
-    spark.sql(f"DROP TABLE IF EXISTS {quoted}")
     schema = df.schema if comments is None else T.StructType(
         [T.StructField(f.name, f.dataType, f.nullable, {"comment": comments(f.name)}) for f in df.schema])
-    return spark.catalog.createTable(quoted, path, fmt, schema, description)
+    try:
+        df.write.format(fmt).save(path)
+        present = spark.catalog.getTable(quoted) if spark.catalog.tableExists(quoted) else None
+        if present and present.tableType == "EXTERNAL" and present.description == description and _described(spark.table(quoted).schema) == _described(schema):
+            spark.sql(f"ALTER TABLE {quoted} SET LOCATION {_text(path)}")
+        else:
+            spark.sql(f"DROP TABLE IF EXISTS {quoted}")
+            spark.catalog.createTable(quoted, path, fmt, schema, description)
+    except Exception:
+        remove_own_folder(spark, path)
+        raise
+    location = path.rpartition("/")[0]
+    if location in _PRESENT:
+        _REPLACED.append((time.monotonic(), _PRESENT[location]))
+    _PRESENT[location] = path
+    remove_replaced(spark, keep_seconds)
+    return spark.table(quoted)
 
 
 # Typed example table of the warehouse: DDL run once, idempotently.
