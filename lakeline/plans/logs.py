@@ -33,12 +33,17 @@ def with_log_index(events: DataFrame) -> DataFrame:
     return events.select(*EVENT_COLUMNS, log_index(F.col("ts")).alias("log_index"))
 
 
+# What orders events, and copies of one event, that agree on all times and ids. Events equal in all of it are identical.
+_TEXT_ORDER = ("message", "source_type", "stream")
+_ORIGIN_ORDER = ("pod_name", "container_name", "node_name")
+
+
 def first_copy_order() -> Column:
-    """Order of the copies of one event: earliest received first; copies received
-    at the same time should be identical, and if they are not, the one with a
-    message (then the smallest message, source and stream) wins, so the choice
-    never depends on row order."""
-    return F.struct("received_at", F.col("message").isNull().alias("no_message"), "message", "source_type", "stream")
+    """Order of the copies of one event: earliest received first; copies received at the same time
+    are ordered by their texts, time and origin, NULL last, so the choice never depends on row order."""
+    origin = [f"kubernetes.{c}" for c in ("pod_namespace", *_ORIGIN_ORDER)]
+    ties = [part for k, c in enumerate((*_TEXT_ORDER, "ts", *origin)) for part in (F.col(c).isNull().alias(f"null{k}"), F.col(c).alias(f"value{k}"))]
+    return F.struct("received_at", *ties)
 
 
 def dedup_events(events: DataFrame, copies: Column | None = None) -> DataFrame:
@@ -103,8 +108,8 @@ def search(indexed: DataFrame, index_pattern: str, where: Column | None = None,
         matched = matched.filter(where)
     # ts, event_id and received_at decide; the other columns only make the
     # order total should two rows agree on all three.
-    order = [F.col("ts"), F.col("event_id"), F.col("received_at"), F.col("message").asc_nulls_last(),
-             F.col("source_type").asc_nulls_last(), F.col("stream").asc_nulls_last()]
+    order = [F.col("ts"), F.col("event_id"), F.col("received_at"),
+             *[F.col(c).asc_nulls_last() for c in (*_TEXT_ORDER, *[f"kubernetes.{c}" for c in _ORIGIN_ORDER])]]
     top = matched.orderBy(*order).limit(size)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("hit"),
                       *EVENT_COLUMNS, "log_index")
@@ -291,7 +296,9 @@ def log_json_message_fields(spark: SparkSession, root: str) -> DataFrame:
 _DEDUP_SQL = """
 SELECT event_id, arg_min({'ts': ts, 'received_at': received_at, 'source_type': source_type, 'stream': stream,
                           'message': message, 'kubernetes': kubernetes},
-               (received_at, message IS NULL, message, source_type, stream)) AS e,
+               (received_at, message IS NULL, message, source_type IS NULL, source_type, stream IS NULL, stream, ts IS NULL, ts,
+                kubernetes.pod_namespace IS NULL, kubernetes.pod_namespace, kubernetes.pod_name IS NULL, kubernetes.pod_name,
+                kubernetes.container_name IS NULL, kubernetes.container_name, kubernetes.node_name IS NULL, kubernetes.node_name)) AS e,
        count(*) AS copies
 FROM pod_logs GROUP BY event_id
 """
@@ -311,14 +318,16 @@ FROM pod_logs
 
 LOG_INDEX_COUNTS_SQL = f"SELECT {_INDEX_SQL} AS log_index, count(*) AS docs FROM pod_logs GROUP BY 1"
 
+_SEARCH_ORDER = """ts, event_id, received_at, message NULLS LAST, source_type NULLS LAST, stream NULLS LAST,
+  kubernetes.pod_name NULLS LAST, kubernetes.container_name NULLS LAST, kubernetes.node_name NULLS LAST"""
+
 LOG_SEARCH_SQL = f"""
-SELECT CAST(row_number() OVER (ORDER BY ts, event_id, received_at, message NULLS LAST, source_type NULLS LAST,
-                               stream NULLS LAST) AS INTEGER) AS hit, *
+SELECT CAST(row_number() OVER (ORDER BY {_SEARCH_ORDER}) AS INTEGER) AS hit, *
 FROM (
   SELECT event_id, ts, received_at, source_type, stream, message, kubernetes, {_INDEX_SQL} AS log_index
   FROM pod_logs
   WHERE {_INDEX_SQL} LIKE 'logs-2026.02.%' AND kubernetes.pod_namespace = 'platform'
-  ORDER BY ts, event_id, received_at, message NULLS LAST, source_type NULLS LAST, stream NULLS LAST
+  ORDER BY {_SEARCH_ORDER}
   LIMIT 10000
 )
 """

@@ -205,15 +205,15 @@ def retry_report(attempts: DataFrame) -> DataFrame:
 def failure_streaks(shards: DataFrame) -> DataFrame:
     """Per model: results, the longest and the current run of consecutive failures.
 
-    Results are ordered by the shard's uploaded_at, then run_id, task_id and
-    position. Runs are found per range chunk and combined in order, so a model
+    Results are ordered by the shard's uploaded_at, then run_id, task_id,
+    position and dag_id. Runs are found per range chunk and combined in order, so a model
     with very many results is still processed by many tasks.
     """
     rows = (shards.select(*TASK_KEY, "uploaded_at", F.posexplode("results").alias("position", "r"))
             .filter(F.col("r.unique_id").startswith("model."))
-            .select(F.col("r.unique_id").alias("unique_id"), "uploaded_at", "run_id", "task_id",
+            .select(F.col("r.unique_id").alias("unique_id"), "uploaded_at", *TASK_KEY,
                     F.col("position").cast("int").alias("position"), F.col("r.status").alias("status")))
-    streaks = longest_runs(rows, ["unique_id"], ["uploaded_at", "run_id", "task_id", "position", "status"],
+    streaks = longest_runs(rows, ["unique_id"], ["uploaded_at", "run_id", "task_id", "position", "dag_id"],
                            is_failed_result(F.col("status")))
     return streaks.select("unique_id", F.col("rows").cast("bigint").alias("results"),
                           F.col("longest_run").cast("bigint").alias("longest_failure_streak"),
@@ -451,14 +451,14 @@ FROM runs r LEFT JOIN m ON m.dag_id = r.dag_id AND m.run_id = r.run_id
 MODEL_FAILURE_STREAKS_SQL = f"""
 WITH s AS ({_SHARDS_SQL}),
 f AS (
-  SELECT s.uploaded_at, s.run_id, s.task_id, u.pos - 1 AS position, s.results[u.pos].unique_id AS unique_id,
+  SELECT s.uploaded_at, s.run_id, s.task_id, s.dag_id, u.pos - 1 AS position, s.results[u.pos].unique_id AS unique_id,
          coalesce(s.results[u.pos].status IN ('error', 'fail'), false) AS failed
   FROM s, LATERAL (SELECT unnest(range(1, len(s.results) + 1)) AS pos) u
 ),
 g AS (
   SELECT unique_id, failed,
          sum(CASE WHEN failed THEN 0 ELSE 1 END) OVER (
-             PARTITION BY unique_id ORDER BY uploaded_at, run_id, task_id, position
+             PARTITION BY unique_id ORDER BY uploaded_at, run_id, task_id, position, dag_id
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS grp
   FROM f WHERE starts_with(unique_id, 'model.')
 ),
