@@ -47,8 +47,8 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_
 
 
 def copies_to_take(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_copies: int = MOST_COPIES, seed: int = SEED,
-                   id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """How often the mix takes each document: ``id``, ``source``, ``size``, ``source_size``, ``target``, ``copies``.
+                   id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", key: Column | None = None) -> DataFrame:
+    """How often the mix takes each document: ``id``, ``source``, ``size``, ``source_size``, ``target``, ``copies`` and ``key``, if given.
 
     A size is the number of words; null texts have none. Reruns with the same seed agree. A null source is a
     source of its own. Repeated rows count as separate documents. Ranks within a source are counted in ranges, so a
@@ -56,8 +56,10 @@ def copies_to_take(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_c
     """
     sizes = stored(docs.select(
         F.col(id_col).cast("long").alias("id"), F.col(source_col).cast("string").alias("source"),
-        F.coalesce(F.regexp_count(text_col, F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size")), "document_sizes")
-    ranked = running_count(sizes.withColumn("tie", F.xxhash64(F.lit(seed), "id")), ["source"], ["size", "tie", "id"], F.lit(True), "rank")
+        F.coalesce(F.regexp_count(text_col, F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"),
+        *([] if key is None else [key.alias("key")])), "document_sizes")
+    ranked = running_count(sizes.withColumn("tie", F.xxhash64(F.lit(seed), "id")), ["source"],
+                           ["size", "tie", "id", *([] if key is None else ["key"])], F.lit(True), "rank")
     each = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
 
     def copies(offset: Column) -> Column:
@@ -70,20 +72,28 @@ def copies_to_take(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_c
         "source", F.array_min(F.array(*[F.struct(F.abs(F.col(f"taken{k}") - F.col("target")).alias("off"), o.alias("offset"))
                                         for k, o in enumerate(offsets)]))["offset"].alias("offset"))
     return (join_null_safe(planned, best, ["source"])
-            .select("id", "source", "size", "source_size", "target", copies(F.col("offset")).alias("copies")))
+            .select("id", "source", "size", "source_size", "target", copies(F.col("offset")).alias("copies"), *([] if key is None else ["key"])))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_copies: int = MOST_COPIES, seed: int = SEED,
                 id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it; rows that it leaves out are gone.
 
-    Rows that repeat an id are each emitted as often as the one that is taken most.
+    Ids may repeat or be missing: rows are told apart by a hash of all their values. Equal rows are taken as often as
+    all of them together should be.
     """
-    taken = copies_to_take(docs, weights, most_copies, seed, id_col, text_col, source_col)
-    copy = free_name(docs, "copy")
-    taken = taken.groupBy("id").agg(F.max("copies").alias(copy)).filter(F.col(copy) > 0).select(F.col("id").alias(id_col), copy)
+    copy, key, rows = (free_name(docs, name) for name in ("copy", "row_key", "row_copies"))
+    row_hash = F.xxhash64(*docs.columns)
+    taken = (copies_to_take(docs, weights, most_copies, seed, id_col, text_col, source_col, row_hash)
+             .groupBy("id", "key").agg(F.sum("copies").alias(copy), F.count(F.lit(1)).alias(rows)).filter(F.col(copy) > 0))
+    taken = stored(taken.select(F.col("id").alias(id_col), F.col("key").alias(key), copy, rows), "copies_to_take")
     columns = docs.columns
-    return (join_null_safe(docs, taken, [id_col]).withColumn(copy, F.explode(F.sequence(F.lit(1).cast("long"), copy))).select(columns))
+    found = join_null_safe(docs.withColumn(key, row_hash), taken, [id_col, key])
+    if not taken.filter(F.col(rows) > 1).isEmpty():  # equal rows share their copies
+        nth = F.row_number().over(Window.partitionBy(id_col, key).orderBy(F.lit(0)))
+        share = F.floor(F.col(copy) / F.col(rows)) + F.when(nth <= F.col(copy) % F.col(rows), 1).otherwise(0)
+        found = found.withColumn(copy, share).filter(F.col(copy) > 0)
+    return found.withColumn(copy, F.explode(F.sequence(F.lit(1).cast("long"), copy))).select(columns)
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -118,6 +118,18 @@ def test_mix_meets_its_targets(spark, docs, odd):
     assert sorted(r.doc_id or -1 for r in mixed.collect()) == sorted(r.doc_id or -1 for r in source_mix.mix_sources(odd).collect())
 
 
+@pytest.mark.parametrize("id_of", [lambda k: k if k % 2 else None, lambda k: k % 7, lambda k: k])
+def test_mixed_rows_meet_the_targets_whatever_their_ids(spark, id_of):
+    rows = [(id_of(k), " ".join(f"w{k % 400}" for _ in range(1 + k * 7 % 90)), "en", f"s{k % 4}" if k % 3 else "s0", 1) for k in range(1500)]
+    rows += [rows[5]] * 40  # equal rows
+    docs = frame(spark, rows)
+    targets = {r.source: r.target for r in source_mix.copies_to_take(docs).select("source", "target").distinct().collect()}
+    words = collections.Counter()
+    for r in source_mix.mix_sources(docs).collect():
+        words[r.source] += len(words_of(r.text))
+    assert all(abs(words[s] - t) <= 0.02 * t for s, t in targets.items())
+
+
 def test_source_targets_stop_at_three_times_the_size(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), (None, 990)], "source string, size long")
     got = {r.source: r.target for r in source_mix.source_targets(sizes).collect()}
