@@ -13,7 +13,7 @@ The jobs here treat the whole history of attempts as one table:
 
 from __future__ import annotations
 
-import warnings
+import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +25,14 @@ from lakeline.sources.runs import (MERGED_SCHEMA, SHARD_COLUMNS, read_partitione
                                    write_partitioned_json, write_shards)
 from lakeline.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 TASK_KEY = ["dag_id", "run_id", "task_id"]
 RUN_KEY = ["dag_id", "run_id"]
 
+# How many runs an error message names.
+NAMED_RUNS = 20
+
 
 def latest_shards(attempts: DataFrame) -> DataFrame:
     """One shard per (dag, run, task) that has a document: the highest attempt with one.
@@ -130,10 +135,10 @@ def finalize_runs(attempts: DataFrame, store: str) -> DataFrame:
     stored = shards.groupBy(*RUN_KEY).agg(F.count(F.lit(1)).alias("shard_count"))
     report = (outcome.join(stored, RUN_KEY, "left")
               .join(published.select(*RUN_KEY, "result_count", "elapsed_time"), RUN_KEY, "left"))
-    unpublishable = report.filter(F.col("shard_count").isNull()).count()
-    if unpublishable:
-        warnings.warn(f"{unpublishable} run(s) left no run-result shard; nothing was published for them",
-                      RuntimeWarning)
+    lost = report.filter(F.col("shard_count").isNull()).select(*RUN_KEY).orderBy(*RUN_KEY).limit(NAMED_RUNS + 1).collect()
+    if lost:
+        logger.error("Without any run-result shard, nothing was published for: %s%s", ", ".join(f"{r.dag_id}/{r.run_id}" for r in lost[:NAMED_RUNS]),
+                     " and more" if len(lost) > NAMED_RUNS else "")
     return report.select(
         *RUN_KEY,
         (F.col("failed_tasks") == 0).alias("published"),

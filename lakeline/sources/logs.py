@@ -29,13 +29,14 @@ INDEXED_SCHEMA = T.StructType(LOG_EVENT_SCHEMA.fields + [T.StructField("log_inde
 
 
 def read_landed_events(spark: SparkSession, path: str, file_glob: str | None = None,
-                       fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+                       fmt: str = "parquet", max_files_per_trigger: int | None = None,
+                       schema: T.StructType = LOG_EVENT_SCHEMA) -> DataFrame:
     """Landed event files under ``path`` as a stream with the declared schema.
 
     ``file_glob`` restricts the files that count as landed (for example one
     table's file in a folder of several tables).
     """
-    reader = spark.readStream.schema(LOG_EVENT_SCHEMA).format(fmt)
+    reader = spark.readStream.schema(schema).format(fmt)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:

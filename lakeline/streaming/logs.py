@@ -17,10 +17,9 @@ hourly levels and pod sessions are read from the merged events.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeline.functions.logs import JSON_TIMESTAMP_FORMAT, log_index
@@ -31,16 +30,16 @@ from lakeline.sources.logs import EVENT_COLUMNS, INDEXED_SCHEMA, LOG_EVENT_SCHEM
 from lakeline.sources.tables import landed_files, path_exists
 from lakeline.streaming.sinks import changelog_writer, current_state, run_to_end, start
 
-def fan_in(spark: SparkSession, source_paths: list[str], file_glob: str | None = None,
-           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Merge the event streams of many agents into one, keeping every row and origin field.
 
-    Each source is read with the declared schema, so a source whose files lack
-    an optional column contributes NULL in it.
+def fan_in(spark: SparkSession, landing: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Merge the event files of all agents into one stream, keeping every row and origin field.
+
+    ``landing`` holds a folder ``agent=<name>`` per agent; the name becomes the last column. It is read as a
+    single source, however many agents there are and whenever a new one appears. Files that lack an optional column
+    contribute NULL in it.
     """
-    streams = [read_landed_events(spark, p, file_glob, max_files_per_trigger=max_files_per_trigger)
-               for p in source_paths]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
+    return read_landed_events(spark, landing, file_glob, max_files_per_trigger=max_files_per_trigger,
+                              schema=T.StructType([*LOG_EVENT_SCHEMA.fields, T.StructField("agent", T.StringType())]))
 
 
 def index_sink(events: DataFrame, store: str, checkpoint: str, **trigger) -> StreamingQuery:

@@ -102,3 +102,13 @@ def test_kth_smallest_matches_sorting(spark):
 def test_model_freshness_matches_sql(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
     assert_matches_sql(runs.model_freshness(spark, root), root, runs.MODEL_FRESHNESS_SQL)
+
+
+def test_a_run_without_shards_is_an_error(spark, scratch_dir, caplog):
+    when = dt.datetime(2026, 1, 5)
+    ok = [("model.a", "success", 1.0, None)]
+    # Made up for the test: the only task of the second run left no document.
+    rows = [("dag", "good", "t", 1, when, {}, {}, ok), ("dag", "lost", "t", 1, when, {}, {}, None)]
+    report = runs.finalize_runs(spark.createDataFrame(rows, SHARD_SCHEMA), f"{scratch_dir}/store")
+    assert {(r.run_id, r.published, r.shard_count) for r in report.collect()} == {("good", True, 1), ("lost", False, 0)}
+    assert [r.levelname for r in caplog.records if "dag/lost" in r.getMessage()] == ["ERROR"]

@@ -147,3 +147,19 @@ def test_shards_survive_a_crash_within_a_batch(spark, sf0001, scratch_dir, monke
             run_to_end([state.shards_upsert_stream(stream(), f"{work}/shards", f"{work}/_cp")])
     run_to_end([state.shards_upsert_stream(stream(), f"{work}/shards", f"{work}/_cp")])
     assert_same_rows(spark_result(state.upserted_shards(spark, f"{work}/shards")), spark_result(runs.latest_shards(attempts)))
+
+
+def test_many_agents_are_one_source(spark, sf0001, scratch_dir):
+    events = read_table(spark, sf0001, "pod_logs").select(*EVENT_COLUMNS)
+    # Agents are named like hosts with ports; one of them ships events without a stream.
+    named = events.withColumn("agent", F.format_string("node:%d", F.col("event_id") % 40))
+    named.filter("agent != 'node:7'").write.partitionBy("agent").parquet(f"{scratch_dir}/landing")
+    named.filter("agent = 'node:7'").drop("stream").write.mode("append").partitionBy("agent").parquet(f"{scratch_dir}/landing")
+    merged = stream_logs.fan_in(spark, f"{scratch_dir}/landing")
+    query = (merged.writeStream.format("parquet").option("path", f"{scratch_dir}/merged")
+             .option("checkpointLocation", f"{scratch_dir}/checkpoint").trigger(availableNow=True).start())
+    run_to_end([query])
+    assert len(query.lastProgress["sources"]) == 1
+    got = spark.read.schema(merged.schema).parquet(f"{scratch_dir}/merged")
+    expected = named.withColumn("stream", F.when(F.col("agent") != "node:7", F.col("stream"))).select(merged.columns)
+    assert_same_rows(spark_result(got), spark_result(expected))
