@@ -185,88 +185,6 @@ def schema_drift(docs: DataFrame) -> DataFrame:
             .select("relation", "from_harvest", "to_harvest", "column_name", "change", "old_type", "new_type"))
 
 
-def column_history(docs: DataFrame, latest: int | None = None) -> DataFrame:
-    """Versions of every column definition with validity ranges and a current flag.
-
-    A version is a maximal stretch of consecutive documents of a relation in
-    which the column keeps its type and position. Documents are numbered per
-    relation, so harvests that miss the relation do not break a stretch. Each
-    window holds at most one row per harvest of one relation (or one column
-    of one relation), so its size is bounded by the number of harvests.
-    """
-    latest = latest_harvest_id(docs) if latest is None else latest
-    by_relation = Window.partitionBy("relation").orderBy("harvest_id")
-    numbered = (docs.select("relation", "harvest_id")
-                .withColumn("doc_no", F.row_number().over(by_relation))
-                .withColumn("relation_last", F.max("harvest_id").over(Window.partitionBy("relation"))))
-    cols = (docs.select("relation", "harvest_id", F.explode("columns").alias("c"))
-            .select("relation", "harvest_id", F.col("c.name").alias("column_name"),
-                    F.col("c.type").alias("data_type"), F.col("c.position").alias("position"))
-            .join(numbered, ["relation", "harvest_id"], "inner"))
-    by_column = Window.partitionBy("relation", "column_name").orderBy("doc_no")
-    prev = cols.withColumn("_prev", F.lag(F.struct("doc_no", "data_type", "position")).over(by_column))
-    starts = ((F.col("_prev").isNull())
-              | (F.col("_prev.doc_no") != F.col("doc_no") - 1)
-              | ~F.col("_prev.data_type").eqNullSafe(F.col("data_type"))
-              | ~F.col("_prev.position").eqNullSafe(F.col("position")))
-    versioned = prev.withColumn(
-        "_version", F.sum(starts.cast("int")).over(by_column.rowsBetween(Window.unboundedPreceding, 0)))
-    versions = versioned.groupBy("relation", "column_name", "_version").agg(
-        F.first("data_type").alias("data_type"), F.first("position").alias("position"),
-        F.min("harvest_id").alias("valid_from"), F.max("harvest_id").alias("valid_to"),
-        F.first("relation_last").alias("relation_last"))
-    return versions.select(
-        "relation", "column_name", "data_type", "position", "valid_from", "valid_to",
-        ((F.col("valid_to") == F.col("relation_last")) & (F.col("relation_last") == F.lit(latest)))
-        .alias("is_current"))
-
-
-HISTORY_SCHEMA = ("relation string, column_name string, data_type string, position int, "
-                  "valid_from bigint, valid_to bigint, is_current boolean")
-RELATION_DOCS_SCHEMA = "relation string, last_harvest bigint"
-
-
-def merge_history_step(history: DataFrame, relation_docs: DataFrame, harvest: DataFrame,
-                       harvest_id: int) -> tuple[DataFrame, DataFrame]:
-    """Merge one harvest into a stored column history (the incremental form of
-    :func:`column_history`).
-
-    ``relation_docs`` records each relation's last merged document. For every
-    relation in the harvest, a column whose open version (ending at that last
-    document) has the same type and position is extended; otherwise the old
-    version stays closed and a new version starts. Harvests at or before the
-    last merged one change nothing. Returns the new history and relation_docs.
-    """
-    done = relation_docs.agg(F.max("last_harvest")).first()[0]
-    if done is not None and harvest_id <= done:
-        return history, relation_docs
-    docs = harvest_documents(harvest).filter(F.col("harvest_id") == F.lit(harvest_id))
-    cols = (docs.select("relation", F.explode("columns").alias("c"))
-            .select("relation", F.col("c.name").alias("column_name"), F.col("c.type").alias("new_type"),
-                    F.col("c.position").alias("new_position")))
-    present = docs.select("relation").distinct()
-    open_versions = (history.join(relation_docs, "relation", "inner")
-                     .filter(F.col("valid_to") == F.col("last_harvest"))
-                     .join(present, "relation", "left_semi"))
-    same = (open_versions.join(cols, ["relation", "column_name"], "inner")
-            .filter(F.col("data_type").eqNullSafe(F.col("new_type"))
-                    & F.col("position").eqNullSafe(F.col("new_position")))
-            .select("relation", "column_name", "valid_from", F.lit(True).alias("_extend")))
-    extended = (history.join(same, ["relation", "column_name", "valid_from"], "left")
-                .withColumn("valid_to", F.when(F.col("_extend"), F.lit(harvest_id).cast("bigint"))
-                            .otherwise(F.col("valid_to")))
-                .drop("_extend"))
-    started = (cols.join(same.select("relation", "column_name"), ["relation", "column_name"], "left_anti")
-               .select("relation", "column_name", F.col("new_type").alias("data_type"),
-                       F.col("new_position").alias("position"), F.lit(harvest_id).cast("bigint").alias("valid_from"),
-                       F.lit(harvest_id).cast("bigint").alias("valid_to")))
-    merged = (extended.drop("is_current").unionByName(started)
-              .withColumn("is_current", F.col("valid_to") == F.lit(harvest_id)))
-    new_docs = (relation_docs.join(present, "relation", "left_anti")
-                .unionByName(present.select("relation", F.lit(harvest_id).cast("bigint").alias("last_harvest"))))
-    return merged.select(*[f.split()[0] for f in HISTORY_SCHEMA.split(", ")]), new_docs
-
-
 def row_count_trend(docs: DataFrame, drop_ratio: float = 0.5) -> DataFrame:
     """Row-count changes of tables between consecutive harvests of each relation.
 
@@ -364,11 +282,6 @@ def catalog_schema_drift(spark: SparkSession, root: str) -> DataFrame:
     return schema_drift(_docs(spark, root))
 
 
-def catalog_column_history(spark: SparkSession, root: str, namespace: str = "catalog") -> DataFrame:
-    """Versioned history of every column definition, written as ``<namespace>.column_history``."""
-    return publish_table(column_history(_docs(spark, root)), f"{namespace}.column_history")
-
-
 def catalog_doc_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Documentation coverage per warehouse schema."""
     docs = _docs(spark, root)
@@ -490,33 +403,6 @@ SELECT relation, from_harvest, to_harvest, column_name,
 FROM b WHERE old_type IS NULL OR new_type IS NULL OR old_type <> new_type
 """
 
-CATALOG_COLUMN_HISTORY_SQL = f"""
-WITH d AS ({_DOCS_SQL}),
-n AS (SELECT relation, harvest_id, row_number() OVER (PARTITION BY relation ORDER BY harvest_id) AS doc_no,
-             max(harvest_id) OVER (PARTITION BY relation) AS rel_last FROM d),
-c AS (
-  SELECT x.relation, x.harvest_id, n.doc_no, n.rel_last, x.c.name AS column_name, x.c.type AS data_type,
-         x.c.position AS position
-  FROM (SELECT relation, harvest_id, unnest(columns) AS c FROM d) x
-  JOIN n ON n.relation = x.relation AND n.harvest_id = x.harvest_id
-),
-p AS (
-  SELECT *, lag(doc_no) OVER w AS pdoc, lag(data_type) OVER w AS ptype, lag(position) OVER w AS ppos
-  FROM c WINDOW w AS (PARTITION BY relation, column_name ORDER BY doc_no)
-),
-s AS (
-  SELECT *, sum(CASE WHEN pdoc IS NULL OR pdoc <> doc_no - 1 OR ptype IS DISTINCT FROM data_type
-                          OR ppos IS DISTINCT FROM position THEN 1 ELSE 0 END)
-            OVER (PARTITION BY relation, column_name ORDER BY doc_no ROWS UNBOUNDED PRECEDING) AS v
-  FROM p
-)
-SELECT relation, column_name, any_value(data_type) AS data_type, any_value(position) AS position,
-       min(harvest_id) AS valid_from, max(harvest_id) AS valid_to,
-       max(harvest_id) = any_value(rel_last) AND any_value(rel_last) = (SELECT max(harvest_id) FROM d)
-           AS is_current
-FROM s GROUP BY relation, column_name, v
-"""
-
 CATALOG_MANIFEST_RECONCILE_SQL = f"""
 WITH d AS ({_DOCS_SQL}),
 l AS (SELECT relation, kind FROM d WHERE harvest_id = (SELECT max(harvest_id) FROM d)),

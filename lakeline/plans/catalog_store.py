@@ -22,7 +22,7 @@ CATALOG_SCHEMA = f"{_COLUMNS}, first_seen bigint, last_seen bigint, deleted bool
 _VERSION_SCHEMA = f"{CATALOG_SCHEMA}, changes array<struct<harvest_id:bigint,change:string>>"
 
 
-def _versions(spark: SparkSession, store: str) -> list[str]:
+def finished_versions(spark: SparkSession, store: str) -> list[str]:
     """Folders of the finished versions, oldest first."""
     marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{store}/*/_SUCCESS")
     found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
@@ -31,20 +31,20 @@ def _versions(spark: SparkSession, store: str) -> list[str]:
 
 def last_applied(spark: SparkSession, store: str) -> int | None:
     """The newest harvest that the store holds, None for an empty store."""
-    versions = _versions(spark, store)
+    versions = finished_versions(spark, store)
     return int(versions[-1].rsplit("/", 1)[1].split("-")[0]) if versions else None
 
 
 def stored_catalog(spark: SparkSession, store: str) -> DataFrame:
     """The relations after the last applied harvest."""
-    versions = _versions(spark, store)
+    versions = finished_versions(spark, store)
     rows = spark.read.schema(_VERSION_SCHEMA).parquet(versions[-1]) if versions else spark.createDataFrame([], _VERSION_SCHEMA)
     return rows.drop("changes")
 
 
 def catalog_changes(spark: SparkSession, store: str) -> DataFrame:
     """The log: one row (harvest_id, relation, change) per harvest and relation that it changed."""
-    versions = _versions(spark, store)
+    versions = finished_versions(spark, store)
     rows = spark.read.schema(_VERSION_SCHEMA).parquet(*versions) if versions else spark.createDataFrame([], _VERSION_SCHEMA)
     return rows.select("relation", F.explode("changes").alias("c")).select("c.harvest_id", "relation", "c.change")
 

@@ -12,7 +12,8 @@ the other:
 
 Documents per index are counted in streaming state and written as a changelog.
 Resent events are merged without state: each micro-batch leaves its first copies, and
-hourly levels and pod sessions are read from the merged events.
+pod sessions are read from the merged events. Hourly levels are kept as signed corrections: a copy that
+replaces an earlier one takes the old event out of its hour and adds the new one to its own.
 """
 
 from __future__ import annotations
@@ -28,7 +29,14 @@ from lakeline.plans.logs import dedup_events, encode_json_lines, level_counts_ho
 from lakeline.session import new_job_dir
 from lakeline.sources.logs import EVENT_COLUMNS, INDEXED_SCHEMA, LOG_EVENT_SCHEMA, read_landed_events
 from lakeline.sources.tables import landed_files, path_exists
-from lakeline.streaming.sinks import changelog_writer, current_state, run_to_end, start
+from lakeline.streaming.sinks import BATCH_COLUMN, changelog_writer, current_state, run_to_end, start
+
+# Events whose ids agree above their lowest bits share a folder; folders repeat after this many.
+ID_BLOCK_BITS = 24
+ID_BLOCKS = 1024
+
+_COPIES_SCHEMA = T.StructType([*LOG_EVENT_SCHEMA.fields, T.StructField("copies", T.LongType()),
+                               T.StructField(BATCH_COLUMN, T.LongType()), T.StructField("id_block", T.IntegerType())])
 
 
 def fan_in(spark: SparkSession, landing: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -127,6 +135,47 @@ def unique_events(spark: SparkSession, workdir: str) -> DataFrame:
     return dedup_events(spark.read.parquet(path), F.col("copies"))
 
 
+def correct_level_counts(batch: DataFrame, batch_id: int, path: str, block_bits: int = ID_BLOCK_BITS) -> None:
+    """Write what one batch changes in the hourly level counts to ``<path>/corrections``.
+
+    The batch's first copies go to ``<path>/copies``, in folders by range of event ids. Only the folders of the
+    batch's own ids are searched for earlier copies. Every event whose first copy is new or has changed adds one to its
+    hour and level, and takes one from where it was counted before. A replayed batch replaces its own rows.
+    """
+    spark = batch.sparkSession
+    copies, part = f"{path}/copies", F.col(BATCH_COLUMN)
+    block = F.pmod(F.shiftright("event_id", block_bits), F.lit(ID_BLOCKS)).cast("int")
+    (dedup_events(batch).withColumns({BATCH_COLUMN: F.lit(batch_id).cast("bigint"), "id_block": block})
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN, "id_block").parquet(copies))
+    if not path_exists(spark, copies):  # nothing but empty batches so far
+        return
+    stored = spark.read.schema(_COPIES_SCHEMA).parquet(copies)
+    new = stored.filter(part == batch_id)
+    blocks = [row.id_block for row in new.select("id_block").distinct().collect()]
+    earlier = stored.filter((part < batch_id) & F.col("id_block").isin(blocks)).join(new.select("event_id"), "event_id", "left_semi")
+    before = dedup_events(earlier, F.col("copies"))
+    after = dedup_events(earlier.unionByName(new), F.col("copies"))
+    counts = level_counts_hourly(after).unionByName(level_counts_hourly(before).withColumn("events", -F.col("events")))
+    (counts.groupBy("window_start", "level").agg(F.sum("events").alias("events")).filter("events != 0")
+     .write.mode("overwrite").parquet(f"{path}/corrections/{BATCH_COLUMN}={batch_id}"))
+
+
+def level_counts_stream(spark: SparkSession, landing: str, workdir: str, file_glob: str | None = None,
+                        max_files_per_trigger: int | None = None, block_bits: int = ID_BLOCK_BITS, **trigger) -> StreamingQuery:
+    """Keep events per hour and level, without resends, in ``<workdir>/levels``; copies may arrive however far apart."""
+    events = read_landed_events(spark, landing, file_glob, max_files_per_trigger=max_files_per_trigger)
+    writer = (events.writeStream.option("checkpointLocation", f"{workdir}/_checkpoints/levels")
+              .foreachBatch(lambda batch, batch_id: correct_level_counts(batch, batch_id, f"{workdir}/levels", block_bits)))
+    return start(writer, **trigger)
+
+
+def current_level_counts(spark: SparkSession, workdir: str) -> DataFrame:
+    """Events per hour and level: the sum of all corrections of :func:`level_counts_stream`."""
+    path, schema = f"{workdir}/levels/corrections", "window_start timestamp_ntz, level string, events bigint"
+    rows = spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+    return rows.groupBy("window_start", "level").agg(F.sum("events").alias("events")).filter("events != 0")
+
+
 # Jobs over the stored tables: the table's files are the landed files --------------------
 
 def _workdir(spark: SparkSession, job: str) -> str:
@@ -179,11 +228,11 @@ def log_dedup_stream(spark: SparkSession, root: str, workdir: str | None = None)
 
 
 def log_level_counts_hourly(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
-    """Events per hour of event time and level, over the resend-free events that a stream maintains."""
+    """Events per hour of event time and level, without resends, as a stream maintains them."""
     workdir = workdir or _workdir(spark, "log_levels")
     landing, glob = landed_files(spark, root, "pod_logs")
-    run_to_end([dedup_stream(spark, landing, workdir, glob)])
-    return level_counts_hourly(unique_events(spark, workdir))
+    run_to_end([level_counts_stream(spark, landing, workdir, glob)])
+    return current_level_counts(spark, workdir)
 
 
 def log_pod_sessions_stream(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:

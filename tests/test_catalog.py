@@ -17,7 +17,6 @@ from tests.compare import assert_matches_sql, assert_same_rows, spark_result
     ("catalog_ingestion_refresh", catalog.CATALOG_INGESTION_REFRESH_SQL),
     ("catalog_doc_coverage", catalog.CATALOG_DOC_COVERAGE_SQL),
     ("catalog_schema_drift", catalog.CATALOG_SCHEMA_DRIFT_SQL),
-    ("catalog_column_history", catalog.CATALOG_COLUMN_HISTORY_SQL),
     ("catalog_manifest_reconcile", catalog.CATALOG_MANIFEST_RECONCILE_SQL),
 ])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -38,20 +37,6 @@ def test_incremental_sync_equals_batch(spark, sf0001):
     assert_same_rows(spark_result(again), spark_result(batch))
 
 
-def test_incremental_history_equals_batch(spark, sf0001):
-    docs = catalog.harvest_documents(read_table(spark, sf0001, "catalog_harvest"))
-    ids = sorted(r[0] for r in docs.select("harvest_id").distinct().collect())[:15]
-    history = spark.createDataFrame([], catalog.HISTORY_SCHEMA)
-    relation_docs = spark.createDataFrame([], catalog.RELATION_DOCS_SCHEMA)
-    for hid in ids:
-        history, relation_docs = catalog.merge_history_step(history, relation_docs, docs, hid)
-        history, relation_docs = history.checkpoint(), relation_docs.checkpoint()
-    again, _ = catalog.merge_history_step(history, relation_docs, docs, ids[-1])
-    batch = catalog.column_history(docs.filter(F.col("harvest_id").isin(ids)), latest=ids[-1])
-    assert_same_rows(spark_result(history), spark_result(batch))
-    assert_same_rows(spark_result(again), spark_result(batch))
-
-
 def test_descriptions_replace_or_fill_stored_ones(spark, sf0001):
     docs = catalog.harvest_documents(read_table(spark, sf0001, "catalog_harvest"))
     nodes = read_table(spark, sf0001, "manifest_nodes")

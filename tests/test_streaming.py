@@ -4,6 +4,7 @@ neither lose nor repeat rows."""
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -110,12 +111,32 @@ def test_copies_merge_across_batches_however_late(spark, sf001, scratch_dir):
     week = F.floor(F.unix_micros(F.col("received_at").cast("timestamp")) / F.lit(7 * 86400 * 1_000_000))
     for w in sorted(r[0] for r in events.select(week.alias("w")).distinct().collect()):
         events.filter(week == w).coalesce(1).write.mode("append").parquet(landing)
-    run_to_end([stream_logs.dedup_stream(spark, landing, work, max_files_per_trigger=1)])
+    run_to_end([stream_logs.dedup_stream(spark, landing, work, max_files_per_trigger=1),
+                stream_logs.level_counts_stream(spark, landing, work, max_files_per_trigger=1, block_bits=8)])
     got = stream_logs.unique_events(spark, work)
     want = batch_logs.dedup_events(events)
     assert_same_rows(spark_result(got), spark_result(want))
     assert_same_rows(spark_result(batch_logs.pod_sessions(got)), spark_result(batch_logs.pod_sessions(want)))
-    assert_same_rows(spark_result(batch_logs.level_counts_hourly(got)), spark_result(batch_logs.level_counts_hourly(want)))
+    assert_same_rows(spark_result(stream_logs.current_level_counts(spark, work)), spark_result(batch_logs.level_counts_hourly(want)))
+
+
+def test_late_copies_correct_only_their_own_hours(spark, scratch_dir):
+    at = lambda day, hour: datetime(2026, 2, day, hour, 30)
+    event = lambda i, ts, received, message: (i, ts, received, "k", "stdout", message, ("pod", "c", "ns", "node"))
+    # Made-up events: 1 comes again with an earlier receipt, another hour and level; 2 again with a later receipt.
+    batches = [[event(1, at(1, 5), at(3, 0), "INFO a"), event(2, at(1, 5), at(1, 6), "info b"), event(3, at(1, 7), at(1, 8), "warning")],
+               [event(1, at(1, 9), at(2, 0), "error a"), event(2, at(1, 8), at(9, 0), "debug")],
+               [event(300, at(1, 9), at(1, 9), "error"), event(300, at(1, 9), at(1, 9), "error")], []]
+    seen = []
+    for batch_id in (0, 1, 1, 2, 3):
+        rows = spark.createDataFrame(batches[batch_id], stream_logs.LOG_EVENT_SCHEMA)
+        stream_logs.correct_level_counts(rows, batch_id, f"{scratch_dir}/levels", block_bits=4)
+        seen += [r for r in batches[batch_id] if r not in seen]
+        got = stream_logs.current_level_counts(spark, scratch_dir)
+        want = batch_logs.level_counts_hourly(batch_logs.dedup_events(spark.createDataFrame(seen, stream_logs.LOG_EVENT_SCHEMA)))
+        assert_same_rows(spark_result(got), spark_result(want))
+    changed = spark.read.parquet(f"{scratch_dir}/levels/corrections/batch_id=1").collect()
+    assert {(r.window_start.hour, r.level, r.events) for r in changed} == {(5, "info", -1), (9, "error", 1)}
 
 
 def test_replayed_batches_change_no_state(spark, scratch_dir):
