@@ -3,19 +3,21 @@
 Each rule rejects a document by one measure of its text. Their costs and the shares of
 documents that they reject are estimated on a sample, and the rules are tried in
 order of rejections per cost: once one rejects a document, the later ones are not
-evaluated for it. The order changes the work, never the verdict.
+evaluated for it, nor are the measures that only they need. The order changes the work, never the verdict.
+
+Costs are counted in steps over characters and words, not in seconds, so equal data give an equal order.
 """
 
 from __future__ import annotations
 
-import time
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeline.llm.tables import free_name
-from lakeline.llm.words import SPACE_CHARS, SPACE_PATTERN
+from lakeline.llm.words import SPACE_CHARS, SPACE_PATTERN, WORD_PATTERN
 from lakeline.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
@@ -51,26 +53,37 @@ def repeated_words(words: Column, size: int = REPEAT_WORDS) -> Column:
     return F.coalesce(_let(windows, count), F.lit(0)).cast("long")
 
 
-def measure(text: Column) -> Column:
-    """A struct of the measures that all verdicts start from; zeros for a null text."""
-    text = F.coalesce(text, F.lit(""))
+def _words(text: Column) -> Column:
+    return F.filter(F.split(text, SPACE_PATTERN), lambda w: w != "")
+
+
+def _quick_measures(text: Column, n_words: Column) -> list[Column]:
+    """Measures that take one pass over the characters of a text."""
     chars = lambda without: F.char_length(F.translate(text, without, ""))
+    return [n_words.cast("long").alias("n_words"), chars(SPACE_CHARS).cast("long").alias("word_chars"),
+            (F.char_length(text) - chars(SYMBOLS)).cast("long").alias("n_symbols")]
+
+
+def repeated_lines(text: Column) -> Column:
+    """How many lines with a word equal an earlier line."""
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACE_CHARS)) != "")
-    words = F.filter(F.split(text, SPACE_PATTERN), lambda w: w != "")
-    return _let(words, lambda w: F.struct(
-        F.size(w).cast("long").alias("n_words"), chars(SPACE_CHARS).cast("long").alias("word_chars"),
-        (F.char_length(text) - chars(SYMBOLS)).cast("long").alias("n_symbols"),
-        _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        repeated_words(w).alias("n_repeat_words")))
+    return _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long")
+
+
+def measure(text: Column) -> Column:
+    """A struct of all measures; zeros for a null text."""
+    text = F.coalesce(text, F.lit(""))
+    return _let(_words(text), lambda w: F.struct(*_quick_measures(text, F.size(w)), repeated_lines(text).alias("n_dup_lines"),
+                                                 repeated_words(w).alias("n_repeat_words")))
 
 
-def base_failed(m: Column) -> Column:
+def base_rules(m: Column | Mapping[str, Column]) -> dict[str, Column]:
     """Fewer than ten words, or more than a fifth of the words in repeated passages."""
-    return (m["n_words"] < 10) | (100 * m["n_repeat_words"] > 20 * m["n_words"])
+    return {"few words": m["n_words"] < 10, "repeated passages": 100 * m["n_repeat_words"] > 20 * m["n_words"]}
 
 
-def rules(text: Column, m: Column) -> dict[str, Column]:
-    """The rejecting condition of every rule, by name."""
+def rules(text: Column, m: Column | Mapping[str, Column]) -> dict[str, Column]:
+    """The rejecting condition of every further rule, by name."""
     found = lambda pattern: F.regexp_count(text, F.lit(pattern))
     lines = found(r"(?m)^.*[^\x20\x09-\x0D]")
     return {
@@ -85,21 +98,35 @@ def rules(text: Column, m: Column) -> dict[str, Column]:
     }
 
 
-def rule_order(sample: DataFrame, text: Column, m: Column) -> list[str]:
-    """Rule names by rejections per second on ``sample``, the best first."""
+def rule_steps(text: Column, n_words: Column) -> dict[str, Column]:
+    """The steps that a rule takes for a text: one for each character that a pattern looks at, and for each value compared."""
+    chars = F.char_length(text)
+    one_pattern = {name: chars for name in ("shouting", "capitals", "few real words")}
+    with_lines = {name: 2 * chars for name in ("repeated lines", "bullet lists", "cut-off lines")}
+    sorting = n_words * (REPEAT_WORDS + F.log2(n_words + 1))
+    return {"few words": F.lit(1), "many symbols": F.lit(1), "odd word length": F.lit(2), **one_pattern, **with_lines,
+            "repeated passages": chars + sorting}
 
-    def run(value: Column) -> tuple[int, float]:
-        began = time.perf_counter()
-        hits = sample.agg(F.count(F.when(value, 1))).first()[0]
-        return hits, time.perf_counter() - began
 
-    run(F.lit(True))
-    idle = run(F.lit(True))[1]
-    worth = {}
-    for name, rule in rules(text, m).items():
-        hits, took = run(rule)
-        worth[name] = hits / max(took - idle, 1e-3)
-    return sorted(worth, key=lambda name: -worth[name])
+def rule_order(docs: DataFrame, text_col: str, sample_rows: int = SAMPLE_ROWS) -> list[str]:
+    """All rule names by rejections per step on about ``sample_rows`` random rows, the best first; ties go by name."""
+    rows = docs.count()
+    texts = docs.select(F.coalesce(text_col, F.lit("")).alias("text"))
+    sample = (texts if rows <= sample_rows else texts.sample(sample_rows / rows, seed=5)).withColumn("m", measure(F.col("text")))
+    text, m = F.col("text"), F.col("m")
+    verdicts, steps = {**base_rules(m), **rules(text, m)}, rule_steps(text, m["n_words"])
+    found = sample.agg(*[F.struct(F.count_if(verdicts[name]), F.sum(steps[name])).alias(name) for name in verdicts]).first()
+    worth = {name: hits / taken if taken else math.inf for name, (hits, taken) in found.asDict().items()}
+    return sorted(worth, key=lambda name: (-worth[name], name))
+
+
+def passes(verdicts: Mapping[str, Column], order: list[str]) -> Column:
+    """Whether no rule rejects; once one does, the later ones of ``order`` are not evaluated."""
+    first, *others = [verdicts[name] for name in order if name in verdicts]
+    kept = F.when(first, False)
+    for rejects in others:
+        kept = kept.when(rejects, False)
+    return kept.otherwise(True)
 
 
 def judge_quality(docs: DataFrame, text_col: str = "text", sample_rows: int = SAMPLE_ROWS) -> DataFrame:
@@ -110,27 +137,29 @@ def judge_quality(docs: DataFrame, text_col: str = "text", sample_rows: int = SA
     measures and are not kept. Every row is judged on its own, so repeated rows get equal verdicts.
     """
     name = free_name(docs, "quality")
-    measured = docs.withColumn(name, measure(F.col(text_col)))
     text, m = F.col(text_col), F.col(name)
-    rows = docs.count()
-    sample = measured.select(text_col, name) if rows <= sample_rows else (
-        docs.sample(sample_rows / rows, seed=5).select(text_col).withColumn(name, measure(F.col(text_col))))
-    sample = sample.filter(~base_failed(m)).persist()
-    order = rule_order(sample, text, m)
-    sample.unpersist()
-    verdicts = rules(text, m)
-    kept = F.when(base_failed(m), False)
-    for rule in order:
-        kept = kept.when(verdicts[rule], False)
-    return measured.withColumn(name, F.struct(*[m[c].alias(c) for c in _MEASURES], base_failed(m).alias("base_failed"),
-                                              kept.otherwise(True).alias("kept")))
-
-
-def keep_good_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that no rule rejects."""
-    judged = judge_quality(docs, text_col)
-    name = judged.columns[-1]
-    return judged.filter(F.col(name)["kept"]).drop(name)
+    base = base_rules(m)
+    failed = base["few words"] | base["repeated passages"]
+    kept = F.when(failed, False).otherwise(passes(rules(text, m), rule_order(docs, text_col, sample_rows)))
+    return docs.withColumn(name, measure(text)).withColumn(
+        name, F.struct(*[m[c].alias(c) for c in _MEASURES], failed.alias("base_failed"), kept.alias("kept")))
+
+
+def keep_good_documents(docs: DataFrame, text_col: str = "text", sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """The rows of ``docs`` that no rule rejects: those that ``judge_quality`` keeps.
+
+    Only the measures that take a single pass are computed for every text. The others belong to
+    their rules, and texts that an earlier rule rejects skip them.
+    """
+    text = F.coalesce(text_col, F.lit(""))
+    order = rule_order(docs, text_col, sample_rows)
+
+    def good(quick: Column) -> Column:
+        m = {**{name: quick[name] for name in ("n_words", "word_chars", "n_symbols")},
+             "n_dup_lines": repeated_lines(text), "n_repeat_words": _let(_words(text), lambda w: repeated_words(w))}
+        return passes({**base_rules(m), **rules(text, m)}, order)
+
+    return docs.filter(_let(F.struct(*_quick_measures(text, F.regexp_count(text, F.lit(WORD_PATTERN)))), good))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -91,6 +91,11 @@ def test_quality_measures_and_verdicts(docs, odd):
         assert got[doc_id].base_failed == (len(words) < 10 or 100 * len(covered) > 20 * len(words))
     assert all(got[k].kept for k in range(25))
     assert quality_rules.keep_good_documents(odd).columns == odd.columns
+    for table in (docs, odd):  # rules may be tried in any order, and measures left out
+        verdicts = quality_rules.judge_quality(table)
+        kept = sorted(r.text for r in verdicts.filter(f"{verdicts.columns[-1]}.kept").collect())
+        assert sorted(r.text for r in quality_rules.keep_good_documents(table).collect()) == kept
+    assert quality_rules.rule_order(docs, "text") == quality_rules.rule_order(docs.repartition(3), "text")
 
 
 @pytest.mark.parametrize("text,kept", [
