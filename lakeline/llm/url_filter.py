@@ -12,6 +12,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeline.llm.tables import free_name
 from lakeline.sources.tables import read_table
 
 # Host, path and verdict. A rule fits its host and all subdomains, for paths that start with its own.
@@ -106,20 +107,22 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = URL_R
     """Add ``host``, ``path``, ``rule`` (the explicit rule that decides, or null) and ``verdict`` to ``pages``.
 
     A URL that neither an explicit nor a mined rule fits is allowed, as is a null one. Input columns named
-    like the results are replaced. Repeated rows get equal verdicts.
+    like the results are replaced, all others stay. Repeated rows get equal verdicts.
     """
-    pages = pages.drop("host", "path", "rule", "verdict", "tokens", "found", "learned")
-    url = F.col(url_col)
-    found = (pages.withColumns({"host": url_host(url), "path": url_path(url)})
-             .withColumn("found", explicit_rule(F.col("host"), F.col("path"), rules))
-             .withColumn("tokens", url_tokens(F.col("host"), F.col("path"))))
-    labelled = found.filter("found is not null").select("tokens", F.col("found.verdict").alias("verdict"))
+    pages = pages.withColumn(url := free_name(pages, "judged_url"), F.col(url_col)).drop("host", "path", "rule", "verdict")
+    decided, tokens = free_name(pages, "decided"), free_name(pages, "url_tokens")
+    found = (pages.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))})
+             .withColumn(decided, explicit_rule(F.col("host"), F.col("path"), rules))
+             .withColumn(tokens, url_tokens(F.col("host"), F.col("path"))).drop(url))
+    of_url = found.select(F.col(tokens).alias("tokens"), F.col(decided)["verdict"].alias("verdict"))
+    labelled = of_url.filter("verdict is not null")
     names = frequent_tokens(labelled)
     mined = mine_rules(labelled.withColumn("tokens", token_names(F.col("tokens"), names)))
-    learned = match_rules(found.filter("found is null"), mined, names)
-    return (found.join(learned, "tokens", "left")
-            .withColumns({"rule": F.col("found.rule"), "verdict": F.coalesce("found.verdict", "learned", F.lit("allow"))})
-            .drop("tokens", "found", "learned"))
+    mined_verdict = free_name(pages, "mined_verdict")
+    learned = match_rules(of_url.filter("verdict is null"), mined, names).toDF(tokens, mined_verdict)
+    return (found.join(learned, tokens, "left")
+            .withColumns({"rule": F.col(decided)["rule"], "verdict": F.coalesce(F.col(decided)["verdict"], mined_verdict, F.lit("allow"))})
+            .drop(tokens, decided, mined_verdict))
 
 
 def judged_pages(spark: SparkSession, root: str) -> DataFrame:

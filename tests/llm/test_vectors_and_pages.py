@@ -60,6 +60,15 @@ def test_mined_rules_see_all_of_a_deep_url(spark, url, verdict):
     assert url_filter.judge_urls(pages, rules).filter(url_filter.F.col("url") == url).first().verdict == verdict
 
 
+def test_urls_keep_the_columns_of_their_table(spark):
+    extra = {name: url_filter.F.lit(name) for name in ("tokens", "found", "learned", "decided", "url_tokens", "token", "host")}
+    pages = spark.createDataFrame([("http://a.example.org/es/1",), (None,)], "url string").withColumns(extra)
+    judged = url_filter.judge_urls(pages)
+    assert judged.columns == [*[c for c in pages.columns if c != "host"], "host", "path", "rule", "verdict"]
+    assert {(r.url, r.tokens, r.found, r.host, r.verdict) for r in judged.collect()} == {
+        ("http://a.example.org/es/1", "tokens", "found", "a.example.org", "block"), (None, "tokens", "found", "", "allow")}
+
+
 def test_no_urls(spark):
     assert url_filter.judge_urls(spark.createDataFrame([], "url string")).count() == 0
 
