@@ -38,3 +38,16 @@ def test_hits_are_counted_and_large_ids_kept(spark, scratch_dir):
     index = term_index.publish_term_index(events, "test_logs.small", f"{scratch_dir}/index")
     assert {(r.event_id, r.hits) for r in term_index.find_word(index, "GO").collect()} == {(1, 5), (65_536, 1), (1 << 40, 1)}
     assert {(r.term, r.hits) for r in term_index.mentions(index).filter("event_id = 1").collect()} == {("go", 5), ("naïve", 1), ("42", 2)}
+
+
+def test_tasks_stay_small_as_events_grow(spark, monkeypatch):
+    monkeypatch.setattr(term_index, "_TASK_TEXT_BYTES", 20_000)
+    largest = {}
+    for n in (2_000, 20_000):
+        # Made up for the test: seven words, of which all events share five.
+        events = spark.range(n).select(F.expr("id * 64").alias("event_id"), F.expr("concat('node n', id % 7, ' ends its request no ', id)").alias("message"),
+                                       F.expr("timestamp_ntz '2026-02-03 00:00:00' + make_dt_interval(0, 0, 0, id)").alias("ts"))
+        tasks = term_index.posting_lists(events).groupBy(F.spark_partition_id()).agg(F.sum(F.size("postings")).alias("n")).collect()
+        assert sum(t.n for t in tasks) == 7 * n
+        largest[n] = max(t.n for t in tasks)
+    assert largest[20_000] < 2 * largest[2_000] < 20_000
